@@ -57,10 +57,12 @@ def _key(row):
 def assert_frame_matches(actual, expected: pd.DataFrame, ordered: bool = False, tol: float = 1e-6,
                          ignore: tuple = ()) -> None:
     """``actual`` (Spark DataFrame) equals ``expected`` (pandas) up to float tolerance."""
-    cols = [c for c in expected.columns if c not in ignore]
-    got = actual.select(*cols).collect()
-    a_rows = [tuple(_norm(r[c]) for c in cols) for r in got]
-    e_rows = [tuple(_norm(v) for v in rec) for rec in expected[cols].itertuples(index=False, name=None)]
+    keep = [i for i, c in enumerate(expected.columns) if c not in ignore]
+    cols = [expected.columns[i] for i in keep]
+    a_keep = [i for i, c in enumerate(actual.columns) if c not in ignore]
+    assert len(a_keep) == len(keep), f"columns {actual.columns} != {list(expected.columns)}"
+    a_rows = [tuple(_norm(r[i]) for i in a_keep) for r in actual.collect()]
+    e_rows = [tuple(_norm(rec[i]) for i in keep) for rec in expected.itertuples(index=False, name=None)]
     assert len(a_rows) == len(e_rows), f"row count {len(a_rows)} != {len(e_rows)}"
     if not ordered:
         a_rows, e_rows = sorted(a_rows, key=_key), sorted(e_rows, key=_key)
