@@ -18,10 +18,10 @@ CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 def read_landed_files(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
     """Read every file under ``folder`` as one row ``(file_name, body)``."""
-    reader = spark.read.option("wholetext", True).option("recursiveFileLookup", True)
+    reader = spark.read.option("recursiveFileLookup", True)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.text(folder).select(F.col("_metadata.file_path").alias("file_name"),
+    return reader.text(folder, wholetext=True).select(F.col("_metadata.file_path").alias("file_name"),
                                       F.col("value").alias("body"))
 
 
