@@ -30,3 +30,30 @@ def assign_keys(df: DataFrame, key_name: str, order_by: list[str], start: int =
     return keyed.select(
         (F.col("_koff") + F.col("_kidx") + F.lit(start)).cast("bigint").alias(key_name),
         *[F.col(c) for c in df.columns])
+
+
+def rank_within(df: DataFrame, group_cols: list[str], order: list, name: str) -> DataFrame:
+    """Add ``name``: 1..n inside each group in ``order`` order, without one task per group.
+
+    ``Window.partitionBy(group)`` sends a whole group to one task, which a
+    group holding a large share of the rows turns into a straggler.  Here
+    the rows are range-partitioned on (group, order), so a large group spans
+    several partitions.  For every (partition, group) pair the row count and
+    first in-partition index are aggregated (at most partitions + groups
+    rows); a small window over those pairs gives each pair the number of
+    rows of its group in earlier partitions.  A row's rank is that offset
+    plus its index inside the pair.  ``order`` must be a total order inside
+    each group.
+    """
+    sort_keys = [F.col(c) for c in group_cols] + list(order)
+    ordered = df.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
+    mid = F.monotonically_increasing_id()
+    tagged = ordered.withColumn("_rpid", F.shiftright(mid, 33)).withColumn(
+        "_ridx", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)))
+    pairs = tagged.groupBy("_rpid", *group_cols).agg(F.count(F.lit(1)).alias("_rn"), F.min("_ridx").alias("_rmin"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_rpid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pairs.select("_rpid", *group_cols, "_rmin",
+                           F.coalesce(F.sum("_rn").over(earlier), F.lit(0)).alias("_roff"))
+    keyed = tagged.join(offsets, ["_rpid", *group_cols])
+    return keyed.select(*[F.col(c) for c in df.columns],
+                        (F.col("_roff") + F.col("_ridx") - F.col("_rmin") + 1).cast("bigint").alias(name))
