@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.sources.files import body_lines
+from ledgerline.sources.files import explode_lines
 
 # Whole numbers and decimal numbers, surrounding spaces allowed.
 LOOSE_INTEGER = r"^\s*[+-]?[0-9]+\s*$"
@@ -19,9 +19,7 @@ def employee_lines(files: DataFrame) -> DataFrame:
     are dropped.  A line is valid with exactly 9 comma-separated fields,
     fields 1 and 9 integers and fields 5 and 8 decimal numbers.
     """
-    lines = body_lines(F.col("body"))
-    exploded = files.select("file_name", F.element_at(lines, 1).alias("_first"),
-                            F.posexplode(lines).alias("_pos", "line"))
+    exploded = explode_lines(files, ["file_name"], "_first").withColumnRenamed("_line", "line")
     kept = exploded.where((F.trim("line") != "") & (F.col("line") != F.col("_first")))
     f = F.split("line", ",", -1)
     valid = ((F.size(f) == 9) & F.get(f, 0).rlike(LOOSE_INTEGER) & F.get(f, 8).rlike(LOOSE_INTEGER)

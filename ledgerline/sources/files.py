@@ -30,11 +30,29 @@ def body_lines(body: Column) -> Column:
     return F.split(F.regexp_replace(body, r"\n\z", ""), "\n", -1)
 
 
+def explode_lines(files: DataFrame, keep: list[str], first_as: str | None = None,
+                  first_parser=None) -> DataFrame:
+    """One row per line: ``keep`` columns, ``_pos`` (0-based) and ``_line``.
+
+    The body is split once per file.  ``first_as`` names a column holding the
+    file's first line (passed through ``first_parser`` if given), computed
+    once per file *before* the explode, so it is not recomputed per line.
+    """
+    lines = body_lines(F.col("body"))
+    extra = []
+    if first_as:
+        first = F.element_at(F.col("_lines"), 1)
+        extra = [(first_parser(first) if first_parser else first).alias(first_as)]
+    per_file = files.select(*keep, lines.alias("_lines")).select(*keep, "_lines", *extra)
+    carried = keep + ([first_as] if first_as else [])
+    return per_file.select(*carried, F.posexplode("_lines").alias("_pos", "_line"))
+
+
 def file_lines(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per line: ``keep`` columns, ``line_no`` (1-based) and ``line``."""
     keep = keep or ["file_name"]
-    exploded = files.select(*keep, F.posexplode(body_lines(F.col("body"))).alias("_pos", "line"))
-    return exploded.select(*keep, (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+    exploded = explode_lines(files, keep)
+    return exploded.select(*keep, (F.col("_pos") + 1).cast("int").alias("line_no"), F.col("_line").alias("line"))
 
 
 def unquote(field: Column) -> Column:
@@ -63,16 +81,14 @@ def csv_records(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
     The header travels with its own file's lines, so no join is needed.
     """
     keep = keep or ["file_name"]
-    lines = body_lines(F.col("body"))
-    staged = files.select(*keep, csv_fields(F.element_at(lines, 1)).alias("_header"),
-                          F.posexplode(lines).alias("_pos", "raw"))
-    records = staged.where((F.col("_pos") > 0) & (F.col("raw") != ""))
-    fields = csv_fields(F.col("raw"))
-    return records.select(
+    staged = explode_lines(files, keep, "_header", csv_fields)
+    records = staged.where((F.col("_pos") > 0) & (F.col("_line") != ""))
+    parsed = records.select(*keep, "_header", "_pos", F.col("_line").alias("raw"),
+                            csv_fields(F.col("_line")).alias("_fields"))
+    n = F.least(F.size("_header"), F.size("_fields"))
+    return parsed.select(
         *keep, (F.col("_pos") + 1).cast("int").alias("line_no"), "raw",
-        F.map_from_arrays(
-            F.slice(F.col("_header"), 1, F.least(F.size("_header"), F.size(fields))),
-            F.slice(fields, 1, F.least(F.size("_header"), F.size(fields)))).alias("record"))
+        F.map_from_arrays(F.slice("_header", 1, n), F.slice("_fields", 1, n)).alias("record"))
 
 
 def with_record_seq(records: DataFrame, partition_cols: list[str]) -> DataFrame:
