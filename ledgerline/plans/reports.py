@@ -30,8 +30,14 @@ def _completed(df: DataFrame) -> DataFrame:
     return df.where(F.col("order_status_sk") == DELIVERED_SK)
 
 
+def _join_dim(facts: DataFrame, dim: DataFrame, sk: str, natural: str, cols: list[str]) -> DataFrame:
+    """Inner join of a fact to a dimension: on the natural key when both carry it, else on the surrogate key."""
+    key = natural if natural in facts.columns and natural in dim.columns else sk
+    return facts.join(dim.select(key, *[c for c in cols if c != key]), key, "inner")
+
+
 def _with_customer(facts: DataFrame, dim_customer: DataFrame, cols: list[str]) -> DataFrame:
-    return facts.join(dim_customer.select("customer_sk", *cols), "customer_sk", "inner")
+    return _join_dim(facts, dim_customer, "customer_sk", "customer_id", cols)
 
 
 def monthly_sales(wh: dict) -> DataFrame:
@@ -131,8 +137,8 @@ def lateness_vs_reviews(wh: dict) -> DataFrame:
 
 
 def delivery_by_seller_state(wh: dict) -> DataFrame:
-    items = wh["fact_order_items"].select("order_id", "seller_sk") \
-        .join(wh["dim_seller"].select("seller_sk", "seller_state"), "seller_sk", "inner")
+    items = _join_dim(wh["fact_order_items"], wh["dim_seller"], "seller_sk", "seller_id", ["seller_state"]) \
+        .select("order_id", "seller_state")
     orders = _completed(wh["fact_orders"]).select("order_id", "shipping_days", "review_score")
     f = items.join(orders, "order_id", "inner")
     return (f.groupBy("seller_state")
@@ -146,9 +152,8 @@ def delivery_by_seller_state(wh: dict) -> DataFrame:
 
 def _live_items_with_category(wh: dict) -> DataFrame:
     items = _live(wh["fact_order_items"])
-    cats = wh["dim_product"].select("product_sk", "product_category_name_english") \
-        .where(F.col("product_category_name_english").isNotNull())
-    return items.join(cats, "product_sk", "inner")
+    cats = wh["dim_product"].where(F.col("product_category_name_english").isNotNull())
+    return _join_dim(items, cats, "product_sk", "product_id", ["product_category_name_english"])
 
 
 def top_categories(wh: dict, k: int = 15) -> DataFrame:
@@ -164,8 +169,8 @@ def top_categories(wh: dict, k: int = 15) -> DataFrame:
 
 
 def top_sellers(wh: dict, k: int = 10) -> DataFrame:
-    items = _live(wh["fact_order_items"]).join(
-        wh["dim_seller"].select("seller_sk", "seller_id", "seller_city", "seller_state"), "seller_sk", "inner")
+    items = _join_dim(_live(wh["fact_order_items"]), wh["dim_seller"], "seller_sk", "seller_id",
+                      ["seller_id", "seller_city", "seller_state"])
     keys = ["seller_id", "seller_city", "seller_state"]
     agg = items.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("items_sold"),

@@ -225,8 +225,13 @@ def latest_review(reviews: DataFrame) -> DataFrame:
 # -------------------------------------------------------------------- facts
 
 def fact_orders(orders: DataFrame, payments: DataFrame, items: DataFrame, reviews: DataFrame,
-                customers: DataFrame | None) -> DataFrame:
-    """Order-grain fact.  ``customers`` is ``dim_customer`` (None skips the key)."""
+                customers: DataFrame | None, natural_keys: bool = False) -> DataFrame:
+    """Order-grain fact.  ``customers`` is ``dim_customer`` (None skips the key).
+
+    With ``natural_keys`` the fact also carries ``customer_id``, so a report
+    plan can join customer attributes directly instead of computing
+    surrogate keys only to join them back.
+    """
     pay = payment_summary(payments).withColumn("_has_pay", F.lit(True))
     itm = item_rollup(items).withColumn("_has_items", F.lit(True))
     rev = latest_review(reviews).withColumn("_has_review", F.lit(True))
@@ -263,12 +268,16 @@ def fact_orders(orders: DataFrame, payments: DataFrame, items: DataFrame, review
         F.col("review_score").cast("int").alias("review_score"),
         F.when(F.col("_has_review").isNotNull(), 1).otherwise(0).cast("int").alias("has_review"),
         F.lit(1).cast("int").alias("order_count"),
+        *([F.col("customer_id")] if natural_keys else []),
     )
 
 
 def fact_order_items(items: DataFrame, orders: DataFrame, customers: DataFrame | None,
-                     products: DataFrame | None, sellers: DataFrame | None) -> DataFrame:
-    """Item-grain fact; orphan items (no order) are kept with processing's status."""
+                     products: DataFrame | None, sellers: DataFrame | None, natural_keys: bool = False) -> DataFrame:
+    """Item-grain fact; orphan items (no order) are kept with processing's status.
+
+    With ``natural_keys`` it also carries ``product_id`` and ``seller_id``.
+    """
     o = orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp",
                       F.lit(True).alias("_has_order"))
     joined = items.join(o, "order_id", "left")
@@ -295,6 +304,7 @@ def fact_order_items(items: DataFrame, orders: DataFrame, customers: DataFrame |
         (F.coalesce(F.col("price"), F.lit(0.0)) + F.coalesce(F.col("freight_value"), F.lit(0.0)))
         .alias("total_item_value"),
         F.lit(1).cast("int").alias("item_count"),
+        *([F.col("product_id"), F.col("seller_id")] if natural_keys else []),
     )
 
 

@@ -9,6 +9,7 @@ dimension is only joined in when a report groups by customer attributes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.plans import reports as R
 from ledgerline.plans import warehouse as W
@@ -16,18 +17,24 @@ from ledgerline.session import job_folder
 
 
 def lazy_warehouse(spark: SparkSession, root: str, customers: bool = True, items: bool = True) -> dict:
+    """Facts and dimension attributes for reports, as one lazy plan.
+
+    Reports never output surrogate keys, so here facts keep their natural
+    keys and join dimension attributes on them: the same rows as joining
+    the stored dimensions on surrogate keys, without computing the keys.
+    """
     s = W.load_sources(spark, root)
-    wh = {}
-    dim_c = W.dim_customer(s["shoppers"]) if customers else None
-    wh["fact_orders"] = W.fact_orders(s["shop_orders"], s["order_payments"], s["order_items"],
-                                      s["order_reviews"], dim_c)
+    wh = {"fact_orders": W.fact_orders(s["shop_orders"], s["order_payments"], s["order_items"],
+                                       s["order_reviews"], None, natural_keys=True)}
     if customers:
-        wh["dim_customer"] = dim_c
+        wh["dim_customer"] = s["shoppers"]
     if items:
-        wh["dim_product"] = W.dim_product(s["products"], s["category_names"])
-        wh["dim_seller"] = W.dim_seller(s["sellers"])
-        wh["fact_order_items"] = W.fact_order_items(s["order_items"], s["shop_orders"], dim_c,
-                                                    wh["dim_product"], wh["dim_seller"])
+        names = s["category_names"].groupBy("product_category_name").agg(
+            F.min("product_category_name_english").alias("product_category_name_english"))
+        wh["dim_product"] = s["products"].join(names, "product_category_name", "left")
+        wh["dim_seller"] = s["sellers"]
+        wh["fact_order_items"] = W.fact_order_items(s["order_items"], s["shop_orders"], None, None, None,
+                                                    natural_keys=True)
     return wh
 
 
