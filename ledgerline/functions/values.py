@@ -26,6 +26,17 @@ def null_markers(c, markers) -> Column:
     return F.when(~c.isin(list(markers)), c)
 
 
+def strip_whitespace(c) -> Column:
+    """Remove surrounding white space of any kind (``trim`` removes only spaces)."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+
+
+def is_blank(c) -> Column:
+    """True for NULL, empty or white-space-only text."""
+    c = _col(c)
+    return c.isNull() | ~c.rlike(r"(?U)\S")
+
+
 def capitalize_words(c) -> Column:
     """Each space-separated word capitalised, the rest lower case."""
     return F.initcap(_col(c))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.values import is_blank
 from ledgerline.sources.files import explode_lines
 
 # Whole numbers and decimal numbers, surrounding spaces allowed.
@@ -20,7 +21,7 @@ def employee_lines(files: DataFrame) -> DataFrame:
     fields 1 and 9 integers and fields 5 and 8 decimal numbers.
     """
     exploded = explode_lines(files, ["file_name"], "_first").withColumnRenamed("_line", "line")
-    kept = exploded.where((F.trim("line") != "") & (F.col("line") != F.col("_first")))
+    kept = exploded.where(~is_blank(F.col("line")) & (F.col("line") != F.col("_first")))
     f = F.split("line", ",", -1)
     valid = ((F.size(f) == 9) & F.get(f, 0).rlike(LOOSE_INTEGER) & F.get(f, 8).rlike(LOOSE_INTEGER)
              & F.get(f, 4).rlike(LOOSE_DECIMAL) & F.get(f, 7).rlike(LOOSE_DECIMAL))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 def blank_to_null(c: str | Column) -> Column:
     """Empty or whitespace-only text becomes NULL."""
+    from ledgerline.functions.values import is_blank
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(F.trim(c) != "", c)
+    return F.when(~is_blank(c), c)
 
 
 def scd2_merge(history: DataFrame, updates: DataFrame, key: str, as_of: str,

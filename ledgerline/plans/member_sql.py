@@ -9,13 +9,13 @@ GROUP BY 1 HAVING count(*) > 1
 
 MEMBER_SEED_LOAD_SQL = """
 SELECT CustomerID, Name, Email, Phone_Number, Address, JOIN_Date, Start_Date,
-       CASE WHEN trim(End_Date) = '' THEN NULL ELSE End_Date END AS End_Date, Is_Current
+       CASE WHEN regexp_matches(End_Date, '^\\s*$') THEN NULL ELSE End_Date END AS End_Date, Is_Current
 FROM member_history
 """
 
 SCD2_MEMBER_MERGE_SQL = """
 WITH h AS (SELECT CustomerID, Name, Email, Phone_Number, Address, JOIN_Date, Start_Date,
-                  CASE WHEN trim(End_Date) = '' THEN NULL ELSE End_Date END AS End_Date, Is_Current
+                  CASE WHEN regexp_matches(End_Date, '^\\s*$') THEN NULL ELSE End_Date END AS End_Date, Is_Current
            FROM member_history),
      k AS (SELECT DISTINCT CustomerID FROM member_updates)
 SELECT h.CustomerID, Name, Email, Phone_Number, Address, JOIN_Date, Start_Date,
@@ -28,7 +28,7 @@ SELECT CustomerID, Name, Email, Phone_Number, Address, JOIN_Date, '2025-05-24',
 
 MEMBER_VERSION_HISTORY_SQL = """
 SELECT CustomerID, Name, Email, Phone_Number, Address, JOIN_Date, Start_Date,
-       CASE WHEN trim(End_Date) = '' THEN NULL ELSE End_Date END AS End_Date, Is_Current,
+       CASE WHEN regexp_matches(End_Date, '^\\s*$') THEN NULL ELSE End_Date END AS End_Date, Is_Current,
        coalesce(CAST(try_strptime(Start_Date, '%m/%d/%Y') AS DATE), CAST(try_strptime(Start_Date, '%Y-%m-%d') AS DATE)) AS start_date
 FROM member_history
 """

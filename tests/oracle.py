@@ -24,6 +24,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return tuple(_norm(x) for x in list(v))
     if hasattr(v, "item") and not isinstance(v, (list, tuple, str)):
         try:
             v = v.item()
