@@ -16,8 +16,8 @@ def _col(c) -> Column:
 
 
 def round_half_up(c, scale: int) -> Column:
-    """Round half away from zero to ``scale`` places (decimal view of the value)."""
-    return F.round(_col(c), scale)
+    """Round half away from zero to ``scale`` places (decimal view of the value), as a double."""
+    return F.round(_col(c), scale).cast("double")
 
 
 def null_markers(c, markers) -> Column:

@@ -22,6 +22,16 @@ from ledgerline.operators.relational import period_growth, top_k
 from ledgerline.plans.warehouse import CANCELED_SK, DELIVERED_SK, PAYMENT_TYPES, PAYMENT_KEY
 
 
+# Money is summed and averaged as decimals, so totals do not depend on the
+# order in which partial sums are combined and rounding of exact halves is
+# exact; results are returned as doubles.
+MONEY = "decimal(28,8)"
+
+
+def _m(c: str) -> F.Column:
+    return F.col(c).cast(MONEY)
+
+
 def _live(df: DataFrame) -> DataFrame:
     return df.where(F.col("order_status_sk") != CANCELED_SK)
 
@@ -47,8 +57,8 @@ def monthly_sales(wh: dict) -> DataFrame:
         "total_payment_value", "num_items")
     return (f.groupBy("year", "month", "month_name")
             .agg(F.count(F.lit(1)).alias("total_orders"),
-                 F.sum("total_payment_value").alias("total_revenue"),
-                 round_half_up(F.avg("total_payment_value"), 2).alias("avg_order_value"),
+                 F.sum(_m("total_payment_value")).cast("double").alias("total_revenue"),
+                 round_half_up(F.avg(_m("total_payment_value")), 2).alias("avg_order_value"),
                  F.sum("num_items").cast("bigint").alias("total_items_sold"))
             .orderBy("year", "month"))
 
@@ -57,7 +67,7 @@ def quarterly_growth(wh: dict) -> DataFrame:
     cal = calendar_of_key("purchase_date_sk")
     f = _live(wh["fact_orders"]).select(cal["year"].alias("year"), cal["quarter"].alias("quarter"),
                                         "total_payment_value")
-    agg = f.groupBy("year", "quarter").agg(F.sum("total_payment_value").alias("_rev"))
+    agg = f.groupBy("year", "quarter").agg(F.sum(_m("total_payment_value")).alias("_rev"))
     grown = period_growth(agg, ["year", "quarter"], "_rev", 1)
     return grown.select("year", "quarter", round_half_up("_rev", 2).alias("revenue"), "growth_pct") \
         .orderBy("year", "quarter")
@@ -70,8 +80,8 @@ def weekend_sales(wh: dict) -> DataFrame:
         "total_payment_value")
     return (f.groupBy("day_type")
             .agg(F.count(F.lit(1)).alias("total_orders"),
-                 round_half_up(F.sum("total_payment_value"), 2).alias("total_revenue"),
-                 round_half_up(F.avg("total_payment_value"), 2).alias("avg_order_value"))
+                 round_half_up(F.sum(_m("total_payment_value")), 2).alias("total_revenue"),
+                 round_half_up(F.avg(_m("total_payment_value")), 2).alias("avg_order_value"))
             .orderBy("day_type"))
 
 
@@ -80,7 +90,7 @@ def top_customers(wh: dict, k: int = 20) -> DataFrame:
     f = _with_customer(_live(wh["fact_orders"]), wh["dim_customer"], keys)
     agg = f.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("num_orders"),
-        F.sum("total_payment_value").alias("_spent"),
+        F.sum(_m("total_payment_value")).alias("_spent"),
         round_half_up(F.avg("review_score"), 1).alias("avg_review_score"))
     best = top_k(agg, [F.desc_nulls_last("_spent")] + [F.asc(c) for c in keys], k)
     return best.select(*keys, "num_orders", round_half_up("_spent", 2).alias("total_spent"),
@@ -89,7 +99,7 @@ def top_customers(wh: dict, k: int = 20) -> DataFrame:
 
 def customer_tiers(wh: dict, high: float = 1000.0, medium: float = 300.0) -> DataFrame:
     f = _with_customer(_live(wh["fact_orders"]), wh["dim_customer"], ["customer_unique_id"])
-    spend = f.groupBy("customer_unique_id").agg(F.sum("total_payment_value").alias("spend"))
+    spend = f.groupBy("customer_unique_id").agg(F.sum(_m("total_payment_value")).alias("spend"))
     tier = F.coalesce(band("spend", [high, medium], ["High Value", "Medium Value"], "Low Value"),
                       F.lit("Low Value"))
     return (spend.select(tier.alias("customer_tier"), "spend")
@@ -104,8 +114,8 @@ def revenue_by_state(wh: dict) -> DataFrame:
     f = _with_customer(_live(wh["fact_orders"]), wh["dim_customer"], ["customer_state"])
     return (f.groupBy("customer_state")
             .agg(F.count(F.lit(1)).alias("total_orders"),
-                 F.sum("total_payment_value").alias("_rev"),
-                 round_half_up(F.avg("total_payment_value"), 2).alias("avg_order_value"))
+                 F.sum(_m("total_payment_value")).alias("_rev"),
+                 round_half_up(F.avg(_m("total_payment_value")), 2).alias("avg_order_value"))
             .orderBy(F.desc_nulls_last("_rev"), "customer_state")
             .select("customer_state", "total_orders", round_half_up("_rev", 2).alias("total_revenue"),
                     "avg_order_value"))
@@ -159,9 +169,9 @@ def _live_items_with_category(wh: dict) -> DataFrame:
 def top_categories(wh: dict, k: int = 15) -> DataFrame:
     agg = _live_items_with_category(wh).groupBy("product_category_name_english").agg(
         F.count(F.lit(1)).alias("items_sold"),
-        F.sum("price").alias("_rev"),
-        round_half_up(F.avg("price"), 2).alias("avg_price"),
-        round_half_up(F.sum("freight_value"), 2).alias("total_freight"))
+        F.sum(_m("price")).alias("_rev"),
+        round_half_up(F.avg(_m("price")), 2).alias("avg_price"),
+        round_half_up(F.sum(_m("freight_value")), 2).alias("total_freight"))
     best = top_k(agg, [F.desc_nulls_last("_rev"), F.asc("product_category_name_english")], k)
     return best.select("product_category_name_english", "items_sold",
                        round_half_up("_rev", 2).alias("total_revenue"), "avg_price", "total_freight") \
@@ -174,8 +184,8 @@ def top_sellers(wh: dict, k: int = 10) -> DataFrame:
     keys = ["seller_id", "seller_city", "seller_state"]
     agg = items.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("items_sold"),
-        F.sum("price").alias("_rev"),
-        round_half_up(F.avg("price"), 2).alias("avg_item_price"))
+        F.sum(_m("price")).alias("_rev"),
+        round_half_up(F.avg(_m("price")), 2).alias("avg_item_price"))
     best = top_k(agg, [F.desc_nulls_last("_rev"), F.asc("seller_id")], k)
     return best.select(*keys, "items_sold", round_half_up("_rev", 2).alias("total_revenue"), "avg_item_price") \
         .orderBy(F.desc("total_revenue"), "seller_id")
@@ -187,7 +197,7 @@ def worst_reviewed_categories(wh: dict, min_items: int = 100, k: int = 15) -> Da
     f = items.join(reviewed, "order_id", "inner")
     agg = f.groupBy("product_category_name_english").agg(
         F.count(F.lit(1)).alias("items_sold"),
-        round_half_up(F.sum("price"), 2).alias("total_revenue"),
+        round_half_up(F.sum(_m("price")), 2).alias("total_revenue"),
         F.avg("review_score").alias("_score"),
         round_half_up(F.avg("shipping_days"), 1).alias("avg_shipping_days"))
     worst = top_k(agg.where(F.col("items_sold") >= min_items),
@@ -206,8 +216,8 @@ def payment_mix(wh: dict) -> DataFrame:
                                         "total_payment_value", "max_installments")
     return (f.groupBy("payment_type_description")
             .agg(F.count(F.lit(1)).alias("total_orders"),
-                 F.sum("total_payment_value").alias("_rev"),
-                 round_half_up(F.avg("total_payment_value"), 2).alias("avg_order_value"),
+                 F.sum(_m("total_payment_value")).alias("_rev"),
+                 round_half_up(F.avg(_m("total_payment_value")), 2).alias("avg_order_value"),
                  round_half_up(F.avg("max_installments"), 1).alias("avg_max_installments"))
             .orderBy(F.desc_nulls_last("_rev"), "payment_type_description")
             .select("payment_type_description", "total_orders", round_half_up("_rev", 2).alias("total_revenue"),

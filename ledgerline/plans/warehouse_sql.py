@@ -86,7 +86,7 @@ FROM order_payments GROUP BY order_id
 """
 
 ORDER_ITEM_ROLLUP_SQL = """
-SELECT order_id, sum(price) AS total_items_price, sum(freight_value) AS total_freight_value,
+SELECT order_id, sum(CAST(price AS DECIMAL(28, 8))) AS total_items_price, sum(CAST(freight_value AS DECIMAL(28, 8))) AS total_freight_value,
        count(*) AS num_items, count(DISTINCT seller_id) AS num_distinct_sellers
 FROM order_items GROUP BY order_id
 """
@@ -161,8 +161,8 @@ MONTHLY_SALES_SQL = f"""
 SELECT CASE WHEN purchase_date_sk = -1 THEN 0 ELSE year({_CAL}) END AS year,
        CASE WHEN purchase_date_sk = -1 THEN 0 ELSE month({_CAL}) END AS month,
        CASE WHEN purchase_date_sk = -1 THEN 'N/A' ELSE monthname({_CAL}) END AS month_name,
-       count(*) AS total_orders, sum(total_payment_value) AS total_revenue,
-       {_round('avg(total_payment_value)', 2)} AS avg_order_value, sum(num_items) AS total_items_sold
+       count(*) AS total_orders, CAST(sum(CAST(total_payment_value AS DECIMAL(28, 8))) AS DOUBLE) AS total_revenue,
+       {_round('avg(CAST(total_payment_value AS DECIMAL(28, 8)))', 2)} AS avg_order_value, sum(num_items) AS total_items_sold
 FROM {_FO} f WHERE order_status_sk <> 3 GROUP BY 1, 2, 3 ORDER BY 1, 2
 """
 
@@ -170,7 +170,7 @@ QUARTERLY_GROWTH_SQL = f"""
 WITH q AS (
   SELECT CASE WHEN purchase_date_sk = -1 THEN 0 ELSE year({_CAL}) END AS year,
          CASE WHEN purchase_date_sk = -1 THEN 0 ELSE quarter({_CAL}) END AS quarter,
-         sum(total_payment_value) AS rev
+         sum(CAST(total_payment_value AS DECIMAL(28, 8))) AS rev
   FROM {_FO} f WHERE order_status_sk <> 3 GROUP BY 1, 2),
 g AS (SELECT year, quarter, rev, lag(rev) OVER (ORDER BY year, quarter) AS prev FROM q)
 SELECT year, quarter, {_round('rev', 2)} AS revenue,
@@ -180,8 +180,8 @@ FROM g ORDER BY year, quarter
 
 WEEKEND_SALES_SQL = f"""
 SELECT CASE WHEN purchase_date_sk <> -1 AND isodow({_CAL}) >= 6 THEN 'Weekend' ELSE 'Weekday' END AS day_type,
-       count(*) AS total_orders, {_round('sum(total_payment_value)', 2)} AS total_revenue,
-       {_round('avg(total_payment_value)', 2)} AS avg_order_value
+       count(*) AS total_orders, {_round('sum(CAST(total_payment_value AS DECIMAL(28, 8)))', 2)} AS total_revenue,
+       {_round('avg(CAST(total_payment_value AS DECIMAL(28, 8)))', 2)} AS avg_order_value
 FROM {_FO} f WHERE order_status_sk <> 3 GROUP BY 1 ORDER BY 1
 """
 
@@ -190,22 +190,22 @@ _LIVE_CUST = f"""(SELECT f.*, c.customer_unique_id, c.customer_city, c.customer_
 
 TOP_CUSTOMERS_SQL = f"""
 SELECT customer_unique_id, customer_city, customer_state, count(*) AS num_orders,
-       {_round('sum(total_payment_value)', 2)} AS total_spent, {_round('avg(review_score)', 1)} AS avg_review_score
+       {_round('sum(CAST(total_payment_value AS DECIMAL(28, 8)))', 2)} AS total_spent, {_round('avg(review_score)', 1)} AS avg_review_score
 FROM {_LIVE_CUST} x GROUP BY 1, 2, 3
-ORDER BY sum(total_payment_value) DESC NULLS LAST, 1, 2, 3 LIMIT 20
+ORDER BY sum(CAST(total_payment_value AS DECIMAL(28, 8))) DESC NULLS LAST, 1, 2, 3 LIMIT 20
 """
 
 CUSTOMER_TIERS_SQL = f"""
-WITH s AS (SELECT customer_unique_id, sum(total_payment_value) AS spend FROM {_LIVE_CUST} x GROUP BY 1)
+WITH s AS (SELECT customer_unique_id, sum(CAST(total_payment_value AS DECIMAL(28, 8))) AS spend FROM {_LIVE_CUST} x GROUP BY 1)
 SELECT CASE WHEN spend >= 1000 THEN 'High Value' WHEN spend >= 300 THEN 'Medium Value' ELSE 'Low Value' END AS customer_tier,
        count(*) AS num_customers, {_round('avg(spend)', 2)} AS avg_spending, {_round('sum(spend)', 2)} AS tier_total_revenue
 FROM s GROUP BY 1 ORDER BY avg_spending DESC
 """
 
 REVENUE_BY_STATE_SQL = f"""
-SELECT customer_state, count(*) AS total_orders, {_round('sum(total_payment_value)', 2)} AS total_revenue,
-       {_round('avg(total_payment_value)', 2)} AS avg_order_value
-FROM {_LIVE_CUST} x GROUP BY 1 ORDER BY sum(total_payment_value) DESC, 1
+SELECT customer_state, count(*) AS total_orders, {_round('sum(CAST(total_payment_value AS DECIMAL(28, 8)))', 2)} AS total_revenue,
+       {_round('avg(CAST(total_payment_value AS DECIMAL(28, 8)))', 2)} AS avg_order_value
+FROM {_LIVE_CUST} x GROUP BY 1 ORDER BY sum(CAST(total_payment_value AS DECIMAL(28, 8))) DESC, 1
 """
 
 LATE_DELIVERY_BY_STATE_SQL = f"""
@@ -235,20 +235,20 @@ _LIVE_CAT = f"""(SELECT i.*, p.product_category_name_english FROM {_FI} i
   WHERE i.order_status_sk <> 3 AND p.product_category_name_english IS NOT NULL)"""
 
 TOP_CATEGORIES_SQL = f"""
-SELECT product_category_name_english, count(*) AS items_sold, {_round('sum(price)', 2)} AS total_revenue,
-       {_round('avg(price)', 2)} AS avg_price, {_round('sum(freight_value)', 2)} AS total_freight
-FROM {_LIVE_CAT} x GROUP BY 1 ORDER BY sum(price) DESC, 1 LIMIT 15
+SELECT product_category_name_english, count(*) AS items_sold, {_round('sum(CAST(price AS DECIMAL(28, 8)))', 2)} AS total_revenue,
+       {_round('avg(CAST(price AS DECIMAL(28, 8)))', 2)} AS avg_price, {_round('sum(CAST(freight_value AS DECIMAL(28, 8)))', 2)} AS total_freight
+FROM {_LIVE_CAT} x GROUP BY 1 ORDER BY sum(CAST(price AS DECIMAL(28, 8))) DESC, 1 LIMIT 15
 """
 
 TOP_SELLERS_SQL = f"""
-SELECT s.seller_id, s.seller_city, s.seller_state, count(*) AS items_sold, {_round('sum(price)', 2)} AS total_revenue,
-       {_round('avg(price)', 2)} AS avg_item_price
+SELECT s.seller_id, s.seller_city, s.seller_state, count(*) AS items_sold, {_round('sum(CAST(price AS DECIMAL(28, 8)))', 2)} AS total_revenue,
+       {_round('avg(CAST(price AS DECIMAL(28, 8)))', 2)} AS avg_item_price
 FROM {_FI} i JOIN ({DIM_SELLER_SQL}) s ON s.seller_sk = i.seller_sk
-WHERE i.order_status_sk <> 3 GROUP BY 1, 2, 3 ORDER BY sum(price) DESC, 1 LIMIT 10
+WHERE i.order_status_sk <> 3 GROUP BY 1, 2, 3 ORDER BY sum(CAST(price AS DECIMAL(28, 8))) DESC, 1 LIMIT 10
 """
 
 WORST_REVIEWED_CATEGORIES_SQL = f"""
-SELECT x.product_category_name_english, count(*) AS items_sold, {_round('sum(x.price)', 2)} AS total_revenue,
+SELECT x.product_category_name_english, count(*) AS items_sold, {_round('sum(CAST(x.price AS DECIMAL(28, 8)))', 2)} AS total_revenue,
        {_round('avg(f.review_score)', 2)} AS avg_review_score, {_round('avg(f.shipping_days)', 1)} AS avg_shipping_days
 FROM {_LIVE_CAT} x JOIN {_FO} f ON f.order_id = x.order_id
 WHERE f.has_review = 1 GROUP BY 1 HAVING count(*) >= 100 ORDER BY avg(f.review_score), 1 LIMIT 15
@@ -257,10 +257,10 @@ WHERE f.has_review = 1 GROUP BY 1 HAVING count(*) >= 100 ORDER BY avg(f.review_s
 PAYMENT_MIX_SQL = f"""
 SELECT CASE primary_payment_type_sk WHEN 1 THEN 'Credit Card' WHEN 2 THEN 'Boleto Bancario' WHEN 3 THEN 'Voucher'
          WHEN 4 THEN 'Debit Card' ELSE 'Not Defined' END AS payment_type_description,
-       count(*) AS total_orders, {_round('sum(total_payment_value)', 2)} AS total_revenue,
-       {_round('avg(total_payment_value)', 2)} AS avg_order_value,
+       count(*) AS total_orders, {_round('sum(CAST(total_payment_value AS DECIMAL(28, 8)))', 2)} AS total_revenue,
+       {_round('avg(CAST(total_payment_value AS DECIMAL(28, 8)))', 2)} AS avg_order_value,
        {_round('avg(max_installments)', 1)} AS avg_max_installments
-FROM {_FO} f WHERE order_status_sk <> 3 GROUP BY 1 ORDER BY sum(total_payment_value) DESC, 1
+FROM {_FO} f WHERE order_status_sk <> 3 GROUP BY 1 ORDER BY sum(CAST(total_payment_value AS DECIMAL(28, 8))) DESC, 1
 """
 
 BUILD_WAREHOUSE_SQL = f"""
