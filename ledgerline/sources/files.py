@@ -31,12 +31,17 @@ def body_lines(body: Column) -> Column:
 
 
 def explode_lines(files: DataFrame, keep: list[str], first_as: str | None = None,
-                  first_parser=None) -> DataFrame:
-    """One row per line: ``keep`` columns, ``_pos`` (0-based) and ``_line``.
+                  first_parser=None, line_parser=None) -> DataFrame:
+    """One row per line: ``keep`` columns, ``_pos`` (0-based), ``_line`` and,
+    with ``line_parser``, ``_parsed``.
 
     The body is split once per file.  ``first_as`` names a column holding the
     file's first line (passed through ``first_parser`` if given), computed
     once per file *before* the explode, so it is not recomputed per line.
+    ``line_parser`` runs inside the generator, once per line: its result is a
+    generator output, which later filters cannot re-inline (a parse placed
+    in a projection would be substituted into every pushed-down predicate
+    that uses it).
     """
     lines = body_lines(F.col("body"))
     extra = []
@@ -45,7 +50,11 @@ def explode_lines(files: DataFrame, keep: list[str], first_as: str | None = None
         extra = [(first_parser(first) if first_parser else first).alias(first_as)]
     per_file = files.select(*keep, lines.alias("_lines")).select(*keep, "_lines", *extra)
     carried = keep + ([first_as] if first_as else [])
-    return per_file.select(*carried, F.posexplode("_lines").alias("_pos", "_line"))
+    if line_parser is None:
+        return per_file.select(*carried, F.posexplode("_lines").alias("_pos", "_line"))
+    parsed = F.transform("_lines", lambda line, i: F.struct(
+        i.alias("_pos"), line.alias("_line"), line_parser(line).alias("_parsed")))
+    return per_file.select(*carried, F.inline(parsed))
 
 
 def file_lines(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -81,10 +90,10 @@ def csv_records(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
     The header travels with its own file's lines, so no join is needed.
     """
     keep = keep or ["file_name"]
-    staged = explode_lines(files, keep, "_header", csv_fields)
+    staged = explode_lines(files, keep, "_header", csv_fields, csv_fields)
     records = staged.where((F.col("_pos") > 0) & (F.col("_line") != ""))
     parsed = records.select(*keep, "_header", "_pos", F.col("_line").alias("raw"),
-                            csv_fields(F.col("_line")).alias("_fields"))
+                            F.col("_parsed").alias("_fields"))
     n = F.least(F.size("_header"), F.size("_fields"))
     return parsed.select(
         *keep, (F.col("_pos") + 1).cast("int").alias("line_no"), "raw",
