@@ -40,3 +40,20 @@ def period_growth(df: DataFrame, order_cols: list[str], value: str, scale: int =
     prev = F.lag(F.col(value)).over(Window.orderBy(*order_cols))
     growth = F.try_divide(F.col(value) - prev, F.when(prev != 0, prev)) * 100.0
     return df.withColumn(out, F.round(growth, scale))
+
+
+def profile(df: DataFrame, names: dict[str, str] | None = None) -> DataFrame:
+    """Row count and, per column, its Spark type and NULL count, in one aggregation pass.
+
+    ``names`` maps output names (e.g. the original file header) to columns;
+    by default every column is profiled under its own name.
+    """
+    names = names or {c: c for c in df.columns}
+    aggs = [F.count(F.lit(1)).alias("_rows")] + [
+        F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(names.values())]
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    stack = ", ".join("'{}', '{}', _n{}".format(label.replace("'", "''"), types[col], i)
+                      for i, (label, col) in enumerate(names.items()))
+    return df.agg(*aggs).selectExpr(f"stack({len(names)}, {stack}) AS (column_name, spark_type, null_count)",
+                                    "_rows AS row_count") \
+        .select("column_name", "spark_type", F.col("null_count").cast("bigint"), F.col("row_count").cast("bigint"))

@@ -33,3 +33,34 @@ def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
     cols = [F.col(f.name).cast("string").alias(f.name) if isinstance(f.dataType, ArrayType) else F.col(f.name)
             for f in df.schema.fields]
     df.select(*cols).write.mode("overwrite").option("header", header).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: str | None = None, header: bool = True,
+             multi_line: bool = False) -> DataFrame:
+    """CSV with a header: the given schema, or every column as a string.
+
+    ``multi_line`` lets quoted fields span lines (long article text).
+    """
+    reader = spark.read.option("header", header).option("multiLine", multi_line).option("escape", '"')
+    if schema:
+        reader = reader.schema(schema)
+    return reader.csv(path)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Comma-separated text lines without quoting, one row per kept line.
+
+    Blank lines and every line equal to the file's first line are dropped;
+    ``fields`` splits on every comma.  See ``operators.employees`` for the
+    validation that follows.
+    """
+    from pyspark.sql import functions as F
+    from ledgerline.operators.employees import employee_lines
+    from ledgerline.sources.files import read_landed_files
+    lines = employee_lines(read_landed_files(spark, path))
+    return lines.withColumn("fields", F.split("line", ",", -1))
+
+
+def write_json_lines(df: DataFrame, path: str) -> None:
+    """One JSON object per record with NULL fields written out."""
+    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
