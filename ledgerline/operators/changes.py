@@ -83,7 +83,7 @@ def insert_rows(table: DataFrame, rows: DataFrame, spec: TableSpec, parents: dic
     """Append accepted rows with fresh ids (after the table's largest id) and defaults.
 
     Ids are dense in ``order_by`` order, assigned without a global sort
-    (``assign_keys`` from the table's max id + 1, a one-row aggregate).
+    (``assign_keys`` offset by the table's max id, a scalar subquery).
     """
     from ledgerline.operators.keys import assign_keys
     filled = rows
@@ -95,9 +95,8 @@ def insert_rows(table: DataFrame, rows: DataFrame, spec: TableSpec, parents: dic
     checked = check_constraints(filled, spec, parents, existing=table)
     accepted = checked.where("accepted").select(*[c for c in table.columns if c != spec.key])
     keyed = assign_keys(accepted, "_new", order_by, start=0)
-    top = table.agg(F.coalesce(F.max(spec.key), F.lit(0)).alias("_top"), F.lit(1).alias("_one"))
-    keyed = keyed.withColumn("_one", F.lit(1)).join(F.broadcast(top), "_one") \
-        .withColumn(spec.key, (F.col("_top") + F.col("_new") + 1).cast(table.schema[spec.key].dataType)) \
+    top = table.agg(F.coalesce(F.max(spec.key), F.lit(0))).scalar()
+    keyed = keyed.withColumn(spec.key, (top + F.col("_new") + 1).cast(table.schema[spec.key].dataType)) \
         .select(*table.columns)
     rejected = checked.where(~F.col("accepted")).drop("accepted")
     return table.unionByName(keyed), rejected

@@ -127,3 +127,10 @@ def test_order_validation_stages(spark):
     assert [(j.j.order_id, j.j.quantity, j.j.price, j.j.order_date) for j in back] == \
         [(1, 2, 9.5, "2019-01-01"), (2, 1, 1.0, "1547202563")]
     assert '"price":9.5' in values[0] and '"order_date":"1547202563"' in values[1]
+
+
+def test_reject_summary_counts_every_reject(spark, sf0001):
+    from ledgerline.plans import order_jobs
+    rejects = order_jobs.run_order_reject_log(spark, sf0001)
+    summary = order_jobs.run_order_reject_summary(spark, sf0001)
+    assert summary.agg(F.sum("records")).first()[0] == rejects.count()
