@@ -251,7 +251,7 @@ def export_reports_csv(wh: dict, out_root: str) -> DataFrame:
     rows = []
     for name, fn in REPORTS.items():
         path = f"{out_root.rstrip('/')}/{name}"
-        fn(wh).coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+        fn(wh).coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
         rows.append(spark.read.option("header", True).csv(path)
                     .agg(F.count(F.lit(1)).alias("row_count"))
                     .select(F.lit(name).alias("report_name"), F.lit(path).alias("path"), "row_count"))

@@ -321,15 +321,16 @@ def build_warehouse(spark: SparkSession, sources: dict[str, DataFrame], target_r
     Every table is first written to ``<target_root>/_staging/<version>/<table>``.
     Facts read back the dimension files written in the same run, so their
     surrogate keys match by construction.  Only when all eight tables are
-    complete is the ``<target_root>/CURRENT`` pointer replaced with the new
-    version (a single small file), so readers never see a half-built
-    warehouse.  Returns ``(table_name, row_count)`` for the written tables.
+    complete is a pointer record for the new version appended to
+    ``<target_root>/CURRENT`` (a small JSON file); readers take the latest
+    pointer, so they never see a half-built warehouse and nothing earlier is
+    deleted.  Returns ``(table_name, row_count)`` for the written tables.
     """
     stage = f"{target_root.rstrip('/')}/_staging/{version}"
     s = sources
 
     def write(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{stage}/{name}")
+        df.write.mode("errorifexists").parquet(f"{stage}/{name}")
         return spark.read.parquet(f"{stage}/{name}")
 
     written = {
@@ -351,15 +352,18 @@ def build_warehouse(spark: SparkSession, sources: dict[str, DataFrame], target_r
         c = written[name].agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), F.col("row_count").cast("bigint"))
         counts = c if counts is None else counts.unionByName(c)
-    # Materialise the counts while the staged files are the only copy, then publish.
+    # Count the written files, then publish the version by appending a pointer record.
     rows = counts.collect()
-    spark.createDataFrame([(version, stage)], "version string, path string") \
-        .coalesce(1).write.mode("overwrite").json(f"{target_root.rstrip('/')}/CURRENT")
+    import time
+    spark.createDataFrame([(version, stage, int(time.time() * 1000))],
+                          "version string, path string, published_ms bigint") \
+        .coalesce(1).write.mode("append").json(f"{target_root.rstrip('/')}/CURRENT")
     return spark.createDataFrame([(r.table_name, r.row_count) for r in rows],
                                  "table_name string, row_count bigint")
 
 
 def current_warehouse(spark: SparkSession, target_root: str) -> dict[str, DataFrame]:
-    """The tables of the version the ``CURRENT`` pointer names."""
-    path = spark.read.json(f"{target_root.rstrip('/')}/CURRENT").first()["path"]
+    """The tables of the latest version published under ``CURRENT``."""
+    path = spark.read.schema("version string, path string, published_ms bigint") \
+        .json(f"{target_root.rstrip('/')}/CURRENT").orderBy(F.desc("published_ms")).first()["path"]
     return {name: spark.read.parquet(f"{path}/{name}") for name in WAREHOUSE_TABLES}

@@ -62,9 +62,10 @@ def replace_managed_table(spark: SparkSession, name: str, df: DataFrame, fmt: st
     """Write ``df`` as a complete new managed table, then swap it in for ``name``.
 
     The new version is written under a staging name first.  Only after that
-    write has succeeded is the old table renamed aside, the staging table
-    renamed to ``name`` and the old one dropped.  ``df`` may read ``name``
-    itself: its rows are fully written before the old version goes away.
+    write has succeeded is the old table renamed aside (``<name>__old_<tag>``)
+    and the staging table renamed to ``name``.  ``df`` may read ``name``
+    itself: its rows are fully written before the swap.  Earlier versions
+    are kept for rollback; pruning them is left to the table's owner.
     """
     db, _, short = name.rpartition(".")
     prefix = f"{db}." if db else ""
@@ -75,6 +76,4 @@ def replace_managed_table(spark: SparkSession, name: str, df: DataFrame, fmt: st
     if existed:
         spark.sql(f"ALTER TABLE {_quote(name)} RENAME TO {_quote(previous)}")
     spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {_quote(name)}")
-    if existed:
-        drop_table(spark, previous)
     return spark.table(name)

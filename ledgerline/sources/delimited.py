@@ -26,13 +26,13 @@ def read_delimited(spark: SparkSession, path: str, columns: list[str], sep: str
             .option("quote", "").option("mode", "PERMISSIVE").csv(path))
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
+def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:
     """CSV with an optional header; array columns are written as their text form."""
     from pyspark.sql import functions as F
     from pyspark.sql.types import ArrayType
     cols = [F.col(f.name).cast("string").alias(f.name) if isinstance(f.dataType, ArrayType) else F.col(f.name)
             for f in df.schema.fields]
-    df.select(*cols).write.mode("overwrite").option("header", header).csv(path)
+    df.select(*cols).write.mode(mode).option("header", header).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, header: bool = True,
@@ -61,6 +61,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.withColumn("fields", F.split("line", ",", -1))
 
 
-def write_json_lines(df: DataFrame, path: str) -> None:
+def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One JSON object per record with NULL fields written out."""
-    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    df.write.mode(mode).option("ignoreNullFields", False).json(path)

@@ -4,8 +4,8 @@
 landed files ``(file_name, body)``.  Each micro-batch is parsed and validated
 with the batch operators, then written to two sinks inside ``foreachBatch``:
 the valid records (published to the topic) and the reject log.  Both sink
-folders are keyed by batch id and overwritten on replay, so a restart after a
-failure neither loses nor duplicates records; the file source's checkpoint
+folders are keyed by batch id and a committed batch is not written again on
+replay, so a restart after a failure neither loses nor duplicates records; the file source's checkpoint
 guarantees each file is read exactly once and never moved or deleted.
 
 The topic is Kafka when ``kafka_options`` are given (``kafka.bootstrap.servers``
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import orders as O
+from ledgerline.streaming.batch_output import write_batch_once
 
 PUBLISHED_SCHEMA = ("order_id int, customer_name string, email string, product string, quantity int, "
                     "price double, order_date string, shipping_address string, status string, "
@@ -46,13 +47,14 @@ def start_order_producer(files: DataFrame, out_dir: str, checkpoint: str, kafka_
         validated = O.validate_orders(O.parse_order_files(batch)).persist()
         try:
             published = O.publishable(validated, _now_column(ingestion_time))
-            published.write.mode("overwrite").parquet(f"{out_dir}/published/batch-{batch_id:012d}")
-            O.reject_log(validated).write.mode("overwrite").parquet(f"{out_dir}/rejects/batch-{batch_id:012d}")
+            fresh = write_batch_once(published, f"{out_dir}/published/batch-{batch_id:012d}", "parquet")
+            write_batch_once(O.reject_log(validated), f"{out_dir}/rejects/batch-{batch_id:012d}", "parquet")
             values = batch.sparkSession.read.parquet(f"{out_dir}/published/batch-{batch_id:012d}").select("value")
             if kafka_options:
-                values.write.format("kafka").option("kafka.acks", "all").options(**kafka_options).save()
+                if fresh:
+                    values.write.format("kafka").option("kafka.acks", "all").options(**kafka_options).save()
             else:
-                values.write.mode("overwrite").json(f"{out_dir}/topic/batch-{batch_id:012d}")
+                write_batch_once(values, f"{out_dir}/topic/batch-{batch_id:012d}", "json")
         finally:
             validated.unpersist()
 
