@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for employee, sales-table and text jobs."""
+"""Independent SQL (DuckDB dialect) for employee, sales-table and text jobs."""
 
 _EMP_LINES = r"""
 WITH f AS (SELECT file_name, string_split(regexp_replace(body, '\n$', ''), chr(10)) AS ls

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the customer history jobs."""
+"""Independent SQL (DuckDB dialect) for the customer history jobs."""
 
 SCD2_STATUS_COUNTS_SQL = "SELECT Is_Current, count(*) AS record_count FROM member_history GROUP BY 1"
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the warehouse jobs.
+"""Independent SQL (DuckDB dialect) for the warehouse jobs.
 
 Each constant states what one job returns, written independently of the
 DataFrame code, over views named after the source tables.  The tests run

@@ -6,12 +6,13 @@ from oracle import assert_frame_matches, duck
 
 
 @pytest.mark.parametrize("name", sorted(MEMBER_ORACLES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_independent_sql(spark, sf001, name):
     actual = getattr(J, f"run_{name}")(spark, sf001)
     assert_frame_matches(actual, duck(sf001, MEMBER_ORACLES[name]))
 
 
 def test_merge_closes_only_updated_current_rows(spark):
+    # Customers, e-mails and addresses below are made up for the test.
     from ledgerline.operators.scd import scd2_duplicate_current, scd2_merge
     cols = "CustomerID string, Name string, Email string, Phone_Number string, Address string, " \
            "JOIN_Date string, Start_Date string, End_Date string, Is_Current string"

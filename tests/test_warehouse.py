@@ -8,7 +8,7 @@ ORDERED = {"monthly_sales", "quarterly_growth"}
 
 
 @pytest.mark.parametrize("name", sorted(WAREHOUSE_ORACLES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_independent_sql(spark, sf001, name):
     actual = getattr(J, f"run_{name}")(spark, sf001)
     expected = duck(sf001, WAREHOUSE_ORACLES[name])
     assert_frame_matches(actual, expected, ordered=name in ORDERED)
