@@ -58,3 +58,23 @@ def test_rollup_zero_rules(spark):
     assert rows["o3"].total_payment_value is None and rows["o3"].num_payment_methods == 1
     assert rows["o3"].primary_payment_type_sk == 5 and rows["o3"].purchase_date_sk == -1
     assert rows["o3"].is_late_delivery == 1 and rows["o3"].shipping_days is None
+
+
+def test_fact_grain_and_partition_independence(spark, sf0001):
+    from ledgerline.plans import warehouse as W
+    s = W.load_sources(spark, sf0001)
+    facts = W.fact_orders(s["shop_orders"], s["order_payments"], s["order_items"], s["order_reviews"],
+                          W.dim_customer(s["shoppers"]))
+    assert facts.count() == s["shop_orders"].count()
+    assert W.fact_order_items(s["order_items"], s["shop_orders"], None, None, None).count() == s["order_items"].count()
+    from pyspark.sql import functions as F
+    cols = ["order_id", F.round("total_payment_value", 6), "review_score"]
+    before = sorted(map(tuple, facts.select(*cols).collect()))
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        after = sorted(map(tuple, W.fact_orders(s["shop_orders"].repartition(5), s["order_payments"], s["order_items"],
+                                                s["order_reviews"], None)
+                           .select(*cols).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert before == after
