@@ -39,3 +39,17 @@ def sf0001():
 @pytest.fixture
 def tmp_out():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+def odd_dir():
+    """The small tables with NULLs, repeated rows and repeated keys, when present."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    return path if os.path.isdir(path) else None
+
+
+@pytest.fixture(scope="session")
+def sf_odd():
+    path = odd_dir()
+    if path is None:
+        pytest.skip("no odd tables next to the scale folders")
+    return path
