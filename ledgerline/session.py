@@ -34,7 +34,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that must cut lineage or keep durable progress write below this
-    folder.  It must be set by the cluster (or by the caller in tests).
+    folder.  When the session names no checkpoint folder, a folder below the
+    session's ``spark.sql.warehouse.dir`` (where managed tables live) is
+    used instead.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
@@ -44,7 +46,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for durable output")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_ledgerline_jobs"
     return root.rstrip("/")
 
 
