@@ -31,7 +31,7 @@ def body_lines(body: Column) -> Column:
 
 
 def explode_lines(files: DataFrame, keep: list[str], first_as: str | None = None,
-                  first_parser=None, line_parser=None) -> DataFrame:
+                  first_parser=None, line_parser=None, spread: int | None = None) -> DataFrame:
     """One row per line: ``keep`` columns, ``_pos`` (0-based), ``_line`` and,
     with ``line_parser``, ``_parsed``.
 
@@ -42,6 +42,12 @@ def explode_lines(files: DataFrame, keep: list[str], first_as: str | None = None
     generator output, which later filters cannot re-inline (a parse placed
     in a projection would be substituted into every pushed-down predicate
     that uses it).
+
+    A file's lines are produced by the task that reads the file.  With
+    ``spread`` the raw lines are first hash-partitioned over ``spread``
+    partitions and parsed there (behind a one-element generator, which
+    keeps the same protection), so a single very large file is parsed by
+    many tasks instead of one.
     """
     lines = body_lines(F.col("body"))
     extra = []
@@ -50,8 +56,13 @@ def explode_lines(files: DataFrame, keep: list[str], first_as: str | None = None
         extra = [(first_parser(first) if first_parser else first).alias(first_as)]
     per_file = files.select(*keep, lines.alias("_lines")).select(*keep, "_lines", *extra)
     carried = keep + ([first_as] if first_as else [])
-    if line_parser is None:
-        return per_file.select(*carried, F.posexplode("_lines").alias("_pos", "_line"))
+    if line_parser is None or spread:
+        raw = per_file.select(*carried, F.posexplode("_lines").alias("_pos", "_line"))
+        if line_parser is None:
+            return raw
+        raw = raw.repartition(spread, *[F.col(c) for c in keep], F.col("_pos"))
+        one = F.array(F.struct(F.col("_pos"), F.col("_line"), line_parser(F.col("_line")).alias("_parsed")))
+        return raw.select(*carried, F.inline(one))
     parsed = F.transform("_lines", lambda line, i: F.struct(
         i.alias("_pos"), line.alias("_line"), line_parser(line).alias("_parsed")))
     return per_file.select(*carried, F.inline(parsed))

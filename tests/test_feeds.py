@@ -134,3 +134,15 @@ def test_reject_summary_counts_every_reject(spark, sf0001):
     rejects = order_jobs.run_order_reject_log(spark, sf0001)
     summary = order_jobs.run_order_reject_summary(spark, sf0001)
     assert summary.agg(F.sum("records")).first()[0] == rejects.count()
+
+
+def test_spread_parsing_gives_the_same_records(spark, sf0001):
+    from ledgerline.plans import order_jobs
+    files = order_jobs.order_files(spark, sf0001)
+    one = orders.parse_order_files(files)
+    spread = orders.parse_order_files(files, spread=5)
+    assert one.count() == spread.count() > 0
+    assert one.exceptAll(spread).count() == 0
+    plan = orders.reject_log(orders.validate_orders(spread))._jdf.queryExecution().executedPlan().toString()
+    from ledgerline.sources.files import CSV_SPLIT
+    assert plan.count(CSV_SPLIT) == 1
