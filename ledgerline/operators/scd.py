@@ -73,3 +73,17 @@ def scd2_duplicate_current(history: DataFrame, key: str, current_col: str = "Is_
     return (history.where(F.col(current_col) == "1").groupBy(key)
             .agg(F.count(F.lit(1)).alias("current_count"))
             .where(F.col("current_count") > 1))
+
+
+def scd2_as_of(history: DataFrame, as_of: str, start_col: str = "Start_Date", end_col: str = "End_Date") -> DataFrame:
+    """Versions valid on ``as_of`` (``yyyy-MM-dd``): start <= as_of < end, an empty end is open.
+
+    Validity intervals are half-open, so on a merge date the new version is
+    current and the closed one is not.  Start and end dates may be written
+    ``M/d/yyyy`` or ``yyyy-MM-dd``; rows whose start cannot be read are left out.
+    A filter on each row, no shuffle.
+    """
+    day = F.to_date(F.lit(as_of))
+    start = parse_start_date(start_col)
+    end = parse_start_date(blank_to_null(end_col))
+    return history.where((start <= day) & (end.isNull() | (end > day)))

@@ -65,3 +65,8 @@ def run_scd2_status_counts(spark, root) -> DataFrame:
 
 def run_scd2_duplicate_current(spark, root) -> DataFrame:
     return scd.scd2_duplicate_current(read_table(spark, root, "member_history"), "CustomerID")
+
+
+def run_member_history_as_of(spark, root, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The customer versions that were current on ``as_of``."""
+    return scd.scd2_as_of(normalize_history(read_table(spark, root, "member_history")), as_of)

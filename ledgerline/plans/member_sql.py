@@ -33,10 +33,22 @@ SELECT CustomerID, Name, Email, Phone_Number, Address, JOIN_Date, Start_Date,
 FROM member_history
 """
 
+MEMBER_HISTORY_AS_OF_SQL = """
+WITH h AS (SELECT CustomerID, Name, Email, Phone_Number, Address, JOIN_Date, Start_Date,
+                  CASE WHEN regexp_matches(End_Date, '^\\s*$') THEN NULL ELSE End_Date END AS End_Date, Is_Current
+           FROM member_history)
+SELECT * FROM h
+WHERE coalesce(CAST(try_strptime(Start_Date, '%m/%d/%Y') AS DATE), CAST(try_strptime(Start_Date, '%Y-%m-%d') AS DATE)) <= DATE '2025-05-24'
+  AND (End_Date IS NULL
+       OR coalesce(CAST(try_strptime(End_Date, '%m/%d/%Y') AS DATE), CAST(try_strptime(End_Date, '%Y-%m-%d') AS DATE)) > DATE '2025-05-24'
+       OR coalesce(CAST(try_strptime(End_Date, '%m/%d/%Y') AS DATE), CAST(try_strptime(End_Date, '%Y-%m-%d') AS DATE)) IS NULL)
+"""
+
 MEMBER_ORACLES = {
     "scd2_status_counts": SCD2_STATUS_COUNTS_SQL,
     "scd2_duplicate_current": SCD2_DUPLICATE_CURRENT_SQL,
     "member_seed_load": MEMBER_SEED_LOAD_SQL,
     "scd2_member_merge": SCD2_MEMBER_MERGE_SQL,
     "member_version_history": MEMBER_VERSION_HISTORY_SQL,
+    "member_history_as_of": MEMBER_HISTORY_AS_OF_SQL,
 }

@@ -38,3 +38,13 @@ def test_seed_then_merge_swaps_table_versions(spark, sf0001):
     updates = spark.read.parquet(f"{sf0001}/member_updates.parquet").count()
     assert merged.count() == seeded + updates
     assert spark.catalog.tableExists(J.HISTORY_TABLE)
+
+
+def test_as_of_uses_half_open_intervals(spark):
+    from ledgerline.operators.scd import scd2_as_of
+    # Customer rows below are made up for the test.
+    cols = "CustomerID string, Start_Date string, End_Date string"
+    history = spark.createDataFrame([("1", "4/1/2025", "2025-05-24"), ("1", "2025-05-24", None),
+                                     ("2", "4/1/2025", ""), ("3", "2025-06-01", None)], cols)
+    got = sorted((r.CustomerID, r.Start_Date) for r in scd2_as_of(history, "2025-05-24").collect())
+    assert got == [("1", "2025-05-24"), ("2", "4/1/2025")]
