@@ -224,6 +224,26 @@ def payment_mix(wh: dict) -> DataFrame:
                     "avg_order_value", "avg_max_installments"))
 
 
+def seller_delivery_trend(wh: dict) -> DataFrame:
+    """Per seller state and purchase month: delivered items, late items and the late share.
+
+    Items of completed orders with a known seller, as in
+    ``delivery_by_seller_state``, split by the order's purchase year and
+    month (an invalid purchase date forms year 0, month 0).  late_pct is
+    late_items * 100 / total_items, rounded half away from zero to 1 place.
+    """
+    items = _join_dim(wh["fact_order_items"], wh["dim_seller"], "seller_sk", "seller_id", ["seller_state"]) \
+        .select("order_id", "seller_state")
+    cal = calendar_of_key("purchase_date_sk")
+    orders = _completed(wh["fact_orders"]).select("order_id", "is_late_delivery", cal["year"].alias("year"),
+                                                  cal["month"].alias("month"))
+    agg = items.join(orders, "order_id", "inner").groupBy("seller_state", "year", "month").agg(
+        F.count(F.lit(1)).alias("total_items"), F.sum("is_late_delivery").cast("bigint").alias("late_items"))
+    return agg.select("seller_state", "year", "month", "total_items", "late_items",
+                      round_half_up(F.col("late_items") * 100.0 / F.col("total_items"), 1).alias("late_pct")) \
+        .orderBy("seller_state", "year", "month")
+
+
 REPORTS = {
     "monthly_sales": monthly_sales,
     "quarterly_growth": quarterly_growth,
@@ -238,6 +258,7 @@ REPORTS = {
     "top_sellers": top_sellers,
     "worst_reviewed_categories": worst_reviewed_categories,
     "payment_mix": payment_mix,
+    "seller_delivery_trend": seller_delivery_trend,
 }
 
 

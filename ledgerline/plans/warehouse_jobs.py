@@ -153,3 +153,7 @@ def run_worst_reviewed_categories(spark, root):
 
 def run_payment_mix(spark, root):
     return R.payment_mix(lazy_warehouse(spark, root, customers=False, items=False))
+
+
+def run_seller_delivery_trend(spark, root):
+    return R.seller_delivery_trend(lazy_warehouse(spark, root, customers=False))

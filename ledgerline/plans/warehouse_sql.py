@@ -263,6 +263,17 @@ SELECT CASE primary_payment_type_sk WHEN 1 THEN 'Credit Card' WHEN 2 THEN 'Bolet
 FROM {_FO} f WHERE order_status_sk <> 3 GROUP BY 1 ORDER BY sum(CAST(total_payment_value AS DECIMAL(28, 8))) DESC, 1
 """
 
+SELLER_DELIVERY_TREND_SQL = f"""
+SELECT s.seller_state,
+       CASE WHEN f.purchase_date_sk = -1 THEN 0 ELSE year(CAST(strptime(CAST(f.purchase_date_sk AS VARCHAR), '%Y%m%d') AS DATE)) END AS year,
+       CASE WHEN f.purchase_date_sk = -1 THEN 0 ELSE month(CAST(strptime(CAST(f.purchase_date_sk AS VARCHAR), '%Y%m%d') AS DATE)) END AS month,
+       count(*) AS total_items, sum(f.is_late_delivery) AS late_items,
+       {_round('sum(f.is_late_delivery) * 100.0 / count(*)', 1)} AS late_pct
+FROM {_FI} i JOIN ({DIM_SELLER_SQL}) s ON s.seller_sk = i.seller_sk
+JOIN {_FO} f ON f.order_id = i.order_id
+WHERE f.order_status_sk = 1 GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
+"""
+
 BUILD_WAREHOUSE_SQL = f"""
 SELECT 'dim_date' AS table_name, count(*) AS row_count FROM ({DIM_DATE_SQL})
 UNION ALL SELECT 'dim_customer', count(*) FROM shoppers
@@ -299,5 +310,6 @@ WAREHOUSE_ORACLES = {
     "top_sellers": TOP_SELLERS_SQL,
     "worst_reviewed_categories": WORST_REVIEWED_CATEGORIES_SQL,
     "payment_mix": PAYMENT_MIX_SQL,
+    "seller_delivery_trend": SELLER_DELIVERY_TREND_SQL,
     "build_warehouse": BUILD_WAREHOUSE_SQL,
 }

@@ -4,7 +4,7 @@ from ledgerline.plans import warehouse_jobs as J
 from ledgerline.plans.warehouse_sql import WAREHOUSE_ORACLES
 from oracle import assert_frame_matches, duck
 
-ORDERED = {"monthly_sales", "quarterly_growth"}
+ORDERED = {"monthly_sales", "quarterly_growth", "seller_delivery_trend"}
 
 
 @pytest.mark.parametrize("name", sorted(WAREHOUSE_ORACLES))
