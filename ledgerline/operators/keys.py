@@ -8,6 +8,25 @@ from pyspark.sql import functions as F
 _LOW_BITS = (1 << 33) - 1
 
 
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _materialized(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once below the checkpoint root and read it back.
+
+    Partition ids and in-partition positions are physical properties of one
+    evaluation; two evaluations (one for the partition sizes, one for the
+    rows) need not agree.  Writing the tagged rows once fixes them as data,
+    and it also cuts the lineage, so a lost executor recomputes nothing
+    upstream of the written table.
+    """
+    from ledgerline.session import job_folder
+    path = f"{job_folder(df.sparkSession, name)}/data"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def assign_keys(df: DataFrame, key_name: str, order_by: list[str], start: int = 1) -> DataFrame:
     """Add ``key_name``: dense integers ``start, start+1, ...`` in ``order_by`` order.
 
@@ -16,13 +35,15 @@ def assign_keys(df: DataFrame, key_name: str, order_by: list[str], start: int =
     partition; each row's index inside its partition plus the number of rows
     in all earlier partitions gives its key.  Only one row per partition (the
     partition's size) is aggregated and broadcast back, so the broadcast is
-    bounded by the partition count, not by the data.  ``order_by`` should be
-    a total order (unique keys) so that a recomputation gives the same keys.
+    bounded by the partition count, not by the data.  The tagged rows are
+    written once (``_materialized``) so the sizes and the rows come from the
+    same evaluation.  ``order_by`` should be a total order (unique keys) so
+    that the keys follow it exactly.
     """
-    ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    ordered = df.repartitionByRange(_partitions(df), *order_by).sortWithinPartitions(*order_by)
     mid = F.monotonically_increasing_id()
-    tagged = ordered.withColumn("_kpid", F.shiftright(mid, 33)).withColumn(
-        "_kidx", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)))
+    tagged = _materialized(ordered.withColumn("_kpid", F.shiftright(mid, 33)).withColumn(
+        "_kidx", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS))), "keys")
     sizes = tagged.groupBy("_kpid").agg(F.count(F.lit(1)).alias("_kn"))
     before = Window.orderBy("_kpid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_kpid", F.coalesce(F.sum("_kn").over(before), F.lit(0)).alias("_koff"))
@@ -46,10 +67,10 @@ def rank_within(df: DataFrame, group_cols: list[str], order: list, name: str) ->
     each group.
     """
     sort_keys = [F.col(c) for c in group_cols] + list(order)
-    ordered = df.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
+    ordered = df.repartitionByRange(_partitions(df), *sort_keys).sortWithinPartitions(*sort_keys)
     mid = F.monotonically_increasing_id()
-    tagged = ordered.withColumn("_rpid", F.shiftright(mid, 33)).withColumn(
-        "_ridx", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)))
+    tagged = _materialized(ordered.withColumn("_rpid", F.shiftright(mid, 33)).withColumn(
+        "_ridx", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS))), "ranks")
     pairs = tagged.groupBy("_rpid", *group_cols).agg(F.count(F.lit(1)).alias("_rn"), F.min("_ridx").alias("_rmin"))
     earlier = Window.partitionBy(*group_cols).orderBy("_rpid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = pairs.select("_rpid", *group_cols, "_rmin",
