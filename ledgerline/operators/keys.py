@@ -73,8 +73,11 @@ def rank_within(df: DataFrame, group_cols: list[str], order: list, name: str) ->
         "_ridx", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS))), "ranks")
     pairs = tagged.groupBy("_rpid", *group_cols).agg(F.count(F.lit(1)).alias("_rn"), F.min("_ridx").alias("_rmin"))
     earlier = Window.partitionBy(*group_cols).orderBy("_rpid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pairs.select("_rpid", *group_cols, "_rmin",
-                           F.coalesce(F.sum("_rn").over(earlier), F.lit(0)).alias("_roff"))
-    keyed = tagged.join(offsets, ["_rpid", *group_cols])
+    offsets = pairs.select(F.col("_rpid").alias("_opid"), *[F.col(c).alias(f"_o_{c}") for c in group_cols],
+                           "_rmin", F.coalesce(F.sum("_rn").over(earlier), F.lit(0)).alias("_roff"))
+    cond = F.col("_rpid") == F.col("_opid")
+    for c in group_cols:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
+    keyed = tagged.join(offsets, cond)
     return keyed.select(*[F.col(c) for c in df.columns],
                         (F.col("_roff") + F.col("_ridx") - F.col("_rmin") + 1).cast("bigint").alias(name))

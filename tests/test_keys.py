@@ -18,3 +18,9 @@ def test_rank_within_equals_window_row_number(spark):
     want = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy(F.desc("v"), "seq")))
     assert sorted(map(tuple, got.select("g", "seq", "pos").collect())) == \
         sorted(map(tuple, want.select("g", "seq", "pos").collect()))
+
+
+def test_rank_within_keeps_null_groups(spark):
+    df = spark.createDataFrame([(None, 3), (None, 1), ("a", 2)], "g string, v int")
+    got = sorted((r.g or "", r.v, r.pos) for r in rank_within(df, ["g"], [F.asc("v")], "pos").collect())
+    assert got == [("", 1, 1), ("", 3, 2), ("a", 2, 1)]
