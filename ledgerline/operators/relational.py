@@ -57,3 +57,13 @@ def profile(df: DataFrame, names: dict[str, str] | None = None) -> DataFrame:
     return df.agg(*aggs).selectExpr(f"stack({len(names)}, {stack}) AS (column_name, spark_type, null_count)",
                                     "_rows AS row_count") \
         .select("column_name", "spark_type", F.col("null_count").cast("bigint"), F.col("row_count").cast("bigint"))
+
+
+def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """``(table_name, row_count)`` for each named DataFrame, in the given order."""
+    out = None
+    for name, df in tables.items():
+        c = df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), F.col("row_count").cast("bigint"))
+        out = c if out is None else out.unionByName(c)
+    return out

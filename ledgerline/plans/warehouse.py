@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import calendar_parts, date_key, days_between, is_late, month_bounds, valid_date
 from ledgerline.operators.keys import assign_keys
+from ledgerline.operators.relational import table_row_counts
 from ledgerline.sources.tables import read_table
 
 # Order statuses in key order (keys 1..8) with their descriptions.
@@ -347,11 +348,7 @@ def build_warehouse(spark: SparkSession, sources: dict[str, DataFrame], target_r
     written["fact_order_items"] = write(
         fact_order_items(s["order_items"], s["shop_orders"], written["dim_customer"],
                          written["dim_product"], written["dim_seller"]), "fact_order_items")
-    counts = None
-    for name in WAREHOUSE_TABLES:
-        c = written[name].agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), F.col("row_count").cast("bigint"))
-        counts = c if counts is None else counts.unionByName(c)
+    counts = table_row_counts({name: written[name] for name in WAREHOUSE_TABLES})
     # Count the written files, then publish the version by appending a pointer record.
     rows = counts.collect()
     import time
