@@ -92,16 +92,17 @@ def plain_fields(line: Column, sep: str = ",") -> Column:
     return F.split(line, "\\" + sep if sep in "|.^$*+?()[]{}\\" else sep, -1)
 
 
-def csv_records(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def csv_records(files: DataFrame, keep: list[str] | None = None, spread: int | None = None) -> DataFrame:
     """Records of CSV files with a header line, keyed by header name.
 
     One row per non-empty line after the first: ``keep`` columns,
     ``line_no`` (position in the file, header is 1), ``seq`` (1-based record
     position), ``raw`` and ``record``, a map from header name to field text.
     The header travels with its own file's lines, so no join is needed.
+    ``spread`` parses the lines over that many partitions (see ``explode_lines``).
     """
     keep = keep or ["file_name"]
-    staged = explode_lines(files, keep, "_header", csv_fields, csv_fields)
+    staged = explode_lines(files, keep, "_header", csv_fields, csv_fields, spread)
     records = staged.where((F.col("_pos") > 0) & (F.col("_line") != ""))
     parsed = records.select(*keep, "_header", "_pos", F.col("_line").alias("raw"),
                             F.col("_parsed").alias("_fields"))

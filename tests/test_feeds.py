@@ -146,3 +146,11 @@ def test_spread_parsing_gives_the_same_records(spark, sf0001):
     plan = orders.reject_log(orders.validate_orders(spread))._jdf.queryExecution().executedPlan().toString()
     from ledgerline.sources.files import CSV_SPLIT
     assert plan.count(CSV_SPLIT) == 1
+
+
+def test_spread_csv_records_match(spark):
+    body = CAFE_HEADER + "\n" + "\n".join(f"T{i},Tea,{i % 4},1.5,,Cash,x,2023-01-0{1 + i % 9}" for i in range(40)) + "\n"
+    files = _files(spark, [("cafe/big.csv", body)])
+    one = csv_records(files).select("line_no", "raw")
+    spread = csv_records(files, spread=4).select("line_no", "raw")
+    assert one.count() == 40 and one.exceptAll(spread).count() == 0 and spread.exceptAll(one).count() == 0
