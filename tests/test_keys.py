@@ -24,3 +24,12 @@ def test_rank_within_keeps_null_groups(spark):
     df = spark.createDataFrame([(None, 3), (None, 1), ("a", 2)], "g string, v int")
     got = sorted((r.g or "", r.v, r.pos) for r in rank_within(df, ["g"], [F.asc("v")], "pos").collect())
     assert got == [("", 1, 1), ("", 3, 2), ("a", 2, 1)]
+
+
+def test_profile_and_row_counts(spark):
+    from ledgerline.operators.relational import profile, table_row_counts
+    df = spark.createDataFrame([(1, None), (None, "x"), (3, None)], "a int, b string")
+    got = {r.column_name: (r.spark_type, r.null_count, r.row_count) for r in profile(df).collect()}
+    assert got == {"a": ("int", 1, 3), "b": ("string", 2, 3)}
+    counts = [tuple(r) for r in table_row_counts({"t1": df, "t2": df.limit(1)}).collect()]
+    assert counts == [("t1", 3), ("t2", 1)]
