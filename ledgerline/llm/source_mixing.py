@@ -116,7 +116,8 @@ def mix(docs: DataFrame, members: Column, size: Column, targets: dict, key: str
     pattern = F.to_json(F.struct(F.array_sort(F.array_distinct(members)).alias("m")), {"ignoreNullFields": "false"})
     plain = written(docs.select(members.alias("members"), pattern.alias("pattern"), size.cast("long").alias("size"),
                                 _order(F.col(key), seed).alias("place")).filter("size > 0"), "sizes")
-    groups = (plain.groupBy("pattern").agg(F.first("members").alias("members"), F.sum("size").alias("size"))
+    groups = (plain.groupBy("pattern").agg(F.first("members").alias("members"), F.sum("size").alias("size"),
+                                           F.count(F.lit(1)).alias("n"))
               .limit(MAX_PATTERNS + 1).collect())
     if len(groups) > MAX_PATTERNS:
         raise ValueError(f"more than {MAX_PATTERNS} membership patterns; join small sources first")
@@ -140,8 +141,11 @@ def mix(docs: DataFrame, members: Column, size: Column, targets: dict, key: str
                .select("pattern", "times", (F.col("left") - F.col("last.before")).alias("left"),
                        F.shiftleft("last.part", bits).alias("cut")).collect())
         state = [tuple(row) for row in cut]
-    now = F.broadcast(spark.createDataFrame(state, shape))
-    next_ = (plain.join(now, "pattern").filter("place >= cut and left > 0").groupBy("pattern", "left", "place")
+    # Hashes are spread evenly, so this stretch after the cut holds about four times the FILL documents.
+    reach = {g["pattern"]: min(1 << 48, 4 * FILL * (1 << 48) // g["n"]) for g in groups}
+    now = F.broadcast(spark.createDataFrame([(*row, row[3] + reach[row[0]]) for row in state], shape + ", until long"))
+    next_ = (plain.join(now, "pattern").filter("place >= cut and place < until and left > 0")
+             .groupBy("pattern", "left", "place")
              .agg(F.sum("size").alias("size"))
              .withColumn("nth", F.row_number().over(Window.partitionBy("pattern").orderBy("place")))
              .filter(F.col("nth") <= FILL).select("pattern", "left", "place", "size"))
