@@ -49,37 +49,37 @@ def route_flow(patterns: dict[tuple, int], targets: dict, passes: int = 3) -> di
         for start in patterns:
             while (free := level * patterns[start] - sum(flow[start].values())) > 0:
                 came: dict = {}
-                queue, end = deque([start]), None
+                queue, ends = deque([start]), []  # a source may be None
                 seen = {start}
-                while queue and end is None:
+                while queue and not ends:
                     p = queue.popleft()
                     for s in p:
                         if s in came:
                             continue
                         came[s] = p
                         if room.get(s, 0) > 0:
-                            end = s
+                            ends.append(s)
                             break
                         for other in holders[s]:  # it may give way and serve another of its sources
                             if other not in seen and flow[other][s] > 0:
                                 seen.add(other)
                                 came[other] = s
                                 queue.append(other)
-                if end is None:
+                if not ends:
                     break
-                path, s = [], end
+                path, s = [], ends[0]
                 while True:
                     p = came[s]
                     path.append((p, s))
                     if p == start:
                         break
                     s = came[p]
-                step = min([free, room[end], *(flow[p][path[i + 1][1]] for i, (p, _) in enumerate(path[:-1]))])
+                step = min([free, room[ends[0]], *(flow[p][path[i + 1][1]] for i, (p, _) in enumerate(path[:-1]))])
                 for i, (p, s) in enumerate(path):
                     flow[p][s] += step
                     if i + 1 < len(path):
                         flow[p][path[i + 1][1]] -= step
-                room[end] -= step
+                room[ends[0]] -= step
     return {p: sum(f.values()) for p, f in flow.items()}
 
 
