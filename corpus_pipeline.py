@@ -32,13 +32,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring sources to their target weights: a document appears as often as the mix takes it."""
-    size = word_count(F.col("text"))
-    return source_mixing.repeated(source_mixing.mix_by_source(docs, size), size).select(*docs.columns)
+    return source_mixing.repeated(source_mixing.mix_by_source(docs, word_count(F.col("text")))).select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, ready for training."""
-    return forced_splits.encode_documents(docs, vocabulary_path(), with_tokens=True).select(
+    return forced_splits.encode_documents(docs, vocabulary_path(), with_ids=True).select(
         "doc_id", "source", "lang", "encoded.n_tokens", "encoded.ids")
 
 

@@ -10,6 +10,7 @@ from functools import lru_cache
 from itertools import chain
 from operator import add
 
+import numpy as np
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ END = "</w>"
 #: White space that ``str.split`` cuts at although the vocabulary's pattern keeps it.
 _CONTROLS = re.compile("[\x1c-\x1f]")
 #: Words whose ids a worker process remembers.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 500_000
 
 
 def byte_characters() -> list[str]:
@@ -130,13 +131,13 @@ def _digest(text: str) -> str:
 
 
 def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text", into: str = "encoded",
-                     with_tokens: bool = False) -> DataFrame:
+                     with_ids: bool = False, with_decoded: bool = False) -> DataFrame:
     """Encode whole texts and decode them again.
 
     ``vocabulary`` is the path of the tokenizer file, read once where the job starts and sent along.
     Adds the struct ``into`` with ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by spaces)
-    and ``decoded_sha256`` (of the decoded text); ``with_tokens`` adds ``ids`` and ``decoded``
-    themselves.  A null text counts as empty and has no tokens.  All rows and columns stay; a column
+    and ``decoded_sha256`` (of the decoded text); ``with_ids`` and ``with_decoded`` add ``ids`` and
+    ``decoded`` themselves.  A null text counts as empty and has no tokens.  All rows and columns stay; a column
     already named ``into`` is replaced.
     """
     with open(vocabulary, encoding="utf-8") as file:
@@ -149,9 +150,10 @@ def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text", into:
             ids = encoder.encode(data.decode())
             decoded = encoder.decode(ids)
             row = (len(ids), _digest(" ".join(map(encoder.numbers.__getitem__, ids))), _digest(decoded))
-            return row + ((ids, decoded) if with_tokens else ())
+            return row + ((np.array(ids, np.int32),) if with_ids else ()) + ((decoded,) if with_decoded else ())
 
         return run
 
-    schema = "n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return docs.withColumn(into, text_udf(make, schema + ", ids array<int>, decoded string" * with_tokens)(F.col(text)))
+    schema = ("n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
+              + ", decoded string" * with_decoded)
+    return docs.withColumn(into, text_udf(make, schema)(F.col(text)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import deque
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -98,14 +99,15 @@ def _fill(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(taken, columns=["pattern", "place"])
 
 
-def mix(docs: DataFrame, members: Column, size: Column, targets: dict, key: str = "doc_id", seed: int = 17,
-        passes: int = 3) -> DataFrame:
-    """Add ``taken``: the words that the mix takes of each document, a multiple of its size.
+def mix(docs: DataFrame, members: Column, size: Column, aim: Callable[[dict], dict], key: str = "doc_id",
+        seed: int = 17, passes: int = 3) -> DataFrame:
+    """Add ``times``, how often the mix takes each document, and ``taken``, the words that makes.
 
     ``members`` is an array of the sources that hold a document (a null entry is a source of its own),
-    ``size`` its words and ``targets`` the words wanted per source.  Sizes are summed by membership
-    pattern, a min-cost flow routes them to the targets, and each pattern's share is drawn in a seeded
-    order of keys: whole passes first, then documents up to the rest.  No document is taken more than
+    ``size`` its words, and ``aim`` turns the sizes of all sources into the words wanted of each.
+    Sizes are summed by membership pattern, a min-cost flow routes them to the targets, and each
+    pattern's share is drawn in a seeded order of keys: whole passes first, then documents up to the
+    rest.  No document is taken more than
     ``passes`` times.  The cut in the order is found from sums over hash ranges, and the last gap is
     closed with smaller documents, so no source's rows are ever sorted or gathered in one place.
 
@@ -115,7 +117,7 @@ def mix(docs: DataFrame, members: Column, size: Column, targets: dict, key: str
     spark = docs.sparkSession
     pattern = F.to_json(F.struct(F.array_sort(F.array_distinct(members)).alias("m")), {"ignoreNullFields": "false"})
     plain = written(docs.select(members.alias("members"), pattern.alias("pattern"), size.cast("long").alias("size"),
-                                _order(F.col(key), seed).alias("place")).filter("size > 0"), "sizes")
+                                _order(F.col(key), seed).alias("place")), "sizes")
     groups = (plain.groupBy("pattern").agg(F.first("members").alias("members"), F.sum("size").alias("size"),
                                            F.count(F.lit(1)).alias("n"))
               .limit(MAX_PATTERNS + 1).collect())
@@ -123,8 +125,10 @@ def mix(docs: DataFrame, members: Column, size: Column, targets: dict, key: str
         raise ValueError(f"more than {MAX_PATTERNS} membership patterns; join small sources first")
     sources = {g["pattern"]: tuple(sorted(set(g["members"] or ()), key=lambda s: (s is None, s or ""))) for g in groups}
     sizes = {sources[g["pattern"]]: g["size"] for g in groups}
-    taken = route_flow(sizes, targets, passes)
-    state = [(p, taken[s] // sizes[s], taken[s] % sizes[s], 0) for p, s in sources.items()]
+    totals = {s: sum(n for p, n in sizes.items() if s in p) for s in {s for p in sizes for s in p}}
+    taken = route_flow(sizes, aim(totals), passes)
+    plain = plain.filter("size > 0")
+    state = [(p, *divmod(taken[s], sizes[s]), 0) for p, s in sources.items() if sizes[s]]
     shape = "pattern string, times long, left long, cut long"
     bits = 48
     for level in _LEVELS:
@@ -154,34 +158,36 @@ def mix(docs: DataFrame, members: Column, size: Column, targets: dict, key: str
     quota = now.select(F.col("pattern").alias("_q"), F.col("times").alias("_times"), F.col("cut").alias("_cut"))
     place = _order(F.col(key), seed)
     more = F.when((place < F.col("_cut")) | F.col("_extra").isNotNull(), 1).otherwise(0)
-    return (docs.withColumns({"_pattern": pattern, "_place": place})
+    times = F.when(size > 0, F.coalesce(F.col("_times") + more, F.lit(0))).otherwise(0)
+    return (docs.drop("times", "taken").withColumns({"_pattern": pattern, "_place": place})
             .join(quota, F.col("_pattern") == F.col("_q"), "left")
             .join(F.broadcast(extra), (F.col("_pattern") == F.col("_p")) & (F.col("_place") == F.col("_o")), "left")
-            .withColumn("taken", F.coalesce(size * (F.col("_times") + more), F.lit(0)).cast("long"))
+            .withColumns({"times": times.cast("int"), "taken": size * times})
             .drop("_pattern", "_place", "_q", "_times", "_cut", "_p", "_o", "_extra"))
 
 
 def mix_by_source(docs: DataFrame, size: Column, source: str = "source", key: str = "doc_id",
                   weights: tuple[float, ...] = (5, 2, 1), passes: int = 3) -> DataFrame:
-    """Mix documents that each name one source; adds ``source_size``, ``target`` and ``taken``.
+    """Mix documents that each name one source; adds what ``mix`` does, ``source_size``, ``target``.
 
     Sources in code-point order, null last, get ``weights`` in turn, and their targets share the size of
     all documents, at most ``passes`` times a source's own.  Existing columns of these names are replaced.
     """
-    sizes = {row[0]: row[1] or 0 for row in docs.groupBy(F.col(source).cast("string")).agg(F.sum(size))
-             .limit(MAX_PATTERNS + 1).collect()}
-    if len(sizes) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} sources; join small ones first")
-    names = sorted(sizes, key=lambda s: (s is None, s or ""))
-    targets = share_targets(sizes, {s: weights[i % len(weights)] for i, s in enumerate(names)}, passes)
+    found = {}
+
+    def aim(sizes: dict) -> dict:
+        names = sorted(sizes, key=lambda s: (s is None, s or ""))
+        targets = share_targets(sizes, {s: weights[i % len(weights)] for i, s in enumerate(names)}, passes)
+        found.update({s: (int(sizes[s]), float(targets[s])) for s in names})
+        return targets
+
+    name = F.col(source).cast("string")
+    mixed = mix(docs.drop("source_size", "target"), F.array(name), size, aim, key, passes=passes)
     table = F.broadcast(docs.sparkSession.createDataFrame(
-        [(s, int(sizes[s]), float(targets[s])) for s in names], "_source string, source_size long, target double"))
-    mixed = mix(docs.drop("source_size", "target", "taken"), F.array(F.col(source).cast("string")), size, targets,
-                key, passes=passes)
-    return mixed.join(table, F.col(source).cast("string").eqNullSafe(F.col("_source")), "left").drop("_source")
+        [(s, *row) for s, row in found.items()], "_source string, source_size long, target double"))
+    return mixed.join(table, name.eqNullSafe(F.col("_source")), "left").drop("_source")
 
 
-def repeated(mixed: DataFrame, size: Column) -> DataFrame:
+def repeated(mixed: DataFrame) -> DataFrame:
     """One row for every time the mix takes a document."""
-    times = F.when(size > 0, F.col("taken") / size).otherwise(0).cast("int")
-    return mixed.withColumn("_time", F.explode(F.array_repeat(F.lit(1), times))).drop("_time")
+    return mixed.withColumn("_time", F.explode(F.array_repeat(F.lit(1), F.col("times")))).drop("_time")

@@ -14,6 +14,8 @@ from ledgerline.session import job_folder
 #: A word is a run of characters other than space, tab, line feed, vertical tab, form feed and
 #: carriage return.  ``bytes.split()`` cuts at exactly these six bytes.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+#: Rows of results that a Python worker holds at a time.
+PART = 1000
 
 
 def word_count(text: Column) -> Column:
@@ -38,7 +40,8 @@ def text_udf(make: Callable[[], Callable], schema: str) -> Callable:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         function = make()
         for batch in batches:
-            yield pd.DataFrame([function(data or b"") for data in batch], columns=names)
+            for start in range(0, len(batch), PART):  # results can be larger than the texts
+                yield pd.DataFrame([function(data or b"") for data in batch[start:start + PART]], columns=names)
 
     udf = F.pandas_udf(run, schema).asNondeterministic()
     return lambda text: udf(text.cast("binary"))

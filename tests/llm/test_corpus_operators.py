@@ -151,7 +151,7 @@ def test_mix_reaches_targets_and_repeats_itself(docs):
         assert own[0]["source_size"] == sum(r["n"] for r in own)
         assert abs(sum(r["taken"] for r in own) - own[0]["target"]) <= max(50, 0.05 * own[0]["target"])
         assert all(r["taken"] <= 3 * r["n"] for r in own)
-    assert source_mixing.repeated(mixed, F.col("n")).count() == sum(
+    assert source_mixing.repeated(mixed).count() == sum(
         r["taken"] // r["n"] for r in rows.values() if r["n"])
 
 
@@ -177,7 +177,7 @@ def test_encoder_equals_the_library(docs):
     library = Tokenizer.from_file(path)
     more = ["It's WE'LL don't", "ΑΣ ΟΔΟΣ İ ẞ", "a<|endoftext|>b <|x|>", "日本語 12345 ①", "é ́x\x1cy　z", "a\x00b﻿"]
     extra = docs.sparkSession.createDataFrame([(1000 + i, t) for i, t in enumerate(more)], "doc_id long, text string")
-    rows = forced_splits.encode_documents(docs.select("doc_id", "text").unionByName(extra), path, with_tokens=True)
+    rows = forced_splits.encode_documents(docs.select("doc_id", "text").unionByName(extra), path, with_ids=True, with_decoded=True)
     for row in rows.collect():
         ids = library.encode(row["text"] or "", add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False)
