@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Plausible e-mail address: something, '@', something, '.', something, no spaces.
@@ -45,13 +45,15 @@ def _blank(c: Column) -> Column:
 
 
 def check_constraints(rows: DataFrame, spec: TableSpec, parents: dict[str, DataFrame],
-                      existing: DataFrame | None = None) -> DataFrame:
+                      existing: DataFrame | None = None, order_by: list[str] | None = None) -> DataFrame:
     """Add ``accepted`` and ``reason`` (the first failing check) to each row.
 
     Checks in order: required fields (``missing_<field>``), e-mail syntax
     (``invalid_<field>``), foreign keys (the spec's reason; a NULL required
     key fails too), uniqueness
     against the existing table and inside the batch (``duplicate_<field>``).
+    Of equal values in a batch, the first otherwise valid row in ``order_by``
+    order (by default, that of all columns) is accepted; invalid rows block nobody.
     """
     out = rows
     reasons: list[Column] = []
@@ -65,8 +67,9 @@ def check_constraints(rows: DataFrame, spec: TableSpec, parents: dict[str, DataF
         missing = F.col(f"_ok_{c}").isNull() & (F.col(c).isNotNull() | F.lit(required))
         reasons.append(F.when(missing, F.lit(why)))
     for c in spec.unique:
-        batch_counts = rows.groupBy(c).agg(F.count(F.lit(1)).alias(f"_n_{c}"))
-        out = out.join(batch_counts, c, "left")
+        valid = F.coalesce(*reasons, F.lit("")) == ""
+        first = Window.partitionBy(c, f"_v_{c}").orderBy(*(order_by or rows.columns))
+        out = out.withColumn(f"_v_{c}", valid).withColumn(f"_n_{c}", F.row_number().over(first))
         clash = F.col(f"_n_{c}") > 1
         if existing is not None:
             taken = existing.select(c).distinct().withColumn(f"_t_{c}", F.lit(True))
@@ -74,7 +77,7 @@ def check_constraints(rows: DataFrame, spec: TableSpec, parents: dict[str, DataF
             clash = clash | F.col(f"_t_{c}").isNotNull()
         reasons.append(F.when(F.col(c).isNotNull() & clash, F.lit(f"duplicate_{c}")))
     reason = F.coalesce(*reasons) if reasons else F.lit(None).cast("string")
-    helper = [c for c in out.columns if c.startswith(("_ok_", "_n_", "_t_"))]
+    helper = [c for c in out.columns if c.startswith(("_ok_", "_n_", "_t_", "_v_"))]
     return out.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).drop(*helper)
 
 
@@ -92,7 +95,7 @@ def insert_rows(table: DataFrame, rows: DataFrame, spec: TableSpec, parents: dic
             filled = filled.withColumn(c, F.coalesce(F.col(c), F.lit(v)))
         else:
             filled = filled.withColumn(c, F.lit(v))
-    checked = check_constraints(filled, spec, parents, existing=table)
+    checked = check_constraints(filled, spec, parents, existing=table, order_by=order_by)
     accepted = checked.where("accepted").select(*[c for c in table.columns if c != spec.key])
     keyed = assign_keys(accepted, "_new", order_by, start=0)
     top = table.agg(F.coalesce(F.max(spec.key), F.lit(0))).scalar()
@@ -108,7 +111,8 @@ def patch_rows(table: DataFrame, patches: DataFrame, spec: TableSpec,
 
     Only the fields listed in ``set_fields`` change (an explicit NULL is
     applied).  A patch for an unknown id, one that sets a fixed field, or
-    one that breaks a required field is rejected.  Several patches of one id
+    one that breaks a required field, an e-mail's syntax or, with ``parents``, a
+    foreign key is rejected.  Several patches of one id
     apply in ``seq`` order when a ``seq`` column is given (the last wins per
     field); otherwise at most one patch per id is expected.
     """
@@ -121,7 +125,17 @@ def patch_rows(table: DataFrame, patches: DataFrame, spec: TableSpec,
     for c in spec.required:
         if c in patches.columns:
             reasons.append(F.when(F.array_contains("set_fields", c) & _blank(F.col(c)), F.lit(f"missing_{c}")))
-    p = p.withColumn("reason", F.coalesce(*reasons)).drop("_known")
+    for c in spec.emails:
+        if c in patches.columns:
+            reasons.append(F.when(F.array_contains("set_fields", c) & ~F.col(c).rlike(EMAIL_PATTERN),
+                                  F.lit(f"invalid_{c}")))
+    for c, (parent, required, why) in spec.foreign.items():
+        if c in patches.columns and c not in spec.fixed and parent in (parents or {}):
+            keys = parents[parent].select(F.col("id").alias(f"_fk_{c}")).distinct()
+            p = p.join(keys, F.col(c) == F.col(f"_fk_{c}"), "left")
+            reasons.append(F.when(F.array_contains("set_fields", c) & F.col(f"_fk_{c}").isNull()
+                                  & (F.col(c).isNotNull() | F.lit(required)), F.lit(why)))
+    p = p.withColumn("reason", F.coalesce(*reasons)).drop("_known", *[f"_fk_{c}" for c in spec.foreign])
     good = p.where(F.col("reason").isNull())
     if "seq" in good.columns:
         order = F.col("seq")

@@ -38,8 +38,10 @@ def period_growth(df: DataFrame, order_cols: list[str], value: str, scale: int =
     and when the previous value is 0 or NULL.
     """
     prev = F.lag(F.col(value)).over(Window.orderBy(*order_cols))
-    growth = F.try_divide(F.col(value) - prev, F.when(prev != 0, prev)) * 100.0
-    return df.withColumn(out, F.round(growth, scale))
+    # In decimals with 12 places in the quotient, so the only rounding that counts is the last one.
+    change = ((F.col(value) - prev) * 100).cast("decimal(26,8)")
+    growth = F.try_divide(change, F.when(prev != 0, prev).cast("decimal(24,8)"))
+    return df.withColumn(out, F.round(growth, scale).cast("double"))
 
 
 def profile(df: DataFrame, names: dict[str, str] | None = None) -> DataFrame:

@@ -55,8 +55,8 @@ def run_scd2_member_merge(spark, root, as_of: str = DEFAULT_AS_OF) -> DataFrame:
 
 
 def run_member_version_history(spark, root, keys=None) -> DataFrame:
-    history = normalize_history(read_table(spark, root, "member_history"))
-    return scd.scd2_history(history, "CustomerID", keys)
+    """Versions of the customers ``keys`` (all when None) in start order, their stored values unchanged."""
+    return scd.scd2_history(read_table(spark, root, "member_history"), "CustomerID", keys)
 
 
 def run_scd2_status_counts(spark, root) -> DataFrame:

@@ -28,7 +28,7 @@ SELECT CustomerID, Name, Email, Phone_Number, Address, JOIN_Date, '2025-05-24',
 
 MEMBER_VERSION_HISTORY_SQL = """
 SELECT CustomerID, Name, Email, Phone_Number, Address, JOIN_Date, Start_Date,
-       CASE WHEN regexp_matches(End_Date, '^\\s*$') THEN NULL ELSE End_Date END AS End_Date, Is_Current,
+       End_Date, Is_Current,
        coalesce(CAST(try_strptime(Start_Date, '%m/%d/%Y') AS DATE), CAST(try_strptime(Start_Date, '%Y-%m-%d') AS DATE)) AS start_date
 FROM member_history
 """

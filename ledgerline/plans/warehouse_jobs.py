@@ -8,12 +8,14 @@ dimension is only joined in when a report groups by customer attributes.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.plans import reports as R
 from ledgerline.plans import warehouse as W
-from ledgerline.session import job_folder
+from ledgerline.session import checkpoint_root, job_folder
 
 
 def lazy_warehouse(spark: SparkSession, root: str, customers: bool = True, items: bool = True) -> dict:
@@ -89,10 +91,18 @@ def run_latest_review_per_order(spark, root) -> DataFrame:
     return W.latest_review(W.load_sources(spark, root)["order_reviews"])
 
 
+def warehouse_root(spark) -> str:
+    """The folder that holds all versions of the warehouse."""
+    return f"{checkpoint_root(spark)}/order_warehouse"
+
+
 def run_build_warehouse(spark, root) -> DataFrame:
-    """Full refresh into a warehouse folder below the session's checkpoint root."""
-    target = job_folder(spark, "warehouse")
-    return W.build_warehouse(spark, W.load_sources(spark, root), target, "v1")
+    """Full refresh of the warehouse below the session's checkpoint root.
+
+    Every run publishes a new version that replaces the earlier one for readers
+    (``current_warehouse(spark, warehouse_root(spark))``).
+    """
+    return W.build_warehouse(spark, W.load_sources(spark, root), warehouse_root(spark), uuid.uuid4().hex)
 
 
 def run_warehouse_csv_export(spark, root) -> DataFrame:

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Split on commas that are outside double quotes (an even number of quotes follows).
-CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it.  Double quotes matter only when they enclose the whole field.
+CSV_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 
 
 def read_landed_files(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
@@ -68,13 +68,6 @@ def explode_lines(files: DataFrame, keep: list[str], first_as: str | None = None
     return per_file.select(*carried, F.inline(parsed))
 
 
-def file_lines(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per line: ``keep`` columns, ``line_no`` (1-based) and ``line``."""
-    keep = keep or ["file_name"]
-    exploded = explode_lines(files, keep)
-    return exploded.select(*keep, (F.col("_pos") + 1).cast("int").alias("line_no"), F.col("_line").alias("line"))
-
-
 def unquote(field: Column) -> Column:
     """Remove surrounding double quotes and undouble inner quotes."""
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
@@ -83,8 +76,15 @@ def unquote(field: Column) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """Fields of one CSV line: commas inside double quotes do not split."""
-    return F.transform(F.split(line, CSV_SPLIT, -1), unquote)
+    """Fields of one CSV line: commas inside a quoted field do not split, a lone quote is plain text."""
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), F.lit(1)), unquote)
+
+
+def csv_header(line: Column) -> Column:
+    """Field names of a header line; a repeated name gets its position as a suffix."""
+    names = csv_fields(line)
+    return F.transform(names, lambda name, i: F.when(
+        F.array_position(names, name) == i + 1, name).otherwise(F.concat(name, F.lit("_"), (i + 1).cast("string"))))
 
 
 def plain_fields(line: Column, sep: str = ",") -> Column:
@@ -102,7 +102,7 @@ def csv_records(files: DataFrame, keep: list[str] | None = None, spread: int | N
     ``spread`` parses the lines over that many partitions (see ``explode_lines``).
     """
     keep = keep or ["file_name"]
-    staged = explode_lines(files, keep, "_header", csv_fields, csv_fields, spread)
+    staged = explode_lines(files, keep, "_header", csv_header, csv_fields, spread)
     records = staged.where((F.col("_pos") > 0) & (F.col("_line") != ""))
     parsed = records.select(*keep, "_header", "_pos", F.col("_line").alias("raw"),
                             F.col("_parsed").alias("_fields"))
@@ -110,15 +110,3 @@ def csv_records(files: DataFrame, keep: list[str] | None = None, spread: int | N
     return parsed.select(
         *keep, (F.col("_pos") + 1).cast("int").alias("line_no"), "raw",
         F.map_from_arrays(F.slice("_header", 1, n), F.slice("_fields", 1, n)).alias("record"))
-
-
-def with_record_seq(records: DataFrame, partition_cols: list[str]) -> DataFrame:
-    """Add ``seq``, the 1-based record position inside each file, from ``line_no``.
-
-    The position counts only records (non-empty lines after the header).
-    Numbering is per file, so the window partitions by file and never pulls
-    more than one file into a task.
-    """
-    from pyspark.sql import Window
-    w = Window.partitionBy(*partition_cols).orderBy("line_no")
-    return records.withColumn("seq", F.row_number().over(w).cast("int"))

@@ -20,13 +20,13 @@ commit log makes the archive exactly once.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import orders as O
-from ledgerline.streaming.batch_output import write_batch_once
+from ledgerline.streaming.batch_output import committed, write_batch_once
 
 PUBLISHED_SCHEMA = ("order_id int, customer_name string, email string, product string, quantity int, "
                     "price double, order_date string, shipping_address string, status string, "
@@ -36,23 +36,34 @@ REJECT_SCHEMA = "original_filename string, line_no int, raw string, stage string
 
 
 def _now_column(at: str | None):
-    return F.lit(at).cast("timestamp") if at else F.lit(datetime.utcnow().replace(microsecond=0)).cast("timestamp")
+    """The given time, or the present second, fixed when the batch starts."""
+    return F.lit(at).cast("timestamp") if at else F.lit(datetime.now(timezone.utc).replace(microsecond=0))
+
+
+def send_to_kafka(values: DataFrame, options: dict) -> None:
+    values.write.format("kafka").option("kafka.acks", "all").options(**options).save()
 
 
 def start_order_producer(files: DataFrame, out_dir: str, checkpoint: str, kafka_options: dict | None = None,
                          ingestion_time: str | None = None, available_now: bool = True,
-                         processing_time: str = "1 second"):
-    """Start the producer over ``files``; returns the streaming query."""
+                         processing_time: str = "1 second", publish=send_to_kafka):
+    """Start the producer over ``files``; returns the streaming query.
+
+    With ``kafka_options``, ``publish`` sends each batch's values; a marker written after it makes a
+    replay send a batch again only if sending may not have finished.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         validated = O.validate_orders(O.parse_order_files(batch)).persist()
         try:
             published = O.publishable(validated, _now_column(ingestion_time))
-            fresh = write_batch_once(published, f"{out_dir}/published/batch-{batch_id:012d}", "parquet")
+            write_batch_once(published, f"{out_dir}/published/batch-{batch_id:012d}", "parquet")
             write_batch_once(O.reject_log(validated), f"{out_dir}/rejects/batch-{batch_id:012d}", "parquet")
             values = batch.sparkSession.read.parquet(f"{out_dir}/published/batch-{batch_id:012d}").select("value")
             if kafka_options:
-                if fresh:
-                    values.write.format("kafka").option("kafka.acks", "all").options(**kafka_options).save()
+                sent = f"{out_dir}/sent/batch-{batch_id:012d}"
+                if not committed(batch.sparkSession, sent):
+                    publish(values, kafka_options)
+                    write_batch_once(values.sparkSession.range(1), sent, "json")
             else:
                 write_batch_once(values, f"{out_dir}/topic/batch-{batch_id:012d}", "json")
         finally:

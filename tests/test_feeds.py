@@ -144,8 +144,8 @@ def test_spread_parsing_gives_the_same_records(spark, sf0001):
     assert one.count() == spread.count() > 0
     assert one.exceptAll(spread).count() == 0
     plan = orders.reject_log(orders.validate_orders(spread))._jdf.queryExecution().executedPlan().toString()
-    from ledgerline.sources.files import CSV_SPLIT
-    assert plan.count(CSV_SPLIT) == 1
+    from ledgerline.sources.files import CSV_FIELD
+    assert plan.count(CSV_FIELD) == 1
 
 
 def test_spread_csv_records_match(spark):
