@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -87,3 +87,24 @@ def scd2_as_of(history: DataFrame, as_of: str, start_col: str = "Start_Date", en
     start = parse_start_date(start_col)
     end = parse_start_date(blank_to_null(end_col))
     return history.where((start <= day) & (end.isNull() | (end > day)))
+
+
+def scd2_repair(history: DataFrame, key: str = "CustomerID") -> DataFrame:
+    """Leave each key at most one current version: the latest by start date.
+
+    Every other current version ends on the day its successor starts.  Start
+    texts that are no date come first; equal dates are ordered by the other
+    columns as text.  All other rows keep their values, except that an empty
+    ``End_Date`` becomes NULL.
+    """
+    current = F.coalesce(F.col("Is_Current") == "1", F.lit(False))
+    start = parse_start_date("Start_Date")
+    order = Window.partitionBy(key, current).orderBy(
+        start.asc_nulls_first(), "Name", "Email", "Phone_Number", "Address", "JOIN_Date", "Start_Date")
+    marked = history.withColumns({"_current": current, "_left": F.lead(F.lit(1)).over(order),
+                                  "_next": F.lead(start).over(order)})
+    replaced = F.col("_current") & F.col("_left").isNotNull()
+    end = (F.when(replaced, F.date_format("_next", "yyyy-MM-dd"))
+           .when(~F.col("_current"), F.when(F.col("End_Date") != "", F.col("End_Date"))))
+    return marked.withColumns({"End_Date": end, "Is_Current": F.when(replaced, "0").otherwise(F.col("Is_Current"))}) \
+        .select(*history.columns)

@@ -70,3 +70,11 @@ def run_scd2_duplicate_current(spark, root) -> DataFrame:
 def run_member_history_as_of(spark, root, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The customer versions that were current on ``as_of``."""
     return scd.scd2_as_of(normalize_history(read_table(spark, root, "member_history")), as_of)
+
+
+def run_member_history_repair(spark, root) -> DataFrame:
+    """Repair the stored history table so that no customer has two current versions, and swap it in."""
+    members_database(spark)
+    table = f"{DATABASE}.member_history_repaired"
+    replace_managed_table(spark, table, read_table(spark, root, "member_history"), "orc")
+    return replace_managed_table(spark, table, scd.scd2_repair(spark.table(table)), "orc")

@@ -13,7 +13,7 @@ reports use ``orderBy().limit()``, planned as a per-partition top-k.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import calendar_of_key
@@ -97,6 +97,26 @@ def top_customers(wh: dict, k: int = 20) -> DataFrame:
                        "avg_review_score").orderBy(F.desc_nulls_last("total_spent"), *keys)
 
 
+def customer_retention(wh: dict) -> DataFrame:
+    """Who orders again: per month of a person's first order and months since, persons, orders and revenue."""
+    f = _with_customer(_live(wh["fact_orders"]), wh["dim_customer"], ["customer_unique_id"])
+    day = F.try_to_date(F.col("purchase_date_sk").cast("string"), "yyyyMMdd")
+    months = (f.withColumn("month", F.trunc(day, "month")).where(F.col("month").isNotNull())
+              .groupBy("customer_unique_id", "month")
+              .agg(F.count(F.lit(1)).alias("orders"), F.sum(_m("total_payment_value")).alias("revenue")))
+    first = F.min("month").over(Window.partitionBy("customer_unique_id"))
+    cohorts = (months.withColumn("cohort_month", first)
+               .withColumn("months_later", F.months_between("month", "cohort_month").cast("int"))
+               .groupBy("cohort_month", "months_later")
+               .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("orders").alias("total_orders"),
+                    round_half_up(F.coalesce(F.sum("revenue"), F.lit(0)), 2).alias("total_revenue")))
+    size = F.max(F.when(F.col("months_later") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    share = (100 * F.col("active_customers")).cast("decimal(24,0)") / F.col("cohort_size").cast("decimal(20,0)")
+    return cohorts.withColumn("cohort_size", size).select(
+        "cohort_month", "months_later", "cohort_size", "active_customers", "total_orders", "total_revenue",
+        round_half_up(share, 1).alias("retention_pct"))
+
+
 def customer_tiers(wh: dict, high: float = 1000.0, medium: float = 300.0) -> DataFrame:
     f = _with_customer(_live(wh["fact_orders"]), wh["dim_customer"], ["customer_unique_id"])
     spend = f.groupBy("customer_unique_id").agg(F.sum(_m("total_payment_value")).alias("spend"))

@@ -167,3 +167,22 @@ def run_payment_mix(spark, root):
 
 def run_seller_delivery_trend(spark, root):
     return R.seller_delivery_trend(lazy_warehouse(spark, root, customers=False))
+
+
+def run_customer_retention(spark, root) -> DataFrame:
+    return R.customer_retention(lazy_warehouse(spark, root, items=False))
+
+
+def _built_table(spark, root, name: str) -> DataFrame:
+    """A table as a full warehouse build writes it."""
+    target = job_folder(spark, "warehouse")
+    W.build_warehouse(spark, W.load_sources(spark, root), target, "v1")
+    return W.current_warehouse(spark, target)[name]
+
+
+def run_dim_payment_type(spark, root) -> DataFrame:
+    return _built_table(spark, root, "dim_payment_type")
+
+
+def run_dim_order_status(spark, root) -> DataFrame:
+    return _built_table(spark, root, "dim_order_status")
