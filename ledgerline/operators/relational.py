@@ -6,10 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def project(df: DataFrame, mapping: dict[str, Column | str]) -> DataFrame:
-    """Select, rename and add constant columns: ``{output_name: column or name}``."""
-    return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])
-
 
 def lookup(table: DataFrame, key: str, ids: DataFrame, id_col: str = "id",
            columns: list[str] | None = None) -> DataFrame:

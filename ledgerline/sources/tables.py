@@ -71,7 +71,3 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
         reader = reader.schema(SCHEMAS[name])
     df = reader.parquet(table_path(root, name))
     return df.select(*columns) if columns else df
-
-
-def read_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
-    return {name: read_table(spark, root, name) for name in names}
