@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +15,7 @@ WINDOW = 256       # bytes in a window
 WIDTHS = (2, 3, 4)  # filter widths in bytes
 FILTERS = 8        # filters of each width
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _REACH = max(WIDTHS) - 1
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
@@ -12,30 +15,33 @@ from xxhash import xxh64_intdigest
 from ledgerline.llm.texts import text_udf, written
 
 MIN_WORDS = 50
-WINDOWS = "found array<struct<start:int,end:int,print:long,content:long>>"
+PRINTS = "found array<struct<print:long,windows:array<struct<start:int,end:int,content:long>>>>"
 
 
-def windows(data: bytes, min_words: int = MIN_WORDS) -> list[tuple[int, int, int, int]]:
-    """``(start, end, fingerprint, content)`` of every shortest window of ``min_words`` words.
+def shortest_windows(counts: list[int], min_words: int) -> set[tuple[int, int]]:
+    """First and last place of the shortest windows of ``min_words``: one from each place on, and one
+    up to each place, as far as there are enough words."""
+    before = [0, *accumulate(counts)]  # words before each place
+    forward = ((start, bisect_left(before, n + min_words) - 1) for start, n in enumerate(before[:-1]))
+    back = ((bisect_right(before, n - min_words) - 1, end) for end, n in enumerate(before[1:]))
+    return {(start, end) for start, end in chain(forward, back) if 0 <= start <= end < len(counts)}
 
-    A window begins at a line with a word and ends with the line that brings it to ``min_words``.  Its
-    fingerprint is the smallest line hash in it, and ``content`` hashes all its lines.  Lines without a
-    word do not count, so blank lines between paragraphs hide no match.
+
+def fingerprints(data: bytes, min_words: int = MIN_WORDS) -> list[tuple[int, list[tuple[int, int, int]]]]:
+    """``(print, windows)`` for every line that is the smallest by hash in a window of ``min_words`` words.
+
+    ``print`` is that line's hash, and ``windows`` are the ``(start, end, content)`` of the windows that
+    chose it, with a hash of all their lines.  Lines without a word do not count, so blank lines
+    between paragraphs hide no match.
     """
-    lines = [(i, len(words), xxh64_intdigest(line) >> 1) for i, line in enumerate(data.split(b"\n"))
-             if (words := line.split())]
-    found, end, total = [], 0, 0
-    for start, (first, n_words, _) in enumerate(lines):
-        while end < len(lines) and total < min_words:
-            total += lines[end][1]
-            end += 1
-        if total < min_words:
-            break
-        hashes = [h for _, _, h in lines[start:end]]
-        content = hashes[0] if len(hashes) == 1 else xxh64_intdigest(np.array(hashes, np.int64).tobytes()) >> 1
-        found.append((first, lines[end - 1][0], min(hashes), content))
-        total -= n_words
-    return found
+    places = [(i, line, len(words)) for i, line in enumerate(data.split(b"\n")) if (words := line.split())]
+    hashes = [xxh64_intdigest(line) >> 1 for _, line, _ in places]
+    chosen = defaultdict(list)
+    for start, end in sorted(shortest_windows([n for _, _, n in places], min_words)):
+        lowest = min(range(start, end + 1), key=hashes.__getitem__)
+        content = xxh64_intdigest(b"\n".join([line for _, line, _ in places[start:end + 1]]), 1) >> 1
+        chosen[lowest].append((places[start][0], places[end][0], content))
+    return [(hashes[place], windows) for place, windows in chosen.items()]
 
 
 def _without(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
@@ -62,19 +68,21 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     Winnowing picks the smallest line hash of each window of ``min_words`` words.  A run of that many
     words that stands in two places holds the same whole window in both, so both have its fingerprint:
-    no such run is missed.  Positions with a fingerprint found elsewhere are matched by their window's
-    content, and as neighbouring windows overlap, matches extend line by line both ways to the whole
-    run.  The place that comes first by key and line stays; null keys come last.
+    no such run is missed.  Only fingerprints with several positions are joined.  From there matches
+    extend both ways over the windows with equal lines around the position, which together reach from
+    the first to the last line of the run.  The place that comes first by key and line stays; null keys
+    come last.
     """
     scanned = docs.select(F.col(key).alias("key"), F.col(text).alias("body")).select("key", text_udf(
-        lambda: lambda data: (windows(data, min_words),),
-        WINDOWS)(F.col("body")).alias("w"))
-    places = written(scanned.select("key", F.explode("w.found").alias("w")).select("key", "w.*"), "windows")
-    prints = places.groupBy("print").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("print")
-    first = (places.join(prints, "print", "left_semi").groupBy("content")
+        lambda: lambda data: (fingerprints(data, min_words),), PRINTS)(F.col("body")).alias("f"))
+    positions = written(scanned.select("key", F.explode("f.found").alias("f")).select("key", "f.*"), "fingerprints")
+    shared = positions.groupBy("print").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("print")
+    around = positions.join(shared, "print", "left_semi").select(
+        "key", "print", F.explode("windows").alias("w")).select("key", "print", "w.*")
+    first = (around.groupBy("print", "content")
              .agg(F.min(F.struct(F.isnull("key").alias("none"), "key", "start")).alias("first"),
                   F.count(F.lit(1)).alias("n")).filter("n > 1"))
-    later = places.join(first, "content").filter(
+    later = around.join(first, ["print", "content"]).filter(
         ~(F.col("key").eqNullSafe(F.col("first.key")) & (F.col("start") == F.col("first.start"))))
     return later.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
 

@@ -127,20 +127,23 @@ def test_repeated_runs_match_a_sequential_pass(docs):
         full = [i for i, x in enumerate(lines) if words(x)]
         gone = set()
         for a in range(len(full)):
-            b, total = a, 0
-            while b < len(full) and total < 50:
-                total += len(words(lines[full[b]]))
-                b += 1
-            if total < 50:
-                break
-            run = tuple(lines[i] for i in full[a:b])
-            if run in seen:
-                gone.update(range(full[a], full[b - 1] + 1))
-            seen.add(run)
+            for b in range(a + 1, len(full) + 1):
+                run = tuple(lines[i] for i in full[a:b])
+                if sum(len(words(x)) for x in run) >= 50:
+                    if run in seen:
+                        gone.update(range(full[a], full[b - 1] + 1))
+                    seen.add(run)
         assert got[row["doc_id"]]["text"] == "\n".join(x for i, x in enumerate(lines) if i not in gone)
         assert got[row["doc_id"]]["removed_lines"] == len(gone)
 
 
+def test_repeated_run_goes_up_to_its_last_short_line(spark):
+    lines = [" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 30), ("b", 40), ("c", 5))]
+    rows = [(1, "\n".join(["first", *lines, "end"])), (2, "\n".join([*lines, "another end"])), (3, lines[1])]
+    got = by_id(line_runs.without_repeated_runs(spark.createDataFrame(rows, "doc_id int, text string")))
+    assert [got[i]["text"] for i in (1, 2, 3)] == [rows[0][1], "another end", lines[1]]
+
+
 def test_mix_reaches_targets_and_repeats_itself(docs):
     size = word_count(F.col("text"))
     mixed = source_mixing.mix_by_source(docs.filter("length(text) < 10000 or text is null"), size).withColumn("n", size)
