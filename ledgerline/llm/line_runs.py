@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ledgerline.llm.texts import text_udf, written
+from ledgerline.llm.texts import numbered, text_udf, written
 
 MIN_WORDS = 50
 PRINTS = "found array<struct<print:long,windows:array<struct<start:int,end:int,content:long>>>>"
@@ -62,29 +62,32 @@ def _without(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["text", "lines", "words"])
 
 
-def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text",
+def repeated_runs(docs: DataFrame, row: str, key: str = "doc_id", text: str = "text",
                   min_words: int = MIN_WORDS) -> DataFrame:
-    """``(key, runs)``: spans of lines of each document that repeat earlier lines of the corpus.
+    """``(row, runs)``: spans of lines of each document that repeat earlier lines of the corpus.
+
+    ``row`` numbers the rows and ``key`` only orders them, so keys may be null or repeated.
 
     Winnowing picks the smallest line hash of each window of ``min_words`` words.  A run of that many
     words that stands in two places holds the same whole window in both, so both have its fingerprint:
     no such run is missed.  Only fingerprints with several positions are joined.  From there matches
     extend both ways over the windows with equal lines around the position, which together reach from
-    the first to the last line of the run.  The place that comes first by key and line stays; null keys
+    the first to the last line of the run.  The place that comes first by key, row and line stays; null keys
     come last.
     """
-    scanned = docs.select(F.col(key).alias("key"), F.col(text).alias("body")).select("key", text_udf(
+    scanned = docs.select(F.col(row).alias("row"), F.col(key).alias("key"), F.col(text).alias("body")).select("row", "key", text_udf(
         lambda: lambda data: (fingerprints(data, min_words),), PRINTS)(F.col("body")).alias("f"))
-    positions = written(scanned.select("key", F.explode("f.found").alias("f")).select("key", "f.*"), "fingerprints")
+    positions = written(scanned.select("row", "key", F.explode("f.found").alias("f")).select("row", "key", "f.*"),
+                        "fingerprints")
     shared = positions.groupBy("print").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("print")
     around = positions.join(shared, "print", "left_semi").select(
-        "key", "print", F.explode("windows").alias("w")).select("key", "print", "w.*")
+        "row", "key", "print", F.explode("windows").alias("w")).select("row", "key", "print", "w.*")
     first = (around.groupBy("print", "content")
-             .agg(F.min(F.struct(F.isnull("key").alias("none"), "key", "start")).alias("first"),
+             .agg(F.min(F.struct(F.isnull("key").alias("none"), "key", "row", "start")).alias("first"),
                   F.count(F.lit(1)).alias("n")).filter("n > 1"))
     later = around.join(first, ["print", "content"]).filter(
-        ~(F.col("key").eqNullSafe(F.col("first.key")) & (F.col("start") == F.col("first.start"))))
-    return later.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+        ~((F.col("row") == F.col("first.row")) & (F.col("start") == F.col("first.start"))))
+    return later.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
 
 
 def without_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -93,12 +96,11 @@ def without_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     Runs of ``min_words`` or more words are removed wherever they stand again, in the same or a later
     document; shorter repeats stay.  Every row stays, also when nothing is left of its text.  Null texts
-    stay null.  Rows that share a key count as one document, so their own lines are no repeats of each
-    other's.  Existing columns of the added names are replaced.
+    stay null.  Rows with null or repeated keys are documents of their own.  Existing columns of the added names are replaced.
     """
-    runs = repeated_runs(docs, key, text, min_words).select(F.col("key").alias("_key"), "runs")
+    docs = numbered(docs.drop("removed_lines", "removed_words"))
+    runs = repeated_runs(docs, "_row", key, text, min_words).select(F.col("row").alias("_row"), F.col("runs").alias("_runs"))
     rest = F.pandas_udf(_without, "text string, lines int, words int").asNondeterministic()
-    joined = docs.drop("removed_lines", "removed_words").join(runs, F.col(key).eqNullSafe(F.col("_key")), "left")
-    return (joined.withColumn("_rest", rest(F.col(text), F.col("runs")))
+    return (docs.join(runs, "_row", "left").withColumn("_rest", rest(F.col(text), F.col("_runs")))
             .withColumns({text: F.col("_rest.text"), "removed_lines": F.col("_rest.lines"),
-                          "removed_words": F.col("_rest.words")}).drop("_rest", "_key", "runs"))
+                          "removed_words": F.col("_rest.words")}).drop("_rest", "_row", "_runs"))

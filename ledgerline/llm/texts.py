@@ -56,3 +56,9 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = f"{job_folder(df.sparkSession, name)}/data"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, row: str = "_row") -> DataFrame:
+    """``df`` written once with a number of its own for every row, so that null and repeated keys do not
+    mix up rows.  The numbers are part of the written table and stay the same however often it is read."""
+    return written(df.withColumn(row, F.monotonically_increasing_id()), "rows")

@@ -144,6 +144,15 @@ def test_repeated_run_goes_up_to_its_last_short_line(spark):
     assert [got[i]["text"] for i in (1, 2, 3)] == [rows[0][1], "another end", lines[1]]
 
 
+def test_repeated_runs_with_null_and_repeated_keys(spark):
+    passage, other = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    rows = [(1, f"{passage}\nend"), (None, f"start\n{passage}"), (None, f"{other}\nmiddle\nclean"), (None, None),
+            (2, f"{passage}\nrest"), (2, "short"), (2, "clean\ntoo")]
+    got = line_runs.without_repeated_runs(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert Counter((r["doc_id"], r["text"]) for r in got) == Counter(
+        [rows[0], (None, "start"), rows[2], (None, None), (2, "rest"), *rows[5:]])
+
+
 def test_mix_reaches_targets_and_repeats_itself(docs):
     size = word_count(F.col("text"))
     mixed = source_mixing.mix_by_source(docs.filter("length(text) < 10000 or text is null"), size).withColumn("n", size)
