@@ -1,106 +1,163 @@
-"""Remove runs of lines that already stand earlier in the corpus."""
+"""Remove passages that already stand earlier in the corpus."""
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
-from collections import defaultdict
-from itertools import accumulate, chain
+import re
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ledgerline.llm.texts import numbered, text_udf, written
+from ledgerline.llm.texts import WORD_PATTERN, numbered, text_udf, written
 
 MIN_WORDS = 50
-PRINTS = "found array<struct<print:long,windows:array<struct<start:int,end:int,content:long>>>>"
+STRETCHES = "found array<struct<print:long,start:int,last:int,content:long>>"
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+#: A word of a line with the space after it.
+_WORD = re.compile(WORD_PATTERN + r"[\x20\x09\x0B-\x0D]*")
 
 
-def shortest_windows(counts: list[int], min_words: int) -> set[tuple[int, int]]:
-    """First and last place of the shortest windows of ``min_words``: one from each place on, and one
-    up to each place, as far as there are enough words."""
-    before = [0, *accumulate(counts)]  # words before each place
-    forward = ((start, bisect_left(before, n + min_words) - 1) for start, n in enumerate(before[:-1]))
-    back = ((bisect_right(before, n - min_words) - 1, end) for end, n in enumerate(before[1:]))
-    return {(start, end) for start, end in chain(forward, back) if 0 <= start <= end < len(counts)}
+def _word_hashes(data: bytes) -> np.ndarray:
+    words = data.split()
+    return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
 
 
-def fingerprints(data: bytes, min_words: int = MIN_WORDS) -> list[tuple[int, list[tuple[int, int, int]]]]:
-    """``(print, windows)`` for every line that is the smallest by hash in a window of ``min_words`` words.
+def _content(hashes: np.ndarray) -> int:
+    return xxh64_intdigest(hashes.tobytes()) >> 1
 
-    ``print`` is that line's hash, and ``windows`` are the ``(start, end, content)`` of the windows that
-    chose it, with a hash of all their lines.  Lines without a word do not count, so blank lines
-    between paragraphs hide no match.
+
+def _lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest value of every ``width`` neighbours."""
+    span = 1
+    while span < width:
+        step = min(span, width - span)
+        values = np.minimum(values[:-step], values[step:])
+        span += step
+    return values
+
+
+def stretches(data: bytes, min_words: int = MIN_WORDS) -> list[tuple[int, int, int, int]]:
+    """``(print, start, last, content)`` for all windows of ``min_words`` words, neighbours taken together.
+
+    The print of a window is the smallest hash of a few words in a row inside it, so equal windows have
+    equal prints wherever they stand.  Windows that start at the words ``start`` to ``last`` share a
+    print; ``content`` is a hash of all their words.
+    """
+    hashes = _word_hashes(data)
+    if len(hashes) < min_words:
+        return []
+    size = max(1, min_words // 4)
+    grams = np.zeros(len(hashes) - size + 1, np.uint64)
+    for i in range(size):
+        grams = grams * _FACTOR + hashes[i:i + len(grams)]
+    prints = _lowest(grams, min_words - size + 1)
+    starts = np.flatnonzero(np.r_[True, prints[1:] != prints[:-1]])
+    lasts = np.r_[starts[1:], len(prints)] - 1
+    return [(p, a, b, _content(hashes[a:b + min_words]))
+            for p, a, b in zip(prints[starts].view(np.int64).tolist(), starts.tolist(), lasts.tolist())]
+
+
+def _windows(min_words: int):
+    """A UDF from texts and some of their stretches to the ``(start, content)`` of each single window."""
+    def run(texts: pd.Series, chosen: pd.Series) -> pd.Series:
+        found = []
+        for data, spans in zip(texts, chosen):
+            hashes = _word_hashes(data)
+            found.append([{"start": i, "content": _content(hashes[i:i + min_words])}
+                          for span in spans for i in range(span["start"], span["last"] + 1)])
+        return pd.Series(found)
+
+    return F.pandas_udf(run, "array<struct<start:int,content:long>>").asNondeterministic()
+
+
+def cut_words(text: str, spans: list[tuple[int, int]]) -> tuple[str, int, int]:
+    """``text`` without the words in ``spans``, and how many lines and words went.
+
+    Lines that lose all their words go, with the blank lines between them; others keep the rest.
     """
-    places = [(i, line, len(words)) for i, line in enumerate(data.split(b"\n")) if (words := line.split())]
-    hashes = [xxh64_intdigest(line) >> 1 for _, line, _ in places]
-    chosen = defaultdict(list)
-    for start, end in sorted(shortest_windows([n for _, _, n in places], min_words)):
-        lowest = min(range(start, end + 1), key=hashes.__getitem__)
-        content = xxh64_intdigest(b"\n".join([line for _, line, _ in places[start:end + 1]]), 1) >> 1
-        chosen[lowest].append((places[start][0], places[end][0], content))
-    return [(hashes[place], windows) for place, windows in chosen.items()]
+    lines = [_WORD.findall(line) for line in text.split("\n")]
+    edges = np.zeros(sum(map(len, lines)) + 1, np.int64)
+    for start, end in spans:
+        edges[start] += 1
+        edges[end] -= 1
+    gone = (np.cumsum(edges) > 0).tolist()  # one more than there are words, and never set there
+    kept, at = [], 0
+    for line, words in zip(text.split("\n"), lines):
+        mine = gone[at:at + len(words)]
+        at += len(words)
+        if all(mine) if words else at and gone[at - 1] and gone[at]:
+            continue
+        if any(mine):
+            indent = line[:len(line) - sum(map(len, words))]
+            line = indent + "".join(word for word, g in zip(words, mine) if not g)
+            line = line.rstrip(" \t\v\f\r") if mine[-1] else line
+        kept.append(line)
+    return "\n".join(kept), len(lines) - len(kept), sum(gone)
 
 
 def _without(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
-    """Texts without the lines in ``runs``, and how many lines and words went."""
-    rows = []
-    for text, spans in zip(texts, runs):
-        if spans is None or not len(spans):
-            rows.append((text, 0, 0))
-            continue
-        lines = text.split("\n")
-        edges = np.zeros(len(lines) + 1, np.int64)
-        for span in spans:
-            edges[span["start"]] += 1
-            edges[span["end"] + 1] -= 1
-        gone = np.cumsum(edges)[:-1] > 0
-        rows.append(("\n".join(line for line, g in zip(lines, gone) if not g), int(gone.sum()),
-                     sum(len(line.encode().split()) for line, g in zip(lines, gone) if g)))
-    return pd.DataFrame(rows, columns=["text", "lines", "words"])
-
-
-def repeated_runs(docs: DataFrame, row: str, key: str = "doc_id", text: str = "text",
-                  min_words: int = MIN_WORDS) -> DataFrame:
-    """``(row, runs)``: spans of lines of each document that repeat earlier lines of the corpus.
+    return pd.DataFrame([(text, 0, 0) if spans is None else cut_words(text, [(s["start"], s["end"]) for s in spans])
+                         for text, spans in zip(texts, runs)], columns=["text", "lines", "words"])
+
 
-    ``row`` numbers the rows and ``key`` only orders them, so keys may be null or repeated.
+def _first() -> Column:
+    """The earliest place: null keys come last."""
+    return F.min(F.struct(F.isnull("key").alias("none"), "key", "row", "start")).alias("first")
+
+
+def repeated_runs(docs: DataFrame, row: str, found: str, key: str = "doc_id", text: str = "text",
+                  min_words: int = MIN_WORDS) -> DataFrame:
+    """``(row, runs)``: spans of words of each document that repeat an earlier passage of the corpus.
 
-    Winnowing picks the smallest line hash of each window of ``min_words`` words.  A run of that many
-    words that stands in two places holds the same whole window in both, so both have its fingerprint:
-    no such run is missed.  Only fingerprints with several positions are joined.  From there matches
-    extend both ways over the windows with equal lines around the position, which together reach from
-    the first to the last line of the run.  The place that comes first by key, row and line stays; null keys
-    come last.
+    ``row`` numbers the rows, ``found`` holds their ``stretches`` and ``key`` only orders them, so keys
+    may be null or repeated.  A window of ``min_words`` words is a repeat if it stands earlier by key, row
+    and place without overlapping; null keys come last.  Only stretches whose print occurs again are
+    looked at.  Where whole stretches are equal, all their windows are settled at once.  Single windows
+    are compared only for the first of each kind of stretch, which is where passages begin and end.
     """
-    scanned = docs.select(F.col(row).alias("row"), F.col(key).alias("key"), F.col(text).alias("body")).select("row", "key", text_udf(
-        lambda: lambda data: (fingerprints(data, min_words),), PRINTS)(F.col("body")).alias("f"))
-    positions = written(scanned.select("row", "key", F.explode("f.found").alias("f")).select("row", "key", "f.*"),
-                        "fingerprints")
-    shared = positions.groupBy("print").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("print")
-    around = positions.join(shared, "print", "left_semi").select(
-        "row", "key", "print", F.explode("windows").alias("w")).select("row", "key", "print", "w.*")
-    first = (around.groupBy("print", "content")
-             .agg(F.min(F.struct(F.isnull("key").alias("none"), "key", "row", "start")).alias("first"),
-                  F.count(F.lit(1)).alias("n")).filter("n > 1"))
-    later = around.join(first, ["print", "content"]).filter(
-        ~((F.col("row") == F.col("first.row")) & (F.col("start") == F.col("first.start"))))
-    return later.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+    def repeats() -> Column:
+        return (F.col("row") != F.col("first.row")) | (F.col("start") >= F.col("first.start") + min_words)
+
+    marks = docs.select(F.col(row).alias("row"), F.col(key).alias("key"), F.explode(found).alias("f")).select(
+        "row", "key", "f.*")
+    shared = marks.groupBy("print").agg(
+        F.count(F.lit(1)).alias("n"),
+        ((F.min("content") != F.max("content")) | (F.max(F.col("last") - F.col("start")) >= min_words)).alias("mixed")
+    ).filter("n > 1 or mixed").select("print", "mixed")
+    marks = written(marks.join(shared, "print"), "stretches")
+    first = marks.groupBy("print", "content").agg(_first())
+    marks = written(marks.join(first, ["print", "content"]).withColumn("whole", repeats()), "stretches")
+    # The first of each kind, and repeats that overlap it
+    open_ = written(marks.filter("not whole and (mixed or row != first.row or start != first.start)")
+                    .groupBy("row", "key").agg(F.collect_list(F.struct("start", "last")).alias("open")), "stretches")
+    single = docs.select(F.col(row).alias("row"), F.col(text).cast("binary").alias("data")).join(open_, "row")
+    single = written(single.select("row", "key", F.explode(_windows(min_words)("data", "open")).alias("w"))
+                     .select("row", "key", "w.*"), "windows")
+    first = written(single.groupBy("content").agg(_first(), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"),
+                    "windows")
+    end = (F.col("last") + min_words).alias("end")
+    spans = marks.filter("whole").select("row", "start", end).unionByName(
+        single.join(first, "content").filter(repeats()).select("row", "start", (F.col("start") + min_words).alias("end")))
+    return written(spans.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("runs")), "runs")
 
 
 def without_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text",
                           min_words: int = MIN_WORDS) -> DataFrame:
-    """The documents without repeated runs of lines; adds ``removed_lines`` and ``removed_words``.
+    """The documents without repeated passages; adds ``removed_lines`` and ``removed_words``.
 
-    Runs of ``min_words`` or more words are removed wherever they stand again, in the same or a later
-    document; shorter repeats stay.  Every row stays, also when nothing is left of its text.  Null texts
-    stay null.  Rows with null or repeated keys are documents of their own.  Existing columns of the added names are replaced.
+    Passages of ``min_words`` or more words are removed wherever they stand again, in the same or a later
+    document, also if they begin or end inside a line or are broken into lines differently; shorter
+    repeats stay.  Every row stays, also when nothing is left of its text.  Null texts stay null.  Rows
+    with null or repeated keys are documents of their own.  Existing columns of the added names are
+    replaced.
     """
-    docs = numbered(docs.drop("removed_lines", "removed_words"))
-    runs = repeated_runs(docs, "_row", key, text, min_words).select(F.col("row").alias("_row"), F.col("runs").alias("_runs"))
+    scan = text_udf(lambda: lambda data: (stretches(data, min_words),), STRETCHES)
+    docs = numbered(docs.drop("removed_lines", "removed_words").withColumn("_found", scan(F.col(text))))
+    runs = repeated_runs(docs, "_row", "_found.found", key, text, min_words).select(
+        F.col("row").alias("_row"), F.col("runs").alias("_runs"))
     rest = F.pandas_udf(_without, "text string, lines int, words int").asNondeterministic()
-    return (docs.join(runs, "_row", "left").withColumn("_rest", rest(F.col(text), F.col("_runs")))
+    return (docs.drop("_found").join(runs, "_row", "left").withColumn("_rest", rest(F.col(text), F.col("_runs")))
             .withColumns({text: F.col("_rest.text"), "removed_lines": F.col("_rest.lines"),
                           "removed_words": F.col("_rest.words")}).drop("_rest", "_row", "_runs"))

@@ -118,23 +118,31 @@ def test_components_of_a_long_chain(spark):
 
 def test_repeated_runs_match_a_sequential_pass(docs):
     got = by_id(line_runs.without_repeated_runs(docs))
-    seen = set()
+    seen = {}
     for row in docs.orderBy("doc_id").collect():
-        if row["text"] is None:
-            assert got[row["doc_id"]]["text"] is None
+        doc, text = row["doc_id"], row["text"]
+        if text is None:
+            assert got[doc]["text"] is None
             continue
-        lines = row["text"].split("\n")
-        full = [i for i, x in enumerate(lines) if words(x)]
-        gone = set()
-        for a in range(len(full)):
-            for b in range(a + 1, len(full) + 1):
-                run = tuple(lines[i] for i in full[a:b])
-                if sum(len(words(x)) for x in run) >= 50:
-                    if run in seen:
-                        gone.update(range(full[a], full[b - 1] + 1))
-                    seen.add(run)
-        assert got[row["doc_id"]]["text"] == "\n".join(x for i, x in enumerate(lines) if i not in gone)
-        assert got[row["doc_id"]]["removed_lines"] == len(gone)
+        w, gone = words(text), set()
+        for i in range(len(w) - 49):
+            first = seen.setdefault(hash(tuple(w[i:i + 50])), (doc, i))
+            if first[0] != doc or first[1] + 50 <= i:
+                gone.update(range(i, i + 50))
+        assert words(got[doc]["text"]) == [x for i, x in enumerate(w) if i not in gone]
+        assert got[doc]["removed_words"] == len(gone)
+        if not gone:
+            assert (got[doc]["text"], got[doc]["removed_lines"]) == (text, 0)
+
+
+def test_repeated_passage_inside_longer_lines(spark):
+    passage = [f"w{i}" for i in range(60)]
+    rows = [(1, f"It begins {' '.join(passage)} and ends."),
+            (2, f"  Other  words {' '.join(passage[:25])}\n\n{' '.join(passage[25:40])}\n{' '.join(passage[40:])} follow  here.\n"),
+            (3, f"Too short {' '.join(passage[:49])} to go.")]
+    got = by_id(line_runs.without_repeated_runs(spark.createDataFrame(rows, "doc_id int, text string")))
+    assert [got[i]["text"] for i in (1, 2, 3)] == [rows[0][1], "  Other  words\nfollow  here.\n", rows[2][1]]
+    assert (got[2]["removed_lines"], got[2]["removed_words"]) == (2, 60)
 
 
 def test_repeated_run_goes_up_to_its_last_short_line(spark):
