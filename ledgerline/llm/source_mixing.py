@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from ledgerline.llm.texts import written
 
 MAX_PATTERNS = 20_000  # the flow is solved where the job starts, so their number is checked
-FILL = 512             # documents of a pattern that are tried one by one to close the last gap
 _LEVELS = (12, 12)     # bits of the seeded order that each pass over the sizes resolves
 
 
@@ -95,8 +94,40 @@ def _fill(rows: pd.DataFrame) -> pd.DataFrame:
     for row in rows.sort_values("place").itertuples():
         if row.size <= left:
             left -= row.size
-            taken.append((row.pattern, row.place))
-    return pd.DataFrame(taken, columns=["pattern", "place"])
+            taken.append((row.pattern, row.place, row.size))
+    return pd.DataFrame(taken, columns=["pattern", "place", "size"])
+
+
+def _close_gaps(plain: DataFrame, gaps: list[tuple[str, int, int]]) -> DataFrame:
+    """``(pattern, place)`` of the documents that close each ``(pattern, left, place to start from)``.
+
+    The outcome is that of one walk through all documents from there on that takes each one that still
+    fits.  A round sums the sizes of those that fit by hash range, walks through the ranges up to the one
+    that fills the gap, and leaves the rest of the order to the next round with a smaller gap.  All that
+    is taken for a pattern is smaller than the one document at its cut.
+    """
+    spark, shape = plain.sparkSession, "pattern string, left long, start long"
+    bits = 48 - _LEVELS[0]
+    extra = spark.createDataFrame([], "pattern string, place long")
+    while gaps := [gap for gap in gaps if gap[1] > 0]:
+        fits = (plain.join(F.broadcast(spark.createDataFrame(gaps, shape)), "pattern")
+                .filter("place >= start and size <= left"))
+        sums = fits.groupBy("pattern", "left", F.shiftrightunsigned("place", bits).alias("part")).agg(
+            F.sum("size").alias("size"))
+        until = F.sum("size").over(Window.partitionBy("pattern").orderBy("part"))
+        ends = {e["pattern"]: e["end"] for e in sums.withColumn("before", until - F.col("size"))
+                .filter("before <= left").groupBy("pattern")
+                .agg(F.shiftleft(F.max("part") + 1, bits).alias("end")).collect()}
+        gaps = [gap for gap in gaps if gap[0] in ends]
+        if not gaps:
+            break
+        stops = F.broadcast(spark.createDataFrame(list(ends.items()), "pattern string, end long"))
+        taken = written(fits.join(stops, "pattern").filter("place < end").select("pattern", "left", "place", "size")
+                        .groupBy("pattern").applyInPandas(_fill, "pattern string, place long, size long"), "fill")
+        sizes = dict(map(tuple, taken.groupBy("pattern").agg(F.sum("size")).collect()))
+        gaps = [(p, left - sizes.get(p, 0), ends[p]) for p, left, _ in gaps]
+        extra = extra.unionByName(taken.drop("size"))
+    return extra
 
 
 def mix(docs: DataFrame, members: Column, size: Column, aim: Callable[[dict], dict], key: str = "doc_id",
@@ -109,7 +140,7 @@ def mix(docs: DataFrame, members: Column, size: Column, aim: Callable[[dict], di
     pattern's share is drawn in a seeded order of keys: whole passes first, then documents up to the
     rest.  No document is taken more than
     ``passes`` times.  The cut in the order is found from sums over hash ranges, and the last gap is
-    closed with smaller documents, so no source's rows are ever sorted or gathered in one place.
+    closed with the documents after it that still fit, so no source's rows are ever sorted or gathered in one place.
 
     The same keys, sizes and targets give the same mix.  Rows that share a key are taken together, null
     keys included; documents without words or sources are never taken.
@@ -118,8 +149,7 @@ def mix(docs: DataFrame, members: Column, size: Column, aim: Callable[[dict], di
     pattern = F.to_json(F.struct(F.array_sort(F.array_distinct(members)).alias("m")), {"ignoreNullFields": "false"})
     plain = written(docs.select(members.alias("members"), pattern.alias("pattern"), size.cast("long").alias("size"),
                                 _order(F.col(key), seed).alias("place")), "sizes")
-    groups = (plain.groupBy("pattern").agg(F.first("members").alias("members"), F.sum("size").alias("size"),
-                                           F.count(F.lit(1)).alias("n"))
+    groups = (plain.groupBy("pattern").agg(F.first("members").alias("members"), F.sum("size").alias("size"))
               .limit(MAX_PATTERNS + 1).collect())
     if len(groups) > MAX_PATTERNS:
         raise ValueError(f"more than {MAX_PATTERNS} membership patterns; join small sources first")
@@ -127,7 +157,7 @@ def mix(docs: DataFrame, members: Column, size: Column, aim: Callable[[dict], di
     sizes = {sources[g["pattern"]]: g["size"] for g in groups}
     totals = {s: sum(n for p, n in sizes.items() if s in p) for s in {s for p in sizes for s in p}}
     taken = route_flow(sizes, aim(totals), passes)
-    plain = plain.filter("size > 0")
+    plain = written(plain.filter("size > 0").groupBy("pattern", "place").agg(F.sum("size").alias("size")), "sizes")
     state = [(p, *divmod(taken[s], sizes[s]), 0) for p, s in sources.items() if sizes[s]]
     shape = "pattern string, times long, left long, cut long"
     bits = 48
@@ -145,15 +175,8 @@ def mix(docs: DataFrame, members: Column, size: Column, aim: Callable[[dict], di
                .select("pattern", "times", (F.col("left") - F.col("last.before")).alias("left"),
                        F.shiftleft("last.part", bits).alias("cut")).collect())
         state = [tuple(row) for row in cut]
-    # Hashes are spread evenly, so this stretch after the cut holds about four times the FILL documents.
-    reach = {g["pattern"]: min(1 << 48, 4 * FILL * (1 << 48) // g["n"]) for g in groups}
-    now = F.broadcast(spark.createDataFrame([(*row, row[3] + reach[row[0]]) for row in state], shape + ", until long"))
-    next_ = (plain.join(now, "pattern").filter("place >= cut and place < until and left > 0")
-             .groupBy("pattern", "left", "place")
-             .agg(F.sum("size").alias("size"))
-             .withColumn("nth", F.row_number().over(Window.partitionBy("pattern").orderBy("place")))
-             .filter(F.col("nth") <= FILL).select("pattern", "left", "place", "size"))
-    extra = next_.groupBy("pattern").applyInPandas(_fill, "pattern string, place long").select(
+    now = F.broadcast(spark.createDataFrame(state, shape))
+    extra = _close_gaps(plain, [(p, left, cut) for p, _, left, cut in state]).select(
         F.col("pattern").alias("_p"), F.col("place").alias("_o"), F.lit(1).alias("_extra"))
     quota = now.select(F.col("pattern").alias("_q"), F.col("times").alias("_times"), F.col("cut").alias("_cut"))
     place = _order(F.col(key), seed)

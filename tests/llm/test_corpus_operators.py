@@ -175,6 +175,14 @@ def test_mix_reaches_targets_and_repeats_itself(docs):
         r["taken"] // r["n"] for r in rows.values() if r["n"])
 
 
+def test_mix_closes_the_gap_that_a_very_long_document_leaves(spark):
+    docs = spark.range(3001).select(F.col("id").alias("doc_id"), F.when(F.col("id") == 0, 300_000).otherwise(
+        100 + F.col("id") % 7).alias("size"), F.array(F.lit("a")).alias("of"))
+    for seed in range(4):
+        mixed = source_mixing.mix(docs, F.col("of"), F.col("size"), lambda sizes: {"a": 290_000}, seed=seed)
+        assert 290_000 - 100 < mixed.agg(F.sum("taken")).first()[0] <= 290_000
+
+
 def test_targets_stop_at_three_times_a_source():
     targets = source_mixing.share_targets({"a": 10, "b": 100, "c": 1000}, {"a": 5, "b": 2, "c": 1})
     assert targets == {"a": 30, "b": 300, "c": 780}
