@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import base64
-import binascii
-import gzip
 import hashlib
 import re
 import zlib
@@ -23,6 +21,13 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 NAMES = ("passw", "secret", "token", "api")
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[\x20\t]*+[A-Za-z0-9+/_-]++)++={0,2}")
+PIECE = re.compile(r"[A-Za-z0-9+/_=-]+")
+#: Where escaped compressed bytes begin, and the bytes that follow, escaped or not.
+PACKED = re.compile(r"(?:%1f%8b|\\x1f\\x8b|(?:x|%78|\\x78)(?:\^|(?:%|\\x)(?:01|5e|9c|da)))", re.IGNORECASE)
+BYTE = re.compile(r"%([0-9A-Fa-f]{2})|\\x([0-9A-Fa-f]{2})|\\([nrt\\'\"])|([\x20-\x7e])")
+CONTROLS = {"n": 10, "r": 13, "t": 9}
+SHORTEST = 16  # no secret, open or encoded once more, has fewer characters
 
 Span = tuple[int, int, int]  # start, place of the kind in KINDS, end
 
@@ -47,21 +52,80 @@ def _unescape(run: str) -> str | None:
         return None
 
 
-def _unpack(run: str) -> str | None:
-    """Readable text behind a base64 run, compressed or not; None if there is none."""
-    body = run.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(body) % 4 == 1:
+def _inflate(data: bytes) -> tuple[str, int] | None:
+    """The text that gzip or zlib data at the start of ``data`` holds, and the length of that data."""
+    if data[:2] != b"\x1f\x8b" and (data[:1] != b"\x78" or int.from_bytes(data[:2]) % 31):
         return None
+    parts, rest = [], data
     try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4))
-        if data[:2] == b"\x1f\x8b":
-            data = gzip.decompress(data)
-        elif data[:1] == b"\x78" and len(data) > 2 and (data[0] << 8 | data[1]) % 31 == 0:
-            data = zlib.decompress(data)
-        text = data.decode()
-    except (binascii.Error, UnicodeDecodeError, zlib.error, OSError, EOFError):
+        while not parts or rest[:2] == b"\x1f\x8b":  # gzip data may have several members
+            member = zlib.decompressobj(47)
+            parts.append(member.decompress(rest))
+            if not member.eof:
+                return None
+            rest = member.unused_data
+        return b"".join(parts).decode(), len(data) - len(rest)
+    except (zlib.error, UnicodeDecodeError):
         return None
-    return text if all(c.isprintable() or c in "\t\r\n" for c in text) else None
+
+
+def _unpack(run: str) -> Iterator[tuple[int, int, str]]:
+    """``(start, end, text)`` for what is readable behind a base64 run, compressed or not.
+
+    A payload may begin at the start or after a ``/``, ``-`` or ``_``, which can also be part of it, and
+    other characters may follow it.  Starts that are a multiple of four apart share one decoding.
+    """
+    body = run.rstrip("=").replace("-", "+").replace("_", "/")
+    lanes: dict[int, tuple[int, bytes]] = {}
+    done = [0] * 4
+    for start in (0, *(m.end() for m in re.finditer("[/_-]", run))):
+        lane = start % 4
+        if start < done[lane] or 3 * (len(body) - start) < 4 * SHORTEST:
+            continue
+        if lane not in lanes:
+            part = body[start:len(body) - ((len(body) - start) % 4 == 1)]
+            lanes[lane] = start, base64.b64decode(part + "=" * (-len(part) % 4))
+        first, data = lanes[lane]
+        at = (start - first) // 4 * 3
+        packed = _inflate(data[at:]) if data[at:at + 1] in (b"\x1f", b"\x78") else None
+        if packed:
+            text, size = packed
+        else:
+            try:
+                data[at:at + SHORTEST].decode()
+            except UnicodeDecodeError as error:
+                if error.start < SHORTEST - 3:  # a character may be cut off at the end
+                    continue
+            try:
+                text, size = data[at:].decode(), len(data) - at
+            except UnicodeDecodeError as error:
+                text, size = data[at:at + error.start].decode(), error.start
+            if size < SHORTEST:
+                continue
+        end = len(run) if at + size == len(data) else start + -(-size * 4 // 3)
+        done[lane] = end
+        yield start, end, text
+
+
+def _unpack_escaped(text: str) -> Iterator[tuple[int, int, str]]:
+    """``(start, end, text)`` for compressed bytes written with percent or backslash escapes."""
+    done = 0
+    for head in PACKED.finditer(text):
+        if head.start() < done:
+            continue
+        data, ends, at, trial = bytearray(), [], head.start(), zlib.decompressobj(47)
+        while m := BYTE.match(text, at):
+            data.append(int(m[1] or m[2], 16) if m[1] or m[2] else CONTROLS.get(m[3]) or ord(m[3] or m[4]))
+            at = m.end()
+            ends.append(at)
+            if len(data) % 64 == 0 and not trial.eof:  # most places that look like a head soon fail
+                try:
+                    trial.decompress(data[-64:])
+                except zlib.error:
+                    break
+        if packed := _inflate(bytes(data)):
+            done = ends[packed[1] - 1]
+            yield head.start(), done, packed[0]
 
 
 def inner_layers(text: str, places: list[tuple[int, int]] | None) -> Iterator[tuple[str, list[tuple[int, int]]]]:
@@ -83,15 +147,23 @@ def inner_layers(text: str, places: list[tuple[int, int]] | None) -> Iterator[tu
                 spans += [span(start, end)] * len(decoded)
             at = end
         yield "".join(parts), spans
+    if "%" in text or "\\" in text:
+        for start, end, decoded in _unpack_escaped(text):
+            yield decoded, [span(start, end)] * len(decoded)
     for m in BASE64.finditer(text):
-        if decoded := _unpack(m[0]):
-            yield decoded, [span(m.start(), m.end())] * len(decoded)
+        for start, end, decoded in _unpack(m[0]):
+            yield decoded, [span(m.start() + start, m.start() + end)] * len(decoded)
+    for m in WRAPPED.finditer(text):
+        places_ = [i for piece in PIECE.finditer(text, m.start(), m.end()) for i in range(*piece.span())]
+        for start, end, decoded in _unpack("".join(PIECE.findall(m[0]))):
+            yield decoded, [span(places_[start], places_[end - 1] + 1)] * len(decoded)
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """``(plain, all)``: spans of open secrets, and those plus the ones in encoded layers.
 
-    A worklist unwraps percent and backslash escapes and base64 with or without compression, scans
+    A worklist unwraps percent and backslash escapes and base64, also over several lines, with or without
+    compression, scans
     each layer, and goes on inside it until nothing decodes; a layer seen before is not opened again.
     Spans are those of the encoded stretch in the original text.
     """

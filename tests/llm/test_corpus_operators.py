@@ -256,6 +256,26 @@ def test_secrets_in_plain_and_encoded_text():
     assert secret_layers.find_secrets("") == ([], [])
 
 
+def test_secrets_in_wrapped_shifted_and_escaped_layers():
+    # All credentials here are made up for the test.
+    secret = "password=hunter2hunter2"
+    noise = "".join(random.Random(4).choices("ghijklmnop qrstuvwxyz", k=300))
+    long = noise + " " + secret
+    zipped = zlib.compress(long.encode())
+    coded = {"text": base64.b64encode(long.encode()).decode(), "zip": base64.b64encode(zipped).decode()}
+    layers = ["\n".join(c[i:i + width] for i in range(0, len(c), width)) for c in coded.values() for width in (64, 76)]
+    layers += [base64.b64encode(f"{mark}a note: {secret}".encode()).decode() for mark in ("\u00a0", "\u200b", "\ufeff")]
+    layers += ["".join(f"{mark}{b:02x}" for b in zipped) for mark in ("%", "\\x")]
+    for layer in layers:
+        text = f"see {layer} there"
+        assert (4, 0, 4 + len(layer)) in secret_layers.find_secrets(text)[1], layer
+    for before in ("a/", "ab-", "abc_", "some/path/"):
+        for c in coded.values():
+            found = secret_layers.find_secrets(f"{before}{c}")[1]
+            assert any(start <= len(before) and end == len(before + c) for start, _, end in found), before
+    assert secret_layers.find_secrets("an ordinary/path-with_many/parts\nInternationalisation\nwords")[1] == []
+
+
 def test_page_text(spark):
     page = """<!DOCTYPE html><html><head><title>T</title><script>var a="<p>no</p>"</script></head><body class="has-sidebar">
       <header><h1>Site</h1></header><div class="cookie-notice">We use cookies.</div>
