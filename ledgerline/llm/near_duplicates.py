@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.texts import text_udf, written
+from ledgerline.llm.texts import numbered, text_udf, written
 
 #: Lowest bit of each of the 32 two-bit segments.
 _LOW = 0x5555555555555555
@@ -164,6 +164,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 4,
                             max_bits: int = 4) -> DataFrame:
-    """The documents with the smallest key of each group of near duplicates; null keys stay."""
-    others = near_duplicates(docs, key, text, size, max_bits).filter(F.col(key) != F.col("component_id"))
-    return docs.join(others.select(key).distinct(), key, "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates: the one with the smallest key, null keys last.
+
+    Rows are told apart by a number of their own, so keys may be null or repeated.
+    """
+    rows = numbered(docs)
+    places = rows.select(F.struct(F.isnull(key).alias("none"), F.col(key).alias("key"), "_row").alias("_place"), text)
+    others = near_duplicates(places, "_place", text, size, max_bits).filter("_place != component_id")
+    return rows.join(others.select("_place._row"), "_row", "left_anti").select(*docs.columns)

@@ -95,6 +95,13 @@ def test_near_duplicates_match_brute_force(docs):
     assert near_duplicates.without_near_duplicates(docs).count() == len(set(root.values()))
 
 
+def test_near_duplicates_with_null_and_repeated_keys(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    rows = [(None, one), (None, one), (1, two), (1, two), (2, three), (2, two), (None, three)]
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, one), (1, two), (2, three)])
+
+
 def test_fingerprint_links_in_split_cells_and_dense_groups(spark):
     rand = random.Random(1)
     centre = rand.getrandbits(64)
