@@ -12,10 +12,11 @@ from ledgerline.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without a letter."""
+    """Drop documents whose language cannot be told, those without a letter, and name it where it is missing."""
     net = byte_network.train_documents(docs, ~held_out(F.col("doc_id")))
     return byte_network.identify_language(docs, net, into="_language").filter(
-        F.col("_language.lang_pred") != byte_network.UNKNOWN).drop("_language")
+        F.col("_language.lang_pred") != byte_network.UNKNOWN).withColumn(
+        "lang", F.coalesce("lang", "_language.lang_pred")).drop("_language")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

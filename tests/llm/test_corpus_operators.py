@@ -333,6 +333,18 @@ def test_empty_tables(spark, docs):
         assert result.count() == 0
 
 
+def test_pipeline_names_missing_languages(spark):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    rand = random.Random(2)
+    some = {"de": ["der", "und", "nicht", "schon"], "en": ["the", "and", "with", "thing"]}
+    rows = [(i, " ".join(rand.choices(some[lang], k=40)), lang) for i in range(400) for lang in ["de" if i % 2 else "en"]]
+    table = spark.createDataFrame([(i, text, lang if i % 10 > 1 else None) for i, text, lang in rows] + [(400, "12", None)],
+                                  "doc_id long, text string, lang string")
+    got = by_id(corpus_pipeline.keep_known_languages(spark, table, ""))
+    assert len(got) == 400 and all(got[i]["lang"] for i in got)
+    assert np.mean([got[i]["lang"] == lang for i, _, lang in rows]) > 0.95
+
+
 def test_pipeline_keeps_one_of_each_group(spark, sf0001):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     names = [name for name, _ in corpus_pipeline.STAGES]
