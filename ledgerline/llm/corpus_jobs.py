@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (additive_model, byte_network, curve_neighbours, forced_splits, line_rules, line_runs,
-                            near_duplicates, secret_layers, source_mixing, text_density)
+                            longest_matches, near_duplicates, secret_layers, source_mixing, text_density,
+                            token_alignment)
 from ledgerline.llm.texts import held_out, word_count, written
 from ledgerline.sources.tables import read_table
 
 
-def vocabulary_path(folder: str | None = None) -> str:
-    """The tokenizer file, in ``folder`` or the folder that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def vocabulary_path(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer file, in ``folder`` or the folder that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def run_mix_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -83,3 +84,24 @@ def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of every document and the smallest id among its near duplicates."""
     found = near_duplicates.near_duplicates(read_table(spark, root, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def run_encode_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Byte-level token counts of all documents, with digests of their ids and of the decoded bytes."""
+    ranks = vocabulary_path(name="byte_bpe_multi_50k.tiktoken")
+    docs = longest_matches.encode_bytes(read_table(spark, root, "documents").select("doc_id", "text"), ranks, into="ids")
+    return longest_matches.decode_bytes(docs.select("doc_id", "ids"), ranks, "ids").select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def align_tokens(docs: DataFrame) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a piece vocabulary match in each text."""
+    return token_alignment.summarize_alignment(docs, vocabulary_path(name="byte_bpe_50k.json"),
+                                               vocabulary_path(name="piece_bpe_32k.model"))
+
+
+def run_align_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies match in all documents."""
+    return align_tokens(read_table(spark, root, "documents"))

@@ -28,6 +28,14 @@ def held_out(key: Column) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % 3 == 1
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until ``df`` has no column called that."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def text_udf(make: Callable[[], Callable], schema: str) -> Callable:
     """A pandas UDF from a text (as UTF-8 bytes, empty for null) to a struct of ``schema``.
 
