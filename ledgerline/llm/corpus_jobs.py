@@ -89,11 +89,10 @@ def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def run_encode_bytes(spark: SparkSession, root: str) -> DataFrame:
     """Byte-level token counts of all documents, with digests of their ids and of the decoded bytes."""
     ranks = vocabulary_path(name="byte_bpe_multi_50k.tiktoken")
-    docs = longest_matches.encode_bytes(read_table(spark, root, "documents").select("doc_id", "text"), ranks, into="ids")
-    return longest_matches.decode_bytes(docs.select("doc_id", "ids"), ranks, "ids").select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    docs = longest_matches.encode_bytes(read_table(spark, root, "documents").select("doc_id", "text"), ranks)
+    return docs.select("doc_id", F.size("tokens.ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                       F.sha2("tokens.decoded", 256).alias("decoded_sha256"))
 
 
 def align_tokens(docs: DataFrame) -> DataFrame:

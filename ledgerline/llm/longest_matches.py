@@ -3,30 +3,23 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 from sys import maxsize
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.texts import PART, text_udf
+from ledgerline.llm.texts import text_udf
 
 #: How texts are split before encoding: contractions, letters, digits, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces whose ids, and pairs whose compatibility, a worker process remembers.
-CACHED_PIECES = 500_000
-CACHED_PAIRS = 1_000_000
-
-
-def split_pattern(pattern: str) -> regex.Pattern:
-    """The pattern with white space as Unicode defines it, which leaves out some control characters."""
-    return regex.compile(pattern.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
+CACHED_PIECES = 200_000
+CACHED_PAIRS = 200_000
 
 
 class ByteEncoder(dict):
@@ -44,7 +37,8 @@ class ByteEncoder(dict):
         super().__init__()
         pairs = (line.split() for line in ranks.splitlines() if line.strip())
         self.tokens = {int(rank): base64.b64decode(token) for token, rank in pairs}
-        self.pattern = split_pattern(pattern)
+        # White space as Unicode defines it, which leaves out some control characters
+        self.pattern = regex.compile(pattern.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
         self.ids = {token.decode("latin-1"): rank for rank, token in self.tokens.items()}
         self.names = {rank: token for token, rank in self.ids.items()}
         self.made = {}  # when a token appears: its rank, or -1 for single bytes, which are there from the start
@@ -69,7 +63,7 @@ class ByteEncoder(dict):
             else:
                 return
         self.made[rank] = rank if len(name) > 1 else -1
-        self.matches.add_word(name, rank)
+        self.matches.add_word(name, (rank, len(name) - 1))
 
     def _fits(self, left: int, right: int, before: int = maxsize) -> bool:
         """Whether merging the bytes of both tokens (with ranks below ``before``) leaves the two as they are.
@@ -103,9 +97,7 @@ class ByteEncoder(dict):
     def _cover(self, piece: str) -> list[int]:
         """Tokens of a piece, given as one Latin-1 character for each byte."""
         names, fits = self.names, self.fits
-        longest = {}
-        for last, token in self.matches.iter(piece):
-            longest[last + 1 - len(names[token])] = token
+        longest = {last - before: token for last, (token, before) in self.matches.iter(piece)}
         path, at, closed, token = [], 0, set(), longest[0]
         while token is not None:
             end = at + len(names[token])
@@ -140,36 +132,24 @@ def shared_encoder(ranks: str, pattern: str) -> ByteEncoder:
     return ByteEncoder(ranks, pattern)
 
 
-def _content(path: str) -> str:
-    with open(path, encoding="ascii") as file:
-        return file.read()
-
-
 def encode_bytes(docs: DataFrame, ranks: str, text: str = "text", into: str = "tokens",
                  pattern: str = PATTERN) -> DataFrame:
-    """Add the token ids of every whole text as the array ``into``, without special tokens.
+    """Encode whole texts without special tokens, and decode them again.
 
+    Adds the struct ``into`` with the token ``ids`` and the bytes that they stand for, ``decoded``.
     ``ranks`` is the path of the rank file, read once where the job starts and sent along.  Null and
     empty texts have no tokens.  All rows and columns stay; a column already named ``into`` is replaced.
     """
-    content = _content(ranks)
+    with open(ranks, encoding="ascii") as file:
+        content = file.read()
 
     def make():
         encoder = shared_encoder(content, pattern)
-        return lambda data: (encoder.encode(data.decode(errors="replace")),)
 
-    return docs.withColumn(into, text_udf(make, "ids array<int>")(F.col(text))["ids"])
+        def run(data: bytes) -> tuple:
+            ids = encoder.encode(data.decode(errors="replace"))
+            return ids, encoder.decode(ids)
 
+        return run
 
-def decode_bytes(docs: DataFrame, ranks: str, tokens: str = "tokens", into: str = "decoded",
-                 pattern: str = PATTERN) -> DataFrame:
-    """Add the bytes that an array of token ids stands for as the binary column ``into``; null gives none."""
-    content = _content(ranks)
-
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = shared_encoder(content, pattern)
-        for batch in batches:
-            for start in range(0, len(batch), PART):
-                yield pd.Series([b"" if ids is None else encoder.decode(ids) for ids in batch[start:start + PART]])
-
-    return docs.withColumn(into, F.pandas_udf(run, "binary").asNondeterministic()(F.col(tokens)))
+    return docs.withColumn(into, text_udf(make, "ids array<int>, decoded binary")(F.col(text)))

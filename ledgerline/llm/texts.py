@@ -14,8 +14,9 @@ from ledgerline.session import job_folder
 #: A word is a run of characters other than space, tab, line feed, vertical tab, form feed and
 #: carriage return.  ``bytes.split()`` cuts at exactly these six bytes.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-#: Rows of results that a Python worker holds at a time.
+#: Texts whose results a Python worker holds at a time: so many, or fewer if they have more bytes.
 PART = 1000
+PART_BYTES = 1_000_000
 
 
 def word_count(text: Column) -> Column:
@@ -48,8 +49,15 @@ def text_udf(make: Callable[[], Callable], schema: str) -> Callable:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         function = make()
         for batch in batches:
-            for start in range(0, len(batch), PART):  # results can be larger than the texts
-                yield pd.DataFrame([function(data or b"") for data in batch[start:start + PART]], columns=names)
+            rows, size = [], 0
+            for data in batch:
+                rows.append(function(data or b""))
+                size += len(data or b"")
+                if len(rows) == PART or size > PART_BYTES:  # results can be larger than the texts
+                    yield pd.DataFrame(rows, columns=names)
+                    rows, size = [], 0
+            if rows:
+                yield pd.DataFrame(rows, columns=names)
 
     udf = F.pandas_udf(run, schema).asNondeterministic()
     return lambda text: udf(text.cast("binary"))

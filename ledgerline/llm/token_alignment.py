@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
+import json
 from functools import lru_cache
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from ledgerline.llm.forced_splits import byte_characters
-from ledgerline.llm.longest_matches import CACHED_PIECES, PATTERN, split_pattern
+from ledgerline.llm.longest_matches import PATTERN
 from ledgerline.llm.texts import numbered, spare_name, text_udf
 
 SPACE = "▁"
-SPLIT = split_pattern(PATTERN)
 #: Tokens whose links are computed at a time.
 ROWS = 100_000
 
@@ -69,21 +68,21 @@ def links(left: Incidence, right: Incidence, width: int):
         yield rows + start, columns, shared
 
 
-class PieceIds(dict):
-    """Ids of each piece that a byte-level tokenizer encodes by itself; the dictionary holds those met lately."""
+def byte_level_encoding(spec: str) -> tiktoken.Encoding:
+    """The vocabulary of a byte-level tokenizer file, without its special tokens.
 
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
-
-    def __missing__(self, piece: str) -> list[int]:
-        ids = self[piece] = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        return ids
-
-    def encode(self, text: str) -> list[int]:
-        if len(self) > CACHED_PIECES:
-            self.clear()
-        return list(chain.from_iterable(map(self.__getitem__, SPLIT.findall(text))))
+    Ids serve as ranks, so they must follow the order of the merges.
+    """
+    spec = json.loads(spec)
+    value = {character: byte for byte, character in enumerate(byte_characters())}
+    special = {token["content"] for token in spec["added_tokens"]}
+    ranks = {bytes(map(value.__getitem__, token)): i for token, i in spec["model"]["vocab"].items()
+             if token not in special}
+    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
+    made = [spec["model"]["vocab"][left + right] for left, right in pairs]
+    if spec["pre_tokenizer"]["type"] != "ByteLevel" or made != sorted(made):
+        raise ValueError("a byte-level vocabulary whose ids follow its merges is needed")
+    return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 class Aligner:
@@ -94,14 +93,11 @@ class Aligner:
 
     def __init__(self, first: str, second: bytes):
         """``first`` is the text of a tokenizer file in JSON, ``second`` the content of a piece model."""
-        tokenizer = Tokenizer.from_str(first)
-        tokenizer.encode_special_tokens = True
-        self.a = PieceIds(tokenizer)
+        self.a = byte_level_encoding(first)
         self.b = SentencePieceProcessor(model_proto=second)
-        value = {character: byte for byte, character in enumerate(byte_characters())}
-        self.a_bytes = [b""] * tokenizer.get_vocab_size()
-        for token, i in tokenizer.get_vocab().items():
-            self.a_bytes[i] = bytes(map(value.__getitem__, token)) if value.keys() >= set(token) else token.encode()
+        self.a_bytes = [b""] * self.a.n_vocab
+        for token in self.a.token_byte_values():
+            self.a_bytes[self.a.encode_single_token(token)] = token
         self.b_bytes = [self._piece_bytes(self.b.id_to_piece(i), self.b.is_byte(i)) for i in range(len(self.b))]
         self.a_lengths, self.b_lengths = (np.array(list(map(len, t))) for t in (self.a_bytes, self.b_bytes))
         self.names = list(map(str, range(max(len(self.a_bytes), len(self.b_bytes)))))
@@ -114,7 +110,7 @@ class Aligner:
         """Ids by A and B; none if the text is empty or one of them does not keep all its bytes."""
         text = data.decode(errors="replace")
         if text:
-            a, b = self.a.encode(" " + text), self.b.encode(text)
+            a, b = self.a.encode_ordinary(" " + text), self.b.encode(text)
             whole = b" " + data
             if b"".join(map(self.a_bytes.__getitem__, a)) == whole == b"".join(map(self.b_bytes.__getitem__, b)):
                 return a, b

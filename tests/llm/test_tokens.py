@@ -38,12 +38,11 @@ def test_byte_tokens_equal_the_library(docs):
     with open(path("byte_bpe_multi_50k.tiktoken"), "rb") as file:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
     library = tiktoken.Encoding("own", pat_str=longest_matches.PATTERN, mergeable_ranks=ranks, special_tokens={})
-    found = longest_matches.encode_bytes(docs, path("byte_bpe_multi_50k.tiktoken"))
-    found = longest_matches.decode_bytes(found, path("byte_bpe_multi_50k.tiktoken")).collect()
+    found = longest_matches.encode_bytes(docs, path("byte_bpe_multi_50k.tiktoken")).collect()
     assert len(found) == docs.count()
     for row in found:
-        assert row.tokens == library.encode_ordinary(row.text or "")
-        assert row.decoded == (row.text or "").encode()
+        assert row.tokens.ids == library.encode_ordinary(row.text or "")
+        assert row.tokens.decoded == (row.text or "").encode()
     assert longest_matches.encode_bytes(docs.limit(0), path("byte_bpe_multi_50k.tiktoken")).count() == 0
 
 
