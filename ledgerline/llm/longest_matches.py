@@ -117,13 +117,13 @@ class ByteEncoder(dict):
         ids = self[piece] = (whole,) if whole is not None else tuple(self._cover(raw))
         return ids
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, text: str) -> list[int]:
         if len(self) > CACHED_PIECES:
             self.clear()
-        return np.array(list(chain.from_iterable(map(self.__getitem__, self.pattern.findall(text)))), np.int32)
+        return list(chain.from_iterable(map(self.__getitem__, self.pattern.findall(text))))
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+    def decode(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids))
 
 
 @lru_cache(maxsize=1)
@@ -148,7 +148,7 @@ def encode_bytes(docs: DataFrame, ranks: str, text: str = "text", into: str = "t
 
         def run(data: bytes) -> tuple:
             ids = encoder.encode(data.decode(errors="replace"))
-            return ids, encoder.decode(ids)
+            return np.array(ids, np.int32), encoder.decode(ids)
 
         return run
 

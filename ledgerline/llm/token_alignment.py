@@ -100,29 +100,29 @@ class Aligner:
             self.a_bytes[self.a.encode_single_token(token)] = token
         self.b_bytes = [self._piece_bytes(self.b.id_to_piece(i), self.b.is_byte(i)) for i in range(len(self.b))]
         self.a_lengths, self.b_lengths = (np.array(list(map(len, t))) for t in (self.a_bytes, self.b_bytes))
-        self.names = list(map(str, range(max(len(self.a_bytes), len(self.b_bytes)))))
+        # The text of each id with each sign that may follow: within and after A's and B's part of a group
+        self.parts = [f"{i}{sign}" for ids, last in ((self.a_bytes, "|"), (self.b_bytes, ";"))
+                      for sign in (",", last) for i in range(len(ids))]
 
     @staticmethod
     def _piece_bytes(piece: str, is_byte: bool) -> bytes:
         return bytes([int(piece[3:-1], 16)]) if is_byte else piece.replace(SPACE, " ").encode()
 
-    def tokens(self, data: bytes) -> tuple[list[int], list[int]]:
-        """Ids by A and B; none if the text is empty or one of them does not keep all its bytes."""
+    def tokens(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Ids by A, which keeps all bytes, and by B; none if the text is empty or B changes a byte."""
         text = data.decode(errors="replace")
         if text:
-            a, b = self.a.encode_ordinary(" " + text), self.b.encode(text)
-            whole = b" " + data
-            if b"".join(map(self.a_bytes.__getitem__, a)) == whole == b"".join(map(self.b_bytes.__getitem__, b)):
-                return a, b
-        return [], []
+            b = self.b.encode(text)
+            if b"".join(map(self.b_bytes.__getitem__, b)) == b" " + data:
+                return self.a.encode_to_numpy(" " + text).astype(np.int64), np.array(b)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def align(self, data: bytes) -> tuple[int, int, int, str, np.ndarray]:
         """Token counts, number of groups, the groups as text, and a code for each link of tokens that end together."""
         a, b = self.tokens(data)
-        if not a:
+        if not len(a):
             return 0, 0, 0, "", np.zeros(0, np.int64)
-        a_ids, b_ids = np.array(a), np.array(b)
-        a_lengths, b_lengths = self.a_lengths[a_ids], self.b_lengths[b_ids]
+        a_lengths, b_lengths = self.a_lengths[a], self.b_lengths[b]
         a_ends, b_ends = np.cumsum(a_lengths), np.cumsum(b_lengths)
         last = []
         for i, j, _ in links(Incidence.of_lengths(a_lengths), Incidence.of_lengths(b_lengths), len(data) + 1):
@@ -130,16 +130,19 @@ class Aligner:
             last.append((i[together], j[together]))
         i, j = map(np.concatenate, zip(*last))
         return (len(a), len(b), len(i), self.groups(a, b, i + 1, j + 1),
-                a_ids[i] * len(self.b_bytes) + b_ids[j])
+                a[i] * len(self.b_bytes) + b[j])
 
-    def groups(self, a: list[int], b: list[int], a_ends: np.ndarray, b_ends: np.ndarray) -> str:
+    def groups(self, a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> str:
         """``a1,a2|b1;a3|b2,b3``: the ids of each group, which ends before the given places."""
-        name = self.names.__getitem__
-        a, b, parts, i, j = list(map(name, a)), list(map(name, b)), [], 0, 0
-        for k, m in zip(a_ends.tolist(), b_ends.tolist()):
-            parts.append((a[i] if k == i + 1 else ",".join(a[i:k])) + "|" + (b[j] if m == j + 1 else ",".join(b[j:m])))
-            i, j = k, m
-        return ";".join(parts)
+        parts = np.empty(len(a) + len(b), np.int64)
+        a_last, b_last = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        a_last[a_ends - 1] = b_last[b_ends - 1] = 1
+        # A token follows all tokens of earlier groups; B's also follow those of A in their own group
+        a_place = np.arange(len(a)) + np.repeat(np.r_[0, b_ends[:-1]], np.diff(a_ends, prepend=0))
+        b_place = np.arange(len(b)) + np.repeat(a_ends, np.diff(b_ends, prepend=0))
+        parts[a_place] = a + len(self.a_bytes) * a_last
+        parts[b_place] = b + len(self.b_bytes) * b_last + 2 * len(self.a_bytes)
+        return "".join(map(self.parts.__getitem__, parts.tolist()))[:-1]
 
 
 def shared_group_links(a_sizes: np.ndarray, b_sizes: np.ndarray):
