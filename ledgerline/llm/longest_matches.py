@@ -18,7 +18,7 @@ from ledgerline.llm.texts import text_udf
 #: How texts are split before encoding: contractions, letters, digits, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces whose ids, and pairs whose compatibility, a worker process remembers.
-CACHED_PIECES = 200_000
+CACHED_PIECES = 400_000
 CACHED_PAIRS = 200_000
 
 
