@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Plausible e-mail address: something, '@', something, '.', something, no spaces.
@@ -44,6 +44,46 @@ def _blank(c: Column) -> Column:
     return c.isNull() | (F.trim(c.cast("string")) == "")
 
 
+def _clashes(rows: DataFrame, unique: list[str], owner: str, order_by: list[str]) -> DataFrame:
+    """``rows`` with ``reason`` also set where a unique value belongs to an earlier accepted row.
+
+    Rows without a reason count in ``order_by`` order; a row is refused if an accepted one of another
+    ``owner`` came first with one of its values.  Refused rows block nobody, so in each pass the rows that no
+    open row precedes are accepted, and those that clash with them refused, until none is open.  There are
+    as many passes as the longest chain of rows that depend on each other, which is short in practice.
+    """
+    from ledgerline.operators.keys import _materialized, assign_keys
+    numbered = assign_keys(rows, "_seq", order_by)
+    own = F.col("_seq") if owner == "_seq" else F.col(owner)
+    open_ = _materialized(numbered.filter("reason is null").select("_seq", own.alias("_own"), *unique), "open_rows")
+    refused = []
+    while not open_.isEmpty():
+        free = open_
+        for c in unique:
+            first = open_.filter(F.col(c).isNotNull()).groupBy(c).agg(F.min(F.struct("_seq", "_own")).alias("_first"))
+            other = open_.join(first, c).filter(F.col("_own") != F.col("_first._own")).groupBy(c).agg(
+                F.min("_seq").alias("_other"))
+            free = free.join(first, c, "left").join(other, c, "left").filter(
+                F.col(c).isNull() | ((F.col("_own") == F.col("_first._own"))
+                                     & (F.col("_other").isNull() | (F.col("_seq") < F.col("_other"))))).drop("_first", "_other")
+        free = _materialized(free.select("_seq", "_own", *unique), "accepted_rows")
+        rest = open_.join(free.select("_seq"), "_seq", "left_anti")
+        for c in unique:
+            holder = free.filter(F.col(c).isNotNull()).groupBy(c).agg(F.min("_own").alias("_a"), F.max("_own").alias("_b"))
+            rest = rest.join(holder, c, "left").withColumn(
+                f"_c_{c}", (F.col("_a") != F.col("_own")) | (F.col("_b") != F.col("_own"))).drop("_a", "_b")
+        clash = F.coalesce(*[F.when(F.col(f"_c_{c}"), F.lit(f"duplicate_{c}")) for c in unique])
+        rest = _materialized(rest.withColumn("_clash", clash).select("_seq", "_own", *unique, "_clash"), "open_rows")
+        refused.append(rest.filter("_clash is not null").select("_seq", "_clash"))
+        open_ = rest.filter("_clash is null").drop("_clash")
+    if not refused:
+        return numbered.drop("_seq")
+    found = refused[0]
+    for part in refused[1:]:
+        found = found.unionByName(part)
+    return numbered.join(found, "_seq", "left").withColumn("reason", F.coalesce("reason", "_clash")).drop("_seq", "_clash")
+
+
 def check_constraints(rows: DataFrame, spec: TableSpec, parents: dict[str, DataFrame],
                       existing: DataFrame | None = None, order_by: list[str] | None = None) -> DataFrame:
     """Add ``accepted`` and ``reason`` (the first failing check) to each row.
@@ -52,8 +92,8 @@ def check_constraints(rows: DataFrame, spec: TableSpec, parents: dict[str, DataF
     (``invalid_<field>``), foreign keys (the spec's reason; a NULL required
     key fails too), uniqueness
     against the existing table and inside the batch (``duplicate_<field>``).
-    Of equal values in a batch, the first otherwise valid row in ``order_by``
-    order (by default, that of all columns) is accepted; invalid rows block nobody.
+    Rows with unique fields count in ``order_by`` order (by default, that of all columns): one is refused
+    only if an accepted row before it has one of its values; refused rows block nobody.
     """
     out = rows
     reasons: list[Column] = []
@@ -66,19 +106,17 @@ def check_constraints(rows: DataFrame, spec: TableSpec, parents: dict[str, DataF
         out = out.join(keys, out[c] == keys[f"_fk_{c}"], "left").drop(f"_fk_{c}")
         missing = F.col(f"_ok_{c}").isNull() & (F.col(c).isNotNull() | F.lit(required))
         reasons.append(F.when(missing, F.lit(why)))
-    for c in spec.unique:
-        valid = F.coalesce(*reasons, F.lit("")) == ""
-        first = Window.partitionBy(c, f"_v_{c}").orderBy(*(order_by or rows.columns))
-        out = out.withColumn(f"_v_{c}", valid).withColumn(f"_n_{c}", F.row_number().over(first))
-        clash = F.col(f"_n_{c}") > 1
-        if existing is not None:
+    if existing is not None:
+        for c in spec.unique:
             taken = existing.select(c).distinct().withColumn(f"_t_{c}", F.lit(True))
             out = out.join(taken, c, "left")
-            clash = clash | F.col(f"_t_{c}").isNotNull()
-        reasons.append(F.when(F.col(c).isNotNull() & clash, F.lit(f"duplicate_{c}")))
+            reasons.append(F.when(F.col(f"_t_{c}").isNotNull(), F.lit(f"duplicate_{c}")))
     reason = F.coalesce(*reasons) if reasons else F.lit(None).cast("string")
-    helper = [c for c in out.columns if c.startswith(("_ok_", "_n_", "_t_", "_v_"))]
-    return out.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).drop(*helper)
+    helper = [c for c in out.columns if c.startswith(("_ok_", "_t_"))]
+    out = out.withColumn("reason", reason).drop(*helper)
+    if spec.unique:
+        out = _clashes(out, spec.unique, "_seq", order_by or rows.columns)
+    return out.withColumn("accepted", F.col("reason").isNull())
 
 
 def insert_rows(table: DataFrame, rows: DataFrame, spec: TableSpec, parents: dict[str, DataFrame],
@@ -112,9 +150,10 @@ def patch_rows(table: DataFrame, patches: DataFrame, spec: TableSpec,
     Only the fields listed in ``set_fields`` change (an explicit NULL is
     applied).  A patch for an unknown id, one that sets a fixed field, or
     one that breaks a required field, an e-mail's syntax or, with ``parents``, a
-    foreign key is rejected.  Several patches of one id
-    apply in ``seq`` order when a ``seq`` column is given (the last wins per
-    field); otherwise at most one patch per id is expected.
+    foreign key is rejected.  Patches apply in ``seq`` order when a ``seq`` column is given, else in the order of
+    all their columns; the last wins per field.  A patch may not set a unique value (``duplicate_<field>``)
+    that another row of the table has, even if the batch changes that row, or that an earlier patch gives
+    to another row.
     """
     key = spec.key
     known = table.select(F.col(key).alias("_kid")).withColumn("_known", F.lit(True))
@@ -135,12 +174,21 @@ def patch_rows(table: DataFrame, patches: DataFrame, spec: TableSpec,
             p = p.join(keys, F.col(c) == F.col(f"_fk_{c}"), "left")
             reasons.append(F.when(F.array_contains("set_fields", c) & F.col(f"_fk_{c}").isNull()
                                   & (F.col(c).isNotNull() | F.lit(required)), F.lit(why)))
-    p = p.withColumn("reason", F.coalesce(*reasons)).drop("_known", *[f"_fk_{c}" for c in spec.foreign])
+    unique = [c for c in spec.unique if c in patches.columns]
+    for c in unique:
+        holder = table.filter(F.col(c).isNotNull()).groupBy(F.col(c).alias(f"_h_{c}")).agg(
+            F.min(key).alias(f"_a_{c}"), F.max(key).alias(f"_b_{c}"))
+        p = p.join(holder, F.array_contains("set_fields", c) & (F.col(c) == F.col(f"_h_{c}")), "left")
+        reasons.append(F.when((F.col(f"_a_{c}") != F.col(key)) | (F.col(f"_b_{c}") != F.col(key)), F.lit(f"duplicate_{c}")))
+    order = ["seq"] if "seq" in patches.columns else patches.columns
+    p = p.withColumn("reason", F.coalesce(*reasons)).drop(
+        "_known", *[f"_fk_{c}" for c in spec.foreign], *[f"_{x}_{c}" for c in unique for x in "hab"])
+    if unique:
+        sent = {f"_u_{c}": F.when(F.array_contains("set_fields", c), F.col(c)) for c in unique}
+        p = _clashes(p.withColumns(sent), list(sent), key, order).drop(*sent).withColumn(
+            "reason", F.regexp_replace("reason", "^duplicate__u_", "duplicate_"))
     good = p.where(F.col("reason").isNull())
-    if "seq" in good.columns:
-        order = F.col("seq")
-    else:
-        order = F.lit(0)
+    order = F.struct(*order)
     value_cols = [c for c in table.columns if c != key and c in patches.columns]
     agg = good.groupBy(key).agg(*[
         F.max_by(F.struct(F.lit(True).alias("set"), F.col(c).alias("v")),

@@ -145,17 +145,20 @@ def dim_date(orders: DataFrame, reviews: DataFrame, items: DataFrame) -> DataFra
     return cal.unionByName(unknown)
 
 
-def dim_customer(shoppers: DataFrame) -> DataFrame:
-    base = shoppers.select("customer_id", "customer_unique_id", "customer_city",
+def customer_rows(shoppers: DataFrame) -> DataFrame:
+    return shoppers.select("customer_id", "customer_unique_id", "customer_city",
                            "customer_state", "customer_zip_code_prefix")
-    return assign_keys(base, "customer_sk", ["customer_id"])
+
+
+def dim_customer(shoppers: DataFrame) -> DataFrame:
+    return assign_keys(customer_rows(shoppers), "customer_sk", ["customer_id"])
 
 
 def _positive_int_or_null(c: str) -> F.Column:
     return F.when(F.col(c) != 0, F.col(c).cast("int"))
 
 
-def dim_product(products: DataFrame, category_names: DataFrame) -> DataFrame:
+def product_rows(products: DataFrame, category_names: DataFrame) -> DataFrame:
     """Products with the English category and cleaned size columns.
 
     The translation table is made unique on its key before the join so that
@@ -163,18 +166,24 @@ def dim_product(products: DataFrame, category_names: DataFrame) -> DataFrame:
     """
     names = category_names.groupBy("product_category_name").agg(
         F.min("product_category_name_english").alias("product_category_name_english"))
-    base = products.join(names, "product_category_name", "left").select(
+    return products.join(names, "product_category_name", "left").select(
         "product_id", "product_category_name", "product_category_name_english",
         _positive_int_or_null("product_name_lenght").alias("product_name_length"),
         _positive_int_or_null("product_description_lenght").alias("product_description_length"),
         _positive_int_or_null("product_photos_qty").alias("product_photos_qty"),
         "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
-    return assign_keys(base, "product_sk", ["product_id"])
+
+
+def dim_product(products: DataFrame, category_names: DataFrame) -> DataFrame:
+    return assign_keys(product_rows(products, category_names), "product_sk", ["product_id"])
+
+
+def seller_rows(sellers: DataFrame) -> DataFrame:
+    return sellers.select("seller_id", "seller_city", "seller_state", "seller_zip_code_prefix")
 
 
 def dim_seller(sellers: DataFrame) -> DataFrame:
-    base = sellers.select("seller_id", "seller_city", "seller_state", "seller_zip_code_prefix")
-    return assign_keys(base, "seller_sk", ["seller_id"])
+    return assign_keys(seller_rows(sellers), "seller_sk", ["seller_id"])
 
 
 # ------------------------------------------------------------------ rollups

@@ -49,3 +49,23 @@ def test_delete_and_resolve(spark):
     tasks = spark.createDataFrame([(10, 1), (12, None), (11, 5)], "project_id bigint, assigned_to bigint")
     got = sorted((r.project_id, r.project_title, r.assignee_name) for r in C.resolve_names(tasks, _projects(spark), _users(spark)).collect())
     assert got == [(10, "P10", "Ann"), (11, "P11", "5"), (12, "12", "-")]
+
+
+def test_refused_rows_block_nobody(spark):
+    # The first "cy" has an e-mail address that is taken, so the second one may have the name.
+    new = spark.createDataFrame([(1, "cy", "ann@example.com"), (2, "cy", "cy@example.com"), (3, "di", "cy@example.com"),
+                                 (4, "di", "di@example.com"), (5, "cy", "new@example.com"), (6, "di", "di@example.com")],
+                                "n int, username string, email string")
+    checked = C.check_constraints(new, C.USERS, {}, _users(spark), ["n"])
+    assert {r.n: r.reason for r in checked.collect()} == {
+        1: "duplicate_email", 2: None, 3: "duplicate_email", 4: None, 5: "duplicate_username", 6: "duplicate_username"}
+
+
+def test_patches_keep_names_unique(spark):
+    patches = spark.createDataFrame(
+        [(1, 1, "bob", ["username"]), (2, 1, "kim", ["username"]), (3, 2, "kim", ["username"]), (4, 1, "kim", ["username"]),
+         (5, 2, "lee", ["username"]), (6, 2, "bob", ["username"]), (7, 1, "lee", [])],
+        "seq int, id bigint, username string, set_fields array<string>")
+    table, rejected = C.patch_rows(_users(spark), patches, C.USERS)
+    assert {r.seq: r.reason for r in rejected.collect()} == {1: "duplicate_username", 3: "duplicate_username"}
+    assert {r.id: r.username for r in table.collect()} == {1: "kim", 2: "bob"}
