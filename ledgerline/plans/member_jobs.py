@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from ledgerline.operators import scd
 from ledgerline.session import checkpoint_root
 from ledgerline.sources.catalog import ensure_database, replace_managed_table
+from ledgerline.sources.quoted_records import read_quoted_records
 from ledgerline.sources.tables import SCHEMAS, read_table
 
 DATABASE = "ledgerline_members"
 HISTORY_TABLE = f"{DATABASE}.member_history"
 DEFAULT_AS_OF = "2025-05-24"
+UPDATES_TABLE = f"{DATABASE}.member_updates"
 HISTORY_COLUMNS = [f.name for f in SCHEMAS["member_history"].fields]
+UPDATE_COLUMNS = [f.name for f in SCHEMAS["member_updates"].fields]
 
 
 def members_database(spark: SparkSession) -> str:
@@ -45,6 +48,15 @@ def merge_updates(spark: SparkSession, updates: DataFrame, as_of: str, table: st
     return replace_managed_table(spark, table, merged, "orc")
 
 
+def reload_updates(spark: SparkSession, path: str, table: str = UPDATES_TABLE) -> DataFrame:
+    """Replace the contents of the staged updates table with those of the CSV files at ``path``.
+
+    The table keeps its name and columns; readers see its old contents until the new ones are complete.
+    """
+    members_database(spark)
+    return replace_managed_table(spark, table, read_quoted_records(spark, path, UPDATE_COLUMNS), "orc")
+
+
 def run_member_seed_load(spark, root) -> DataFrame:
     return seed_history(spark, read_table(spark, root, "member_history"))
 

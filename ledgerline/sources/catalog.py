@@ -64,7 +64,8 @@ def replace_managed_table(spark: SparkSession, name: str, df: DataFrame, fmt: st
     The new version is written under a staging name first.  Only after that
     write has succeeded is the old table renamed aside (``<name>__old_<tag>``)
     and the staging table renamed to ``name``.  ``df`` may read ``name``
-    itself: its rows are fully written before the swap.  Earlier versions
+    itself: its rows are fully written before the swap.  If the new table cannot take
+    the name, the old one gets it back.  Earlier versions
     are kept for rollback; pruning them is left to the table's owner.
     """
     db, _, short = name.rpartition(".")
@@ -75,5 +76,10 @@ def replace_managed_table(spark: SparkSession, name: str, df: DataFrame, fmt: st
     existed = spark.catalog.tableExists(name)
     if existed:
         spark.sql(f"ALTER TABLE {_quote(name)} RENAME TO {_quote(previous)}")
-    spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {_quote(name)}")
+    try:
+        spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {_quote(name)}")
+    except Exception:
+        if existed:
+            spark.sql(f"ALTER TABLE {_quote(previous)} RENAME TO {_quote(name)}")
+        raise
     return spark.table(name)
