@@ -285,6 +285,26 @@ UNION ALL SELECT 'fact_orders', count(*) FROM shop_orders
 UNION ALL SELECT 'fact_order_items', count(*) FROM order_items
 """
 
+_CHECKS = {
+    "purchase_date": (_FO, "purchase_date_sk = -1"),
+    "no_payment": ("shop_orders", "order_id NOT IN (SELECT order_id FROM order_payments)"),
+    "no_items": ("shop_orders", "order_id NOT IN (SELECT order_id FROM order_items)"),
+    "no_review": ("shop_orders", "order_id NOT IN (SELECT order_id FROM order_reviews)"),
+    "value_mismatch": (_FO, "abs(coalesce(total_payment_value, 0) - coalesce(total_order_value, 0)) > 0.005"),
+    "status": ("shop_orders", "order_status NOT IN ('delivered', 'shipped', 'canceled', 'unavailable', 'invoiced', "
+                              "'processing', 'created', 'approved')"),
+    "delivery_date": (f"(SELECT * FROM {_FO} JOIN (SELECT order_id, order_status FROM shop_orders) USING (order_id) "
+                      "WHERE order_status = 'delivered')", "delivered_customer_date_sk = -1"),
+    "payment_type": ("order_payments", "payment_type NOT IN ('credit_card', 'boleto', 'voucher', 'debit_card', 'not_defined')"),
+    "orphan_item": ("order_items", "order_id NOT IN (SELECT order_id FROM shop_orders)"),
+    "unknown_product": ("order_items", "product_id NOT IN (SELECT product_id FROM products)"),
+    "unknown_seller": ("order_items", "seller_id NOT IN (SELECT seller_id FROM sellers)"),
+    "category": ("products", "coalesce(product_category_name, '') NOT IN (SELECT product_category_name FROM category_names)"),
+}
+WAREHOUSE_QUALITY_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS check_name, count(*) AS checked, count(*) FILTER (WHERE {failed}) AS failed FROM {table} AS t"
+    for name, (table, failed) in _CHECKS.items())
+
 WAREHOUSE_ORACLES = {
     "warehouse_date_bounds": WAREHOUSE_DATE_BOUNDS_SQL,
     "dim_date": DIM_DATE_SQL,
