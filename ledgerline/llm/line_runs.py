@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,7 @@ from ledgerline.llm.texts import WORD_PATTERN, numbered, text_udf, written
 
 MIN_WORDS = 50
 STRETCHES = "found array<struct<print:long,start:int,last:int,content:long>>"
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_FACTOR = 0x9E3779B97F4A7C15
 #: A word of a line with the space after it.
 _WORD = re.compile(WORD_PATTERN + r"[\x20\x09\x0B-\x0D]*")
 
@@ -24,8 +25,23 @@ def _word_hashes(data: bytes) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
 
 
-def _content(hashes: np.ndarray) -> int:
-    return xxh64_intdigest(hashes.tobytes()) >> 1
+@lru_cache(maxsize=2)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the factor and of its inverse, modulo 2 ** 64."""
+    return tuple(np.cumprod(np.r_[np.uint64(1), np.full(n - 1, f, np.uint64)]) for f in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
+
+
+class Spans:
+    """Hashes of any stretches of a text's words, each in constant time: equal words give equal hashes."""
+
+    def __init__(self, data: bytes):
+        hashes = _word_hashes(data)
+        self.n = len(hashes)
+        up, self.down = _powers(1 << max(10, self.n.bit_length()))
+        self.sums = np.r_[np.uint64(0), np.cumsum(hashes * up[:self.n])]
+
+    def hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return (self.sums[ends] - self.sums[starts]) * self.down[starts]
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -45,18 +61,16 @@ def stretches(data: bytes, min_words: int = MIN_WORDS) -> list[tuple[int, int, i
     equal prints wherever they stand.  Windows that start at the words ``start`` to ``last`` share a
     print; ``content`` is a hash of all their words.
     """
-    hashes = _word_hashes(data)
-    if len(hashes) < min_words:
+    words = Spans(data)
+    if words.n < min_words:
         return []
     size = max(1, min_words // 4)
-    grams = np.zeros(len(hashes) - size + 1, np.uint64)
-    for i in range(size):
-        grams = grams * _FACTOR + hashes[i:i + len(grams)]
-    prints = _lowest(grams, min_words - size + 1)
+    grams = np.arange(words.n - size + 1)
+    prints = _lowest(words.hash(grams, grams + size), min_words - size + 1)
     starts = np.flatnonzero(np.r_[True, prints[1:] != prints[:-1]])
     lasts = np.r_[starts[1:], len(prints)] - 1
-    return [(p, a, b, _content(hashes[a:b + min_words]))
-            for p, a, b in zip(prints[starts].view(np.int64).tolist(), starts.tolist(), lasts.tolist())]
+    return list(zip(prints[starts].view(np.int64).tolist(), starts.tolist(), lasts.tolist(),
+                    words.hash(starts, lasts + min_words).view(np.int64).tolist()))
 
 
 def _windows(min_words: int):
@@ -64,9 +78,9 @@ def _windows(min_words: int):
     def run(texts: pd.Series, chosen: pd.Series) -> pd.Series:
         found = []
         for data, spans in zip(texts, chosen):
-            hashes = _word_hashes(data)
-            found.append([{"start": i, "content": _content(hashes[i:i + min_words])}
-                          for span in spans for i in range(span["start"], span["last"] + 1)])
+            starts = np.concatenate([np.arange(span["start"], span["last"] + 1) for span in spans])
+            contents = Spans(data).hash(starts, starts + min_words).view(np.int64)
+            found.append([{"start": start, "content": content} for start, content in zip(starts.tolist(), contents.tolist())])
         return pd.Series(found)
 
     return F.pandas_udf(run, "array<struct<start:int,content:long>>").asNondeterministic()

@@ -67,10 +67,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 
     This cuts the lineage: later steps read files that every executor can reach, so losing an
-    executor never repeats the work before this point, and costly columns are computed once.
+    executor never repeats the work before this point, and costly columns are computed once.  Texts take
+    about half the space with this compression.
     """
     path = f"{job_folder(df.sparkSession, name)}/data"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
