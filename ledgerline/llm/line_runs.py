@@ -14,7 +14,7 @@ from xxhash import xxh64_intdigest
 from ledgerline.llm.texts import WORD_PATTERN, numbered, text_udf, written
 
 MIN_WORDS = 50
-STRETCHES = "found array<struct<print:long,start:int,last:int,content:long>>"
+STRETCHES = "print array<long>, start array<int>, last array<int>, content array<long>"
 _FACTOR = 0x9E3779B97F4A7C15
 #: A word of a line with the space after it.
 _WORD = re.compile(WORD_PATTERN + r"[\x20\x09\x0B-\x0D]*")
@@ -54,8 +54,8 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def stretches(data: bytes, min_words: int = MIN_WORDS) -> list[tuple[int, int, int, int]]:
-    """``(print, start, last, content)`` for all windows of ``min_words`` words, neighbours taken together.
+def stretches(data: bytes, min_words: int = MIN_WORDS) -> tuple[np.ndarray, ...]:
+    """Arrays of ``print``, ``start``, ``last`` and ``content`` for all windows of ``min_words`` words, neighbours taken together.
 
     The print of a window is the smallest hash of a few words in a row inside it, so equal windows have
     equal prints wherever they stand.  Windows that start at the words ``start`` to ``last`` share a
@@ -63,27 +63,31 @@ def stretches(data: bytes, min_words: int = MIN_WORDS) -> list[tuple[int, int, i
     """
     words = Spans(data)
     if words.n < min_words:
-        return []
+        return (np.zeros(0, np.int64),) * 4
     size = max(1, min_words // 4)
     grams = np.arange(words.n - size + 1)
     prints = _lowest(words.hash(grams, grams + size), min_words - size + 1)
     starts = np.flatnonzero(np.r_[True, prints[1:] != prints[:-1]])
     lasts = np.r_[starts[1:], len(prints)] - 1
-    return list(zip(prints[starts].view(np.int64).tolist(), starts.tolist(), lasts.tolist(),
-                    words.hash(starts, lasts + min_words).view(np.int64).tolist()))
+    return (prints[starts].view(np.int64), starts.astype(np.int32), lasts.astype(np.int32),
+            words.hash(starts, lasts + min_words).view(np.int64))
+
+
+def _exploded(*arrays: str) -> Column:
+    """One row for each place of equally long arrays."""
+    return F.explode(F.arrays_zip(*arrays)).alias("each")
 
 
 def _windows(min_words: int):
-    """A UDF from texts and some of their stretches to the ``(start, content)`` of each single window."""
-    def run(texts: pd.Series, chosen: pd.Series) -> pd.Series:
+    """A UDF from texts and some of their stretches to ``start`` and ``content`` of each single window."""
+    def run(texts: pd.Series, chosen: pd.Series) -> pd.DataFrame:
         found = []
         for data, spans in zip(texts, chosen):
-            starts = np.concatenate([np.arange(span["start"], span["last"] + 1) for span in spans])
-            contents = Spans(data).hash(starts, starts + min_words).view(np.int64)
-            found.append([{"start": start, "content": content} for start, content in zip(starts.tolist(), contents.tolist())])
-        return pd.Series(found)
+            starts = np.concatenate([np.arange(span["start"], span["last"] + 1, dtype=np.int32) for span in spans])
+            found.append((starts, Spans(data).hash(starts, starts + min_words).view(np.int64)))
+        return pd.DataFrame(found, columns=["start", "content"])
 
-    return F.pandas_udf(run, "array<struct<start:int,content:long>>").asNondeterministic()
+    return F.pandas_udf(run, "start array<int>, content array<long>").asNondeterministic()
 
 
 def cut_words(text: str, spans: list[tuple[int, int]]) -> tuple[str, int, int]:
@@ -134,8 +138,9 @@ def repeated_runs(docs: DataFrame, row: str, found: str, key: str = "doc_id", te
     def repeats() -> Column:
         return (F.col("row") != F.col("first.row")) | (F.col("start") >= F.col("first.start") + min_words)
 
-    marks = docs.select(F.col(row).alias("row"), F.col(key).alias("key"), F.explode(found).alias("f")).select(
-        "row", "key", "f.*")
+    marks = docs.select(F.col(row).alias("row"), F.col(key).alias("key"), 
+                        _exploded(*[f"{found}.{name}" for name in ("print", "start", "last", "content")])).select(
+        "row", "key", "each.*")
     shared = marks.groupBy("print").agg(
         F.count(F.lit(1)).alias("n"),
         ((F.min("content") != F.max("content")) | (F.max(F.col("last") - F.col("start")) >= min_words)).alias("mixed")
@@ -147,8 +152,8 @@ def repeated_runs(docs: DataFrame, row: str, found: str, key: str = "doc_id", te
     open_ = written(marks.filter("not whole and (mixed or row != first.row or start != first.start)")
                     .groupBy("row", "key").agg(F.collect_list(F.struct("start", "last")).alias("open")), "stretches")
     single = docs.select(F.col(row).alias("row"), F.col(text).cast("binary").alias("data")).join(open_, "row")
-    single = written(single.select("row", "key", F.explode(_windows(min_words)("data", "open")).alias("w"))
-                     .select("row", "key", "w.*"), "windows")
+    single = written(single.select("row", "key", _windows(min_words)("data", "open").alias("w"))
+                     .select("row", "key", _exploded("w.start", "w.content")).select("row", "key", "each.*"), "windows")
     first = written(single.groupBy("content").agg(_first(), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"),
                     "windows")
     end = (F.col("last") + min_words).alias("end")
@@ -167,9 +172,9 @@ def without_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "tex
     with null or repeated keys are documents of their own.  Existing columns of the added names are
     replaced.
     """
-    scan = text_udf(lambda: lambda data: (stretches(data, min_words),), STRETCHES)
+    scan = text_udf(lambda: lambda data: stretches(data, min_words), STRETCHES)
     docs = numbered(docs.drop("removed_lines", "removed_words").withColumn("_found", scan(F.col(text))))
-    runs = repeated_runs(docs, "_row", "_found.found", key, text, min_words).select(
+    runs = repeated_runs(docs, "_row", "_found", key, text, min_words).select(
         F.col("row").alias("_row"), F.col("runs").alias("_runs"))
     rest = F.pandas_udf(_without, "text string, lines int, words int").asNondeterministic()
     return (docs.drop("_found").join(runs, "_row", "left").withColumn("_rest", rest(F.col(text), F.col("_runs")))
