@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ledgerline.llm.texts import WORD_PATTERN, numbered, text_udf, written
+from ledgerline.llm.texts import WORD_PATTERN, numbered, spare_name, text_udf, written
 
 MIN_WORDS = 50
 STRETCHES = "print array<long>, start array<int>, last array<int>, content array<long>"
@@ -173,10 +173,12 @@ def without_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "tex
     replaced.
     """
     scan = text_udf(lambda: lambda data: stretches(data, min_words), STRETCHES)
-    docs = numbered(docs.drop("removed_lines", "removed_words").withColumn("_found", scan(F.col(text))))
-    runs = repeated_runs(docs, "_row", "_found", key, text, min_words).select(
-        F.col("row").alias("_row"), F.col("runs").alias("_runs"))
-    rest = F.pandas_udf(_without, "text string, lines int, words int").asNondeterministic()
-    return (docs.drop("_found").join(runs, "_row", "left").withColumn("_rest", rest(F.col(text), F.col("_runs")))
-            .withColumns({text: F.col("_rest.text"), "removed_lines": F.col("_rest.lines"),
-                          "removed_words": F.col("_rest.words")}).drop("_rest", "_row", "_runs"))
+    docs = docs.drop("removed_lines", "removed_words")
+    row, found, gone, rest = (spare_name(docs, name) for name in ("_row", "_found", "_runs", "_rest"))
+    docs = numbered(docs.withColumn(found, scan(F.col(text))), row)
+    runs = repeated_runs(docs, row, found, key, text, min_words).select(
+        F.col("row").alias(row), F.col("runs").alias(gone))
+    cut = F.pandas_udf(_without, "text string, lines int, words int").asNondeterministic()
+    return (docs.drop(found).join(runs, row, "left").withColumn(rest, cut(F.col(text), F.col(gone)))
+            .withColumns({text: F.col(f"{rest}.text"), "removed_lines": F.col(f"{rest}.lines"),
+                          "removed_words": F.col(f"{rest}.words")}).drop(rest, row, gone))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.texts import numbered, text_udf, written
+from ledgerline.llm.texts import numbered, spare_name, text_udf, written
 
 #: Lowest bit of each of the 32 two-bit segments.
 _LOW = 0x5555555555555555
@@ -168,7 +168,9 @@ def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "t
 
     Rows are told apart by a number of their own, so keys may be null or repeated.
     """
-    rows = numbered(docs)
-    places = rows.select(F.struct(F.isnull(key).alias("none"), F.col(key).alias("key"), "_row").alias("_place"), text)
-    others = near_duplicates(places, "_place", text, size, max_bits).filter("_place != component_id")
-    return rows.join(others.select("_place._row"), "_row", "left_anti").select(*docs.columns)
+    row = spare_name(docs, "_row")
+    rows = numbered(docs, row)
+    places = rows.select(F.struct(F.isnull(key).alias("none"), F.col(key).alias("key"), F.col(row).alias("row"))
+                         .alias("_place"), F.col(text).alias("text"))
+    others = near_duplicates(places, "_place", "text", size, max_bits).filter("_place != component_id")
+    return rows.join(others.select(F.col("_place.row").alias(row)), row, "left_anti").select(*docs.columns)

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.texts import written
+from ledgerline.llm.texts import spare_name, written
 
 MAX_PATTERNS = 20_000  # the flow is solved where the job starts, so their number is checked
 _LEVELS = (12, 12)     # bits of the seeded order that each pass over the sizes resolves
@@ -206,11 +206,13 @@ def mix_by_source(docs: DataFrame, size: Column, source: str = "source", key: st
 
     name = F.col(source).cast("string")
     mixed = mix(docs.drop("source_size", "target"), F.array(name), size, aim, key, passes=passes)
+    own = spare_name(mixed, "_source")
     table = F.broadcast(docs.sparkSession.createDataFrame(
-        [(s, *row) for s, row in found.items()], "_source string, source_size long, target double"))
-    return mixed.join(table, name.eqNullSafe(F.col("_source")), "left").drop("_source")
+        [(s, *row) for s, row in found.items()], f"{own} string, source_size long, target double"))
+    return mixed.join(table, name.eqNullSafe(F.col(own)), "left").drop(own)
 
 
 def repeated(mixed: DataFrame) -> DataFrame:
     """One row for every time the mix takes a document."""
-    return mixed.withColumn("_time", F.explode(F.array_repeat(F.lit(1), F.col("times")))).drop("_time")
+    time = spare_name(mixed, "_time")
+    return mixed.withColumn(time, F.explode(F.array_repeat(F.lit(1), F.col("times")))).drop(time)

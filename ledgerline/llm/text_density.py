@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.texts import text_udf
 
-TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
+#: A comment, declaration or tag.  One that is never closed ends where the next begins.
+TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^<>]*(?:>|(?=<)|$)|"
+                 r"<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|(?=<)|$)", re.DOTALL)
 HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is text up to their own end tag.
@@ -88,27 +90,54 @@ def parse(html: str) -> Node:
             at = end.start() if end else size
         if tag in RAW or tag not in VOID and not match[3].endswith("/") and child.depth < MAX_DEPTH:
             node = child
-    if at < size and not html.startswith("<", at):
-        node.parts.append(html[at:])
+    node.parts.append(html[at:])
     return root
 
 
-def _holds_article(node: Node) -> bool:
-    return any(isinstance(p, Node) and (p.tag in ("article", "main", "h1") or _holds_article(p)) for p in node.parts)
+def _aside(node: Node) -> bool:
+    """True for menus, forms, reader comments and other elements that are never part of an article."""
+    return node.tag in ASIDE or any(READERS.match(name) for name in node.names)
 
 
-def _furniture(node: Node) -> bool:
-    """True for menus, notices, adverts, reader comments and the like."""
-    if node.tag in ASIDE or any(READERS.match(name) for name in node.names):
-        return True
-    return (node.tag not in ("article", "main") and not _holds_article(node)
-            and any(not FURNITURE.isdisjoint(re.split(r"[-_]+", name)) for name in node.names))
+def _named_furniture(node: Node) -> list[Node]:
+    """The outermost blocks that a class, id or role calls an advert, notice, menu or the like."""
+    found = []
+    for part in node.parts:
+        if isinstance(part, Node):
+            named = part.tag not in ("article", "main") and any(
+                not FURNITURE.isdisjoint(re.split(r"[-_]+", name)) for name in part.names)
+            found += [part] if named else _named_furniture(part)
+    return found
+
+
+def _paragraphs(node: Node) -> int:
+    """Paragraphs and headings with text below a node."""
+    return sum((part.tag in ("p", "h1", "h2", "article", "main") and part.chars > 0) + _paragraphs(part)
+               for part in node.parts if isinstance(part, Node))
+
+
+def _drop_furniture(body: Node) -> None:
+    """Empty the blocks that are furniture by name, and count again.
+
+    A name alone does not decide: articles stand in blocks called "story related" or "notice-board" too.  A
+    block with several paragraphs stays if it has more text than all blocks without such a name together.
+    """
+    _count(body)
+    named = _named_furniture(body)
+    outside = body.chars - sum(node.chars for node in named)
+    for node in named:
+        if node.chars <= outside or _paragraphs(node) < 2:
+            node.parts = []
+        else:
+            _drop_furniture(node)
+    if named:
+        _count(body)
 
 
 def _count(node: Node, in_link: bool = False) -> None:
-    """Drop furniture, then sum characters and tags, and those in links, from the leaves up."""
+    """Drop what is never text, then sum characters and tags, and those in links, from the leaves up."""
     in_link = in_link or node.tag == "a"
-    node.parts = [p for p in node.parts if isinstance(p, str) or not _furniture(p)]
+    node.parts = [p for p in node.parts if isinstance(p, str) or not _aside(p)]
     node.chars = sum(len(p.strip()) for p in node.parts if isinstance(p, str))
     node.link_chars, node.tags, node.link_tags = node.chars * in_link, 0, 0
     for child in node.parts:
@@ -184,7 +213,7 @@ def _blocks(node: Node, blocks: list[list[str]]) -> None:
 def main_text(html: str) -> str:
     """The article of a page: its blocks in page order, joined by an empty line."""
     body = parse(html)
-    _count(body)
+    _drop_furniture(body)
     if not body.chars:
         return ""
     _weigh(body, body)

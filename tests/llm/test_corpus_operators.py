@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -358,3 +359,33 @@ def test_pipeline_keeps_one_of_each_group(spark, sf0001):
     assert groups.count() == groups.select("component_id").distinct().count()
     tokens = corpus_pipeline.run(spark, sf0001)
     assert tokens.filter("n_tokens != size(ids)").count() == 0 and tokens.count() > 0
+
+
+@pytest.mark.parametrize("name", ["story related", "content social-history", "post notice-board", "menu-of-the-week",
+                                  "banner-story"])
+def test_articles_in_blocks_named_like_furniture(name):
+    # A made-up page
+    words = ["This paragraph is long and goes on about one thing. " * 3, "And this one ends the article at length. " * 3]
+    page = (f"<div class=nav><a href=x>Home</a></div><div class='{name}'><p>{words[0]}</p><p>{words[1]}</p></div>"
+            "<div class='cookie-notice'><p>We use cookies on this site.</p></div>")
+    assert text_density.main_text(page) == "\n\n".join(w.strip() for w in words)
+
+
+def test_broken_tags():
+    assert text_density.main_text("<div><p>I like</p>this</div><3 for ever") == "I like\n\nthis\n\n<3 for ever"
+    start = time.perf_counter()
+    for broken in ("<a ", '<a "', "<!", "<div ", "</x>", "<a '\""):
+        text_density.main_text(broken * 50_000)
+    assert time.perf_counter() - start < 12
+
+
+def test_columns_named_like_helpers_stay(spark):
+    # Made-up rows
+    names = ["_row", "_found", "_runs", "_rest", "_source", "_time"]
+    rows = [(i, f"text {i} " * 30, "s", *range(len(names))) for i in range(4)]
+    table = spark.createDataFrame(rows, ", ".join(["doc_id long, text string, source string", *[f"{n} int" for n in names]]))
+    size = word_count(F.col("text"))
+    for df in (line_runs.without_repeated_runs(table), near_duplicates.without_near_duplicates(table),
+               source_mixing.repeated(source_mixing.mix_by_source(table, size))):
+        found = df.collect()
+        assert found and all([row[n] for n in names] == list(range(len(names))) for row in found)
