@@ -63,19 +63,18 @@ def text_udf(make: Callable[[], Callable], schema: str) -> Callable:
     return lambda text: udf(text.cast("binary"))
 
 
-def written(df: DataFrame, name: str, codec: str = "snappy") -> DataFrame:
+def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 
     This cuts the lineage: later steps read files that every executor can reach, so losing an
     executor never repeats the work before this point, and costly columns are computed once.
     """
     path = f"{job_folder(df.sparkSession, name)}/data"
-    df.write.option("compression", codec).option("parquet.compression.codec.zstd.level", "1").parquet(path)
+    df.write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", "1").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def numbered(df: DataFrame, row: str = "_row") -> DataFrame:
     """``df`` written once with a number of its own for every row, so that null and repeated keys do not
-    mix up rows.  The numbers are part of the written table and stay the same however often it is read.
-    Texts take about half the space with the compression used here."""
-    return written(df.withColumn(row, F.monotonically_increasing_id()), "rows", "zstd")
+    mix up rows.  The numbers are part of the written table and stay the same however often it is read."""
+    return written(df.withColumn(row, F.monotonically_increasing_id()), "rows")
