@@ -48,7 +48,7 @@ def _scored(pairs: DataFrame, queries: DataFrame, index: SimilarityIndex) -> Dat
     """
     shared = F.size(F.array_intersect("q_terms", "terms")).cast("long")
     return pairs.join(index.documents, "doc_id").join(queries, "query_id").withColumn("shared", shared).select(
-        "query_id", "doc_id", (F.col("shared") * F.col("shared") / F.col("n")).alias("weight"),
+        "query_id", "doc_id", "shared", (F.col("shared") * F.col("shared") / F.col("n")).alias("weight"),
         (F.col("shared") / F.sqrt(F.col("q_n") * F.col("n"))).alias("score"))
 
 
@@ -58,7 +58,7 @@ def _best(scored: DataFrame, n: int) -> DataFrame:
 
 
 def search_index(index: SimilarityIndex, tokens: DataFrame, n: int = 3) -> DataFrame:
-    """``(query_id, rank, doc_id, score)``: the ``n`` most similar indexed documents of each query, exactly.
+    """``(query_id, rank, doc_id, score, shared)``: the ``n`` most similar indexed documents of each query, exactly.
 
     Equal scores go by ascending id; documents that share no word have score 0 and fill remaining places.
     The documents with a query's rarest words are scored first.  The n-th best of them sets a floor: a
@@ -82,7 +82,8 @@ def search_index(index: SimilarityIndex, tokens: DataFrame, n: int = 3) -> DataF
     limits = known.join(floor, "query_id", "left").select("query_id", (
         F.col("known") + 1 - F.greatest(F.lit(1), F.ceil(F.coalesce("floor", F.lit(0.0)) - 1e-9))).alias("limit"))
     near = documents_with(words.join(limits, "query_id").filter(F.col("place") <= F.col("limit")))
-    found = _materialized(_best(_scored(near, queries, index), n).select("query_id", "doc_id", "weight", "score"), "matches")
+    found = _materialized(_best(_scored(near, queries, index), n).select(
+        "query_id", "doc_id", "shared", "weight", "score"), "matches")
     # The others share nothing; of the 2 n smallest ids, fewer than n can be among a query's matches if places remain
     spare = [row["doc_id"] for row in index.documents.select("doc_id").orderBy("doc_id").limit(2 * n).collect()]
     short = queries.select("query_id").join(
@@ -90,5 +91,6 @@ def search_index(index: SimilarityIndex, tokens: DataFrame, n: int = 3) -> DataF
         F.coalesce("found", F.lit(0)) < n)
     filler = short.select("query_id", F.explode(F.array(*map(F.lit, spare)).cast("array<bigint>")).alias("doc_id")).join(
         found.select("query_id", "doc_id"), ["query_id", "doc_id"], "left_anti")
-    every = found.unionByName(filler.withColumns({"weight": F.lit(0.0), "score": F.lit(0.0)}))
-    return _best(every, n).select("query_id", "rank", "doc_id", "score")
+    every = found.unionByName(filler.withColumns({
+        "shared": F.lit(0).cast("long"), "weight": F.lit(0.0), "score": F.lit(0.0)}))
+    return _best(every, n).select("query_id", "rank", "doc_id", "score", "shared")

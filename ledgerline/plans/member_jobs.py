@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import scd
+from ledgerline.operators.dated_history import dated_versions
 from ledgerline.session import checkpoint_root
 from ledgerline.sources.catalog import ensure_database, replace_managed_table
 from ledgerline.sources.quoted_records import read_quoted_records
@@ -57,6 +58,25 @@ def reload_updates(spark: SparkSession, path: str, table: str = UPDATES_TABLE) -
     return replace_managed_table(spark, table, read_quoted_records(spark, path, UPDATE_COLUMNS), "orc")
 
 
+def take_in_batches(spark: SparkSession, batches: DataFrame, table: str, rejects: str) -> DataFrame:
+    """Fit customer records into the dated history ``table``, whatever order they arrive in.
+
+    ``batches`` holds the update columns and ``Start_Date`` as text, for any number of dates.  The new history
+    is complete before it replaces the old one; the table is created if there is none.  Records without a
+    valid date go to the table ``rejects``, each once, however often it arrives.
+    """
+    members_database(spark)
+    start = scd.parse_start_date("Start_Date")
+    records = batches.where(start.isNotNull()).select(*UPDATE_COLUMNS, start.alias("Start_Date"))
+    refused = batches.where(start.isNull()).select(*UPDATE_COLUMNS, "Start_Date")
+    if spark.catalog.tableExists(rejects):
+        refused = refused.unionByName(spark.table(rejects))
+    if spark.catalog.tableExists(table):
+        records = records.unionByName(spark.table(table).select(*UPDATE_COLUMNS, "Start_Date"))
+    replace_managed_table(spark, rejects, refused.distinct(), "orc")
+    return replace_managed_table(spark, table, dated_versions(records), "orc")
+
+
 def run_member_seed_load(spark, root) -> DataFrame:
     return seed_history(spark, read_table(spark, root, "member_history"))
 

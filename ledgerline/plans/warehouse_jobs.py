@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.baskets import also_bought, live_purchases
 from ledgerline.plans import reports as R
 from ledgerline.plans import warehouse as W
 from ledgerline.session import checkpoint_root, job_folder
@@ -173,6 +174,12 @@ def run_customer_retention(spark, root) -> DataFrame:
     return R.customer_retention(lazy_warehouse(spark, root, items=False))
 
 
+def run_products_also_bought(spark, root, n: int = 5) -> DataFrame:
+    """For each product, the ``n`` others whose buyers overlap most with its own."""
+    s = W.load_sources(spark, root)
+    return also_bought(live_purchases(s["shop_orders"], s["order_items"], s["shoppers"]), n)
+
+
 def _built_table(spark, root, name: str) -> DataFrame:
     """A table as a full warehouse build writes it."""
     target = job_folder(spark, "warehouse")
