@@ -31,6 +31,12 @@ def windows(text: str) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, WINDOW + _REACH)[::WINDOW]
 
 
+def spread_windows(text: str, most: int = 6) -> np.ndarray:
+    """Up to ``most`` windows spread evenly over the text."""
+    rows = windows(text)
+    return rows[np.unique(np.linspace(0, len(rows) - 1, most).astype(int))]
+
+
 @dataclass
 class ByteNetwork:
     """``filters[k]`` weighs byte values at offset k, for every filter that is wider than k."""
@@ -60,9 +66,9 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def train(texts: list[str], labels: list[str], epochs: int = 8, batch: int = 64, rate: float = 0.01,
-          per_text: int = 6, seed: int = 7) -> ByteNetwork:
-    """Fit filters and output layer by Adam on windows spread evenly over each text."""
+def train(picked: list[np.ndarray], labels: list[str], epochs: int = 8, batch: int = 64, rate: float = 0.01,
+          seed: int = 7) -> ByteNetwork:
+    """Fit filters and output layer by Adam on the windows picked from each text."""
     languages = sorted(set(labels))
     random = np.random.default_rng(seed)
     total = FILTERS * len(WIDTHS)
@@ -75,12 +81,9 @@ def train(texts: list[str], labels: list[str], epochs: int = 8, batch: int = 64,
         table[0] = 0
     if len(languages) < 2:
         return net
-    picked = []
-    for text in texts:
-        rows = windows(text)
-        picked.append(rows[np.unique(np.linspace(0, len(rows) - 1, per_text).astype(int))])
     data = np.concatenate(picked)
-    target = np.repeat([languages.index(x) for x in labels], [len(rows) for rows in picked])
+    number = {language: i for i, language in enumerate(languages)}
+    target = np.repeat([number[x] for x in labels], [len(rows) for rows in picked])
     parts = [*net.filters, net.bias, net.dense, net.offset]
     first, second = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts]
     step = 0
@@ -114,22 +117,31 @@ def train(texts: list[str], labels: list[str], epochs: int = 8, batch: int = 64,
 
 
 def train_documents(docs: DataFrame, usable: Column, key: str = "doc_id", text: str = "text", lang: str = "lang",
-                    per_language: int = 400, max_languages: int = 200) -> ByteNetwork:
-    """Train on labelled documents that pass ``usable`` and hold a letter.
+                    per_language: int = 400, most: int = 80_000) -> ByteNetwork:
+    """Train on labelled documents that pass ``usable`` and hold a letter.  Every label is learned.
 
-    The sample is bounded: about ``per_language`` documents, those with the smallest key hashes, of
-    each of the ``max_languages`` most frequent labels, and six windows of each document.
+    The sample is bounded: about ``per_language`` documents of each label, those with the smallest key
+    hashes, or fewer with so many labels that this would be over ``most`` documents, and six windows of each.
     """
     labelled = docs.filter(usable & F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
         F.col(lang).cast("string").alias("_lang"), F.col(text).alias("_text"),
         ((F.xxhash64(F.col(key), F.lit(11)) % (1 << 30) + (1 << 30)) / float(1 << 31)).alias("_place"))
-    counts = labelled.groupBy("_lang").count().orderBy(F.desc("count"), "_lang").limit(max_languages).collect()
+    counts = labelled.groupBy("_lang").agg(F.count(F.lit(1)).alias("n"), F.min("_place").alias("first")).collect()
     if not counts:
         return train([], [])
-    share = F.create_map(*[x for row in counts for x in (F.lit(row["_lang"]), F.lit(per_language / row["count"]))])
-    sample = (labelled.filter(F.col("_place") < share[F.col("_lang")])
-              .orderBy("_place", "_text").limit(2 * per_language * len(counts)).collect())
-    return train([row["_text"] for row in sample], [row["_lang"] for row in sample])
+    share = min(per_language, max(1, most // len(counts)))
+    limits = docs.sparkSession.createDataFrame(
+        [(row["_lang"], max(share / row["n"], row["first"])) for row in counts], "_lang string, _limit double")
+
+    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield batch.map(lambda value: spread_windows(value).tobytes())
+
+    sample = (labelled.join(limits, "_lang").filter(F.col("_place") <= F.col("_limit"))
+              .select("_lang", "_place", F.xxhash64("_text").alias("_tie"), F.pandas_udf(cut, "binary")("_text").alias("_rows"))
+              .orderBy("_place", "_tie").limit(2 * share * len(counts)).collect())
+    return train([np.frombuffer(row["_rows"], np.uint8).reshape(-1, WINDOW + _REACH) for row in sample],
+                 [row["_lang"] for row in sample])
 
 
 def identify_language(docs: DataFrame, net: ByteNetwork, text: str = "text", into: str = "language") -> DataFrame:

@@ -46,7 +46,7 @@ def hilbert_keys(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
 def _curve(curve: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Projection and shift of a curve, the same wherever it is computed."""
     random = np.random.default_rng(100 + curve)
-    return np.linalg.qr(random.normal(size=(size, size)))[0][:, :DIMENSIONS], random.random(DIMENSIONS)
+    return np.linalg.qr(random.normal(size=(size, size)))[0][:, :DIMENSIONS], random.random(min(size, DIMENSIONS))
 
 
 def curve_keys(vectors: np.ndarray, curve: int, longest: float) -> np.ndarray:

@@ -7,6 +7,7 @@ import json
 import re
 import unicodedata
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import chain
 from operator import add
 
@@ -22,6 +23,8 @@ END = "</w>"
 _CONTROLS = re.compile("[\x1c-\x1f]")
 #: Words whose ids a worker process remembers.
 CACHED_WORDS = 500_000
+#: Symbols from which on a queue finds the next pair sooner than a search of all pairs.
+LONG_PART = 200
 
 
 def byte_characters() -> list[str]:
@@ -63,6 +66,8 @@ class Encoder(dict):
 
     def _merge(self, symbols: list[str]) -> list[int]:
         """Merge the pair of lowest rank, leftmost first, until no pair is left."""
+        if len(symbols) > LONG_PART:
+            return self._merge_queued(symbols)
         ranks, none = self.ranks, len(self.ranks)
         order = [ranks.get(pair, none) for pair in zip(symbols, symbols[1:])]
         while order and (best := min(order)) < none:
@@ -75,6 +80,26 @@ class Encoder(dict):
                 order[i] = ranks.get((symbols[i], symbols[i + 1]), none)
         return [self.ids[s] for s in symbols if s in self.ids]
 
+    def _merge_queued(self, symbols: list[str]) -> list[int]:
+        """The same merges from a queue of pairs, for parts too long to search again after each merge."""
+        ranks, end = self.ranks, len(symbols)
+        following, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        queue = [(ranks[pair], i, *pair) for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]
+        heapify(queue)
+        while queue:
+            _, i, left, right = heappop(queue)
+            j = following[i]
+            if symbols[i] != left or j == end or symbols[j] != right:
+                continue  # one of the two has been merged with another since
+            symbols[i], symbols[j] = left + right, ""
+            k = following[i] = following[j]
+            if k < end:
+                before[k] = i
+            for a, b in ((before[i], i), (i, k)):
+                if a >= 0 and b < end and (rank := ranks.get((symbols[a], symbols[b]))) is not None:
+                    heappush(queue, (rank, a, symbols[a], symbols[b]))
+        return [self.ids[s] for s in symbols if s in self.ids]
+
     def _piece(self, piece: str) -> list[int]:
         """Ids of one word: cut where symbols can never join, merge each part on its own."""
         symbols = list(piece if piece.isalpha() and piece.isascii() else

@@ -6,13 +6,15 @@ import re
 from itertools import count
 
 import numpy as np
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.texts import text_udf
 
-#: Marks that may end a line of prose.
-LINE_ENDS = tuple(mark.encode() for mark in (".", "!", "?", "…", ":", ";", ",", '"', "'", "”", "’", "»", ")", "]"))
+#: Marks that may end a line of prose: those below, and the ends of clauses and quotes in all other scripts.
+LINE_ENDS = frozenset(".!?…:;,\"')]") | frozenset(regex.findall(
+    r"[\p{Terminal_Punctuation}\p{Pe}\p{Pf}]", "".join(map(chr, [*range(0x80, 0xD800), *range(0xE000, 0x20000)]))))
 #: Lower-case phrases of notices that are not part of a text.
 NOTICES = tuple(phrase.encode() for phrase in (
     "all rights reserved", "licensed under", "released under the", "terms of use", "terms of service",
@@ -54,7 +56,8 @@ def repeated_words(words: list[bytes], size: int = 8) -> int:
 
 def failed_line(line: bytes, n_words: int, with_notices: bool) -> bool:
     """True if a line breaks the punctuation, navigation or boilerplate rule."""
-    if not line.rstrip().endswith(LINE_ENDS) and (n_words < 15 or b". " not in line):
+    last = line.rstrip()[-4:].decode(errors="ignore")[-1:]
+    if last not in LINE_ENDS and (n_words < 15 or b". " not in line):
         return True
     if 5 * len(MARK_RUNS.findall(line)) > n_words:
         return True

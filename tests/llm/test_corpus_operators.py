@@ -389,3 +389,43 @@ def test_columns_named_like_helpers_stay(spark):
                source_mixing.repeated(source_mixing.mix_by_source(table, size))):
         found = df.collect()
         assert found and all([row[n] for n in names] == list(range(len(names))) for row in found)
+
+
+def test_very_long_words_equal_the_library():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    library.no_truncation()
+    library.no_padding()
+    with open(path, encoding="utf-8") as file:
+        encoder = forced_splits.Encoder(file.read())
+    draw = random.Random(8)
+    words = ["a" * 5000, "ab" * 3000, "".join(draw.choices("aeinrst", k=20_000)), "é" * 999, "ha" * 50_000]
+    begun = time.perf_counter()
+    got = [encoder.encode(word) for word in words]
+    assert time.perf_counter() - begun < 5
+    assert got == [library.encode(word, add_special_tokens=False).ids for word in words]
+
+
+def test_sentences_of_other_scripts_are_prose():
+    for sentence in ("今天天气很好，我们去公园散步。", "यह एक छोटा वाक्य है।", "هل هذا سؤال؟", "「はい」", "Ça va »"):
+        assert not line_rules.failed_line(sentence.encode(), 4, True)
+    for fragment in ("首页", "home", "मेनू"):
+        assert line_rules.failed_line(fragment.encode(), 1, True)
+
+
+def test_nearest_of_short_vectors(spark):
+    rows = [(i, [float(i % 7 - 3), float(i % 5)]) for i in range(40)]
+    found = curve_neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"),
+                                     F.col("vec_id") % 20 == 0, k=5).collect()
+    for query in (0, 20):
+        score = {i: sum(a * b for a, b in zip(v, rows[query][1])) for i, v in rows if i != query}
+        assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == query] == sorted(
+            score, key=lambda i: (-score[i], i))[:5]
+
+
+def test_every_language_is_learned(spark):
+    # Made-up labels, one document each.
+    rows = [(i, f"text {i}", f"l{i:03}") for i in range(260)] + [(None, "more", "l000")]
+    net = byte_network.train_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.lit(True), most=90)
+    assert len(net.languages) == 260
