@@ -4,6 +4,7 @@ import math
 import random
 from fractions import Fraction
 
+from ledgerline.operators import baskets
 from ledgerline.operators.baskets import also_bought, live_purchases
 
 
@@ -38,3 +39,19 @@ def test_canceled_orders_and_unknown_customers_do_not_count(spark):
                                   "order_id string, product_id string")
     shoppers = spark.createDataFrame([("c1", "u"), ("c2", "u")], "customer_id string, customer_unique_id string")
     assert [tuple(r) for r in live_purchases(orders, items, shoppers).collect()] == [("b", "u")]
+
+
+def test_products_are_looked_up_only_for_buyers_of_many(spark, monkeypatch):
+    draw = random.Random(4)
+    purchases = {(f"p{draw.randrange(30):02}", f"b{draw.randrange(40)}") for _ in range(90)}
+    purchases |= {("popular", f"b{i}") for i in range(40)} | {(f"p{i:02}", "many") for i in range(12)}
+    frame = spark.createDataFrame(sorted(purchases), "product_id string, buyer string")
+    searched = []
+    search = baskets.search_index
+    monkeypatch.setattr(baskets, "search_index", lambda index, queries, n: searched.append(
+        queries.select("product_id").distinct().count()) or search(index, queries, n))
+    for many, products in ((200, []), (11, [12])):
+        monkeypatch.setattr(baskets, "MANY", many)
+        searched.clear()
+        assert sorted((*r[:4], round(r["score"], 12)) for r in also_bought(frame, 3).collect()) == plain_also_bought(purchases, 3)
+        assert searched == products
