@@ -52,3 +52,14 @@ def test_new_articles(spark, sf0001):
         sets.append({r.doc_id: set(r.tokens) for r in words.collect()})
     rows = run_new_article_matches(spark, sf0001).select("page_id", "rank", "similar_id", "score").collect()
     same(rows, plain_search(*sets, 3))
+
+
+def test_documents_are_looked_up_in_others(spark, monkeypatch):
+    rand = random.Random(6)
+    make = lambda size: {chr(97 + rand.randrange(26)) for _ in range(size)}
+    docs, queries = ({i: make(i % 9) for i in span} for span in (range(60), range(100, 130)))
+    frame = lambda sets: spark.createDataFrame([(i, sorted(w)) for i, w in sets.items()], "doc_id bigint, tokens array<string>")
+    for block in (7, 8192):
+        monkeypatch.setattr(text, "BLOCK_DOCS", block)
+        found = text.top_similar_in(frame(docs), frame(queries), 3)
+        same(found.select("query_id", "rank", "similar_id", "score").collect(), plain_search(docs, queries, 3))
