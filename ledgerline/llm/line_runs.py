@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from xxhash import xxh64_digest
 
 from ledgerline.llm.texts import WORD_PATTERN, numbered, spare_name, text_udf, written
 
@@ -21,8 +21,7 @@ _WORD = re.compile(WORD_PATTERN + r"[\x20\x09\x0B-\x0D]*")
 
 
 def _word_hashes(data: bytes) -> np.ndarray:
-    words = data.split()
-    return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
+    return np.frombuffer(b"".join(map(xxh64_digest, data.split())), ">u8").astype(np.uint64)
 
 
 @lru_cache(maxsize=2)
@@ -38,7 +37,8 @@ class Spans:
         hashes = _word_hashes(data)
         self.n = len(hashes)
         up, self.down = _powers(1 << max(10, self.n.bit_length()))
-        self.sums = np.r_[np.uint64(0), np.cumsum(hashes * up[:self.n])]
+        self.sums = np.zeros(self.n + 1, np.uint64)
+        np.cumsum(hashes * up[:self.n], out=self.sums[1:])
 
     def hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return (self.sums[ends] - self.sums[starts]) * self.down[starts]
@@ -67,8 +67,8 @@ def stretches(data: bytes, min_words: int = MIN_WORDS) -> tuple[np.ndarray, ...]
     size = max(1, min_words // 4)
     grams = np.arange(words.n - size + 1)
     prints = _lowest(words.hash(grams, grams + size), min_words - size + 1)
-    starts = np.flatnonzero(np.r_[True, prints[1:] != prints[:-1]])
-    lasts = np.r_[starts[1:], len(prints)] - 1
+    lasts = np.append(np.flatnonzero(prints[1:] != prints[:-1]), len(prints) - 1)
+    starts = np.append(0, lasts[:-1] + 1)
     return (prints[starts].view(np.int64), starts.astype(np.int32), lasts.astype(np.int32),
             words.hash(starts, lasts + min_words).view(np.int64))
 
@@ -79,45 +79,44 @@ def _exploded(*arrays: str) -> Column:
 
 
 def _windows(min_words: int):
-    """A UDF from texts and some of their stretches to ``start`` and ``content`` of each single window."""
-    def run(texts: pd.Series, chosen: pd.Series) -> pd.DataFrame:
+    """A UDF from texts and the places of some of their stretches to ``start`` and ``content`` of each single window."""
+    def run(texts: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
         found = []
-        for data, spans in zip(texts, chosen):
-            starts = np.concatenate([np.arange(span["start"], span["last"] + 1, dtype=np.int32) for span in spans])
+        for data, first, last in zip(texts, firsts, lasts):
+            sizes = last - first + 1
+            starts = np.arange(sizes.sum(), dtype=np.int32) + np.repeat(first - np.cumsum(sizes) + sizes, sizes).astype(np.int32)
             found.append((starts, Spans(data).hash(starts, starts + min_words).view(np.int64)))
         return pd.DataFrame(found, columns=["start", "content"])
 
     return F.pandas_udf(run, "start array<int>, content array<long>").asNondeterministic()
 
 
-def cut_words(text: str, spans: list[tuple[int, int]]) -> tuple[str, int, int]:
-    """``text`` without the words in ``spans``, and how many lines and words went.
+def cut_words(text: str, starts: np.ndarray, ends: np.ndarray) -> tuple[str, int, int]:
+    """``text`` without the words from ``starts`` to before ``ends``, and how many lines and words went.
 
     Lines that lose all their words go, with the blank lines between them; others keep the rest.
     """
-    lines = [_WORD.findall(line) for line in text.split("\n")]
-    edges = np.zeros(sum(map(len, lines)) + 1, np.int64)
-    for start, end in spans:
-        edges[start] += 1
-        edges[end] -= 1
-    gone = (np.cumsum(edges) > 0).tolist()  # one more than there are words, and never set there
-    kept, at = [], 0
-    for line, words in zip(text.split("\n"), lines):
-        mine = gone[at:at + len(words)]
-        at += len(words)
-        if all(mine) if words else at and gone[at - 1] and gone[at]:
+    lines = text.split("\n")
+    edge = np.cumsum([0] + [len(line.split()) for line in text.encode().split(b"\n")])
+    size = int(edge[-1]) + 1
+    gone = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size)) > 0  # never set at the end
+    lost = np.r_[0, np.cumsum(gone)][edge]
+    kept = []
+    for line, at, end, cut in zip(lines, edge.tolist(), edge[1:].tolist(), np.diff(lost).tolist()):
+        if cut == end - at if end > at else at and gone[at - 1] and gone[at]:
             continue
-        if any(mine):
+        if cut:
+            words, mine = _WORD.findall(line), gone[at:end].tolist()
             indent = line[:len(line) - sum(map(len, words))]
             line = indent + "".join(word for word, g in zip(words, mine) if not g)
             line = line.rstrip(" \t\v\f\r") if mine[-1] else line
         kept.append(line)
-    return "\n".join(kept), len(lines) - len(kept), sum(gone)
+    return "\n".join(kept), len(lines) - len(kept), int(lost[-1])
 
 
-def _without(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([(text, 0, 0) if spans is None else cut_words(text, [(s["start"], s["end"]) for s in spans])
-                         for text, spans in zip(texts, runs)], columns=["text", "lines", "words"])
+def _without(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([(text, 0, 0) if first is None else cut_words(text, first, end)
+                         for text, first, end in zip(texts, starts, ends)], columns=["text", "lines", "words"])
 
 
 def _first() -> Column:
@@ -152,7 +151,7 @@ def repeated_runs(docs: DataFrame, row: str, found: str, key: str = "doc_id", te
     open_ = written(marks.filter("not whole and (mixed or row != first.row or start != first.start)")
                     .groupBy("row", "key").agg(F.collect_list(F.struct("start", "last")).alias("open")), "stretches")
     single = docs.select(F.col(row).alias("row"), F.col(text).cast("binary").alias("data")).join(open_, "row")
-    single = written(single.select("row", "key", _windows(min_words)("data", "open").alias("w"))
+    single = written(single.select("row", "key", _windows(min_words)("data", "open.start", "open.last").alias("w"))
                      .select("row", "key", _exploded("w.start", "w.content")).select("row", "key", "each.*"), "windows")
     first = written(single.groupBy("content").agg(_first(), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"),
                     "windows")
@@ -179,6 +178,6 @@ def without_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "tex
     runs = repeated_runs(docs, row, found, key, text, min_words).select(
         F.col("row").alias(row), F.col("runs").alias(gone))
     cut = F.pandas_udf(_without, "text string, lines int, words int").asNondeterministic()
-    return (docs.drop(found).join(runs, row, "left").withColumn(rest, cut(F.col(text), F.col(gone)))
+    return (docs.drop(found).join(runs, row, "left").withColumn(rest, cut(F.col(text), F.col(f"{gone}.start"), F.col(f"{gone}.end")))
             .withColumns({text: F.col(f"{rest}.text"), "removed_lines": F.col(f"{rest}.lines"),
                           "removed_words": F.col(f"{rest}.words")}).drop(rest, row, gone))

@@ -160,6 +160,13 @@ def test_repeated_run_goes_up_to_its_last_short_line(spark):
     assert [got[i]["text"] for i in (1, 2, 3)] == [rows[0][1], "another end", lines[1]]
 
 
+def test_cutting_overlapping_spans_of_words():
+    text = "  a b\n\nc d\n\n e\tf g \nh"
+    for starts, ends, want in (([0, 1], [2, 4], ("\n e\tf g \nh", 3, 4)), ([1, 5], [2, 6], ("  a\n\nc d\n\n e\tg \nh", 0, 2)),
+                               ([0], [8], ("", 6, 8)), ([3], [3], (text, 0, 0))):
+        assert line_runs.cut_words(text, np.array(starts), np.array(ends)) == want
+
+
 def test_repeated_runs_with_null_and_repeated_keys(spark):
     passage, other = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
     rows = [(1, f"{passage}\nend"), (None, f"start\n{passage}"), (None, f"{other}\nmiddle\nclean"), (None, None),
