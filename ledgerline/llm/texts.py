@@ -37,10 +37,11 @@ def spare_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def text_udf(make: Callable[[], Callable], schema: str) -> Callable:
+def text_udf(make: Callable[[], Callable], schema: str, together: bool = False) -> Callable:
     """A pandas UDF from a text (as UTF-8 bytes, empty for null) to a struct of ``schema``.
 
-    ``make`` runs once per task and returns the function for one text, so it can prepare tables.
+    ``make`` runs once per task and returns the function for one text, so it can prepare tables; if ``together``,
+    that function takes a list of texts and returns a list of results.
     The UDF is marked nondeterministic so that selecting several fields of its result, or
     filtering on one, never evaluates it again.
     """
@@ -51,13 +52,13 @@ def text_udf(make: Callable[[], Callable], schema: str) -> Callable:
         for batch in batches:
             rows, size = [], 0
             for data in batch:
-                rows.append(function(data or b""))
+                rows.append(data or b"" if together else function(data or b""))
                 size += len(data or b"")
                 if len(rows) == PART or size > PART_BYTES:  # results can be larger than the texts
-                    yield pd.DataFrame(rows, columns=names)
+                    yield pd.DataFrame(function(rows) if together else rows, columns=names)
                     rows, size = [], 0
             if rows:
-                yield pd.DataFrame(rows, columns=names)
+                yield pd.DataFrame(function(rows) if together else rows, columns=names)
 
     udf = F.pandas_udf(run, schema).asNondeterministic()
     return lambda text: udf(text.cast("binary"))

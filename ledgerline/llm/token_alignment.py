@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +21,13 @@ from ledgerline.llm.texts import numbered, spare_name, text_udf
 SPACE = "▁"
 #: Tokens whose links are computed at a time.
 ROWS = 100_000
+#: A word with the white space before it, and after it at the end of a text.  Words end only before a space or a line
+#: feed that follows a visible character; there both tokenizers end a token, whatever stands around it.
+WORDS = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*(?:\s+\Z)?")
+#: New words that are aligned side by side; the pieces of much longer texts take more time for each word.
+WORDS_AT_ONCE = 1000
+#: Characters of the words whose alignment a worker process remembers.
+REMEMBERED = 1_000_000
 
 
 class Incidence(NamedTuple):
@@ -103,6 +112,8 @@ class Aligner:
         # The text of each id with each sign that may follow: within and after A's and B's part of a group
         self.parts = [f"{i}{sign}" for ids, last in ((self.a_bytes, "|"), (self.b_bytes, ";"))
                       for sign in (",", last) for i in range(len(ids))]
+        self.by_word = not any(re.search(f"[^{SPACE}][{SPACE}\n]", self.b.id_to_piece(i)) for i in range(len(self.b)))
+        self.known, self.held = {}, 0
 
     @staticmethod
     def _piece_bytes(piece: str, is_byte: bool) -> bytes:
@@ -117,11 +128,46 @@ class Aligner:
                 return self.a.encode_to_numpy(" " + text).astype(np.int64), np.array(b)
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def align(self, data: bytes) -> tuple[int, int, int, str, np.ndarray]:
-        """Token counts, number of groups, the groups as text, and a code for each link of tokens that end together."""
+    def align(self, texts: list[bytes]) -> list[tuple[int, int, int, str, np.ndarray]]:
+        """For each text, token counts, number of groups, the groups as text, and a code for each link of tokens that
+        end together.
+
+        Words that were not met lately are aligned side by side, once for all texts.
+        """
+        cut = []
+        for data in texts:
+            text = " " + data.decode(errors="replace")
+            cut.append(WORDS.findall(text) if self.by_word and SPACE not in text and "\ufffd" not in text else [])
+        if self.held > REMEMBERED:
+            self.known, self.held = {}, 0
+        new = []
+        for word in dict.fromkeys(chain.from_iterable(cut)):
+            if word not in self.known:
+                new += [word, "\na"] if word[-1].isspace() else [word]
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            part = [" a", *new[start:start + WORDS_AT_ONCE]]  # B adds a space by itself, but not every word begins with one
+            self.known.update(zip(part, self.stretches("".join(part)[1:].encode(), [len(w.encode()) for w in part])))
+            self.held += sum(map(len, part))
+        return [self.joined([*map(self.known.get, words)], data) for words, data in zip(cut, texts)]
+
+    def joined(self, found: list, data: bytes) -> tuple[int, int, int, str, np.ndarray]:
+        """The alignment of a text from those of its words, or from the whole text if a word has none."""
+        if not found or None in found:
+            found = self.stretches(data, [len(data) + 1])
+        if not found:
+            return 0, 0, 0, "", np.zeros(0, np.int64)
+        n_a, n_b, groups, codes = zip(*found)
+        codes = np.frombuffer(b"".join(codes), np.int64)
+        return sum(n_a), sum(n_b), len(codes), "".join(groups)[:-1], codes
+
+    def stretches(self, data: bytes, lengths: list[int]) -> list[tuple[int, int, str, bytes]]:
+        """Token counts, groups and link codes of each stretch of a text after one space; none if B changes a byte.
+
+        Both tokenizers must end a token where a stretch ends.
+        """
         a, b = self.tokens(data)
         if not len(a):
-            return 0, 0, 0, "", np.zeros(0, np.int64)
+            return []
         a_lengths, b_lengths = self.a_lengths[a], self.b_lengths[b]
         a_ends, b_ends = np.cumsum(a_lengths), np.cumsum(b_lengths)
         last = []
@@ -129,11 +175,16 @@ class Aligner:
             together = a_ends[i] == b_ends[j]
             last.append((i[together], j[together]))
         i, j = map(np.concatenate, zip(*last))
-        return (len(a), len(b), len(i), self.groups(a, b, i + 1, j + 1),
-                a[i] * len(self.b_bytes) + b[j])
-
-    def groups(self, a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> str:
-        """``a1,a2|b1;a3|b2,b3``: the ids of each group, which ends before the given places."""
+        parts, codes = self.groups(a, b, i + 1, j + 1), (a[i] * len(self.b_bytes) + b[j]).tobytes()
+        ends, found, before = np.cumsum(lengths), [], (0, 0, 0)
+        for after in zip(*((np.searchsorted(x, ends) + 1).tolist() for x in (a_ends, b_ends, a_ends[i]))):
+            (a_from, b_from, start), (a_to, b_to, end) = before, after
+            found.append((a_to - a_from, b_to - b_from, "".join(parts[a_from + b_from:a_to + b_to]), codes[8 * start:8 * end]))
+            before = after
+        return found
+
+    def groups(self, a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> list[str]:
+        """``a1,a2|b1;a3|b2,b3;`` token by token: the ids of each group, which ends before the given places."""
         parts = np.empty(len(a) + len(b), np.int64)
         a_last, b_last = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
         a_last[a_ends - 1] = b_last[b_ends - 1] = 1
@@ -142,7 +193,7 @@ class Aligner:
         b_place = np.arange(len(b)) + np.repeat(a_ends, np.diff(b_ends, prepend=0))
         parts[a_place] = a + len(self.a_bytes) * a_last
         parts[b_place] = b + len(self.b_bytes) * b_last + 2 * len(self.a_bytes)
-        return "".join(map(self.parts.__getitem__, parts.tolist()))[:-1]
+        return [*map(self.parts.__getitem__, parts.tolist())]
 
 
 def shared_group_links(a_sizes: np.ndarray, b_sizes: np.ndarray):
@@ -179,7 +230,7 @@ def align_documents(docs: DataFrame, first: str, second: str, text: str = "text"
     with open(second, "rb") as file:
         b = file.read()
     schema = "n_a long, n_b long, n_groups long, groups string, links array<long>"
-    return docs.withColumn(into, text_udf(lambda: shared_aligner(a, b).align, schema)(F.col(text)))
+    return docs.withColumn(into, text_udf(lambda: shared_aligner(a, b).align, schema, together=True)(F.col(text)))
 
 
 def score_links(aligned: DataFrame, key: str, second_size: int, links: str = "links") -> DataFrame:

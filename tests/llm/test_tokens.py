@@ -101,6 +101,24 @@ def test_alignment_equals_comparing_all_ends(spark):
     assert corpus_jobs.align_tokens(docs.limit(0)).count() == 0
 
 
+def test_repeated_words_are_aligned_once(monkeypatch):
+    with open(path("byte_bpe_50k.json"), encoding="utf-8") as a, open(path("piece_bpe_32k.model"), "rb") as b:
+        aligner = token_alignment.Aligner(a.read(), b.read())
+    plain = lambda rows: [(*row[:4], row[4].tolist()) for row in rows]
+    data = [(t or "").encode() for t in texts() + ["one  two\n", "two\n", "two\n \n one", "two one \t", "one\x85 two"]]
+    whole = plain(aligner.joined([], text) for text in data)
+    for words, remembered in ((1000, 1_000_000), (2, 50)):
+        monkeypatch.setattr(token_alignment, "WORDS_AT_ONCE", words)
+        monkeypatch.setattr(token_alignment, "REMEMBERED", remembered)
+        assert plain(aligner.align(data)) == plain(aligner.align(data)) == whole
+    monkeypatch.undo()
+    aligner.align([b"the first text"])
+    encoded = []
+    monkeypatch.setattr(aligner, "tokens", lambda text, tokens=aligner.tokens: encoded.append(text) or tokens(text))
+    aligner.align([b"the first text", b"text the new text new"])
+    assert encoded == [b"a new"]
+
+
 def test_products_of_incidence_matrices():
     import numpy as np
     rand = np.random.default_rng(1)
