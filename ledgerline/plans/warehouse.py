@@ -9,7 +9,7 @@ Grain and keys:
   dimensions (payment types, order statuses) are literal rows and are
   resolved in the facts with literal maps, so they never need a join.
 
-Scale notes: the three rollups and the orders table are all hash-partitioned
+Scale notes: the three rollups and the keyed orders are all hash-partitioned
 on ``order_id``, so the left joins that assemble ``fact_orders`` run without
 further exchanges.  Customer, product and seller dimensions grow with the
 data and are joined by sort-merge; adaptive execution turns a join into a
@@ -234,6 +234,28 @@ def latest_review(reviews: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------------- facts
 
+def order_columns(orders: DataFrame) -> DataFrame:
+    """The orders' own share of their facts: ids, and numbers in place of texts and dates.
+
+    Computed before any join, so that the joins move short rows.
+    """
+    return orders.select(
+        "order_id", "customer_id", status_key(F.col("order_status")).alias("order_status_sk"),
+        date_key("order_purchase_timestamp").alias("purchase_date_sk"),
+        date_key("order_approved_at").alias("approved_date_sk"),
+        date_key("order_delivered_carrier_date").alias("delivered_carrier_date_sk"),
+        date_key("order_delivered_customer_date").alias("delivered_customer_date_sk"),
+        date_key("order_estimated_delivery_date").alias("estimated_delivery_date_sk"),
+        days_between("order_purchase_timestamp", "order_delivered_customer_date").cast("int").alias("shipping_days"),
+        is_late("order_delivered_customer_date", "order_estimated_delivery_date").alias("is_late_delivery"))
+
+
+def item_columns(items: DataFrame) -> DataFrame:
+    """The items' own share of their facts, with a number in place of the date."""
+    return items.select("order_id", F.col("order_item_id").cast("int"), "product_id", "seller_id",
+                        date_key("shipping_limit_date").alias("shipping_limit_date_sk"), "price", "freight_value")
+
+
 def fact_orders(orders: DataFrame, payments: DataFrame, items: DataFrame, reviews: DataFrame,
                 customers: DataFrame | None, natural_keys: bool = False) -> DataFrame:
     """Order-grain fact.  ``customers`` is ``dim_customer`` (None skips the key).
@@ -242,29 +264,26 @@ def fact_orders(orders: DataFrame, payments: DataFrame, items: DataFrame, review
     plan can join customer attributes directly instead of computing
     surrogate keys only to join them back.
     """
+    return join_order_facts(order_columns(orders), payments, items, reviews, customers, natural_keys)
+
+
+def join_order_facts(orders: DataFrame, payments: DataFrame, items: DataFrame, reviews: DataFrame,
+                     customers: DataFrame | None, natural_keys: bool = False) -> DataFrame:
+    """``fact_orders`` from the ``order_columns`` of the orders."""
     pay = payment_summary(payments).withColumn("_has_pay", F.lit(True))
     itm = item_rollup(items).withColumn("_has_items", F.lit(True))
     rev = latest_review(reviews).withColumn("_has_review", F.lit(True))
-    o = orders.alias("o")
-    joined = o.join(pay, "order_id", "left").join(itm, "order_id", "left").join(rev, "order_id", "left")
-    if customers is not None:
-        joined = joined.join(customers.select("customer_id", "customer_sk"), "customer_id", "left")
-        customer_sk = F.col("customer_sk")
-    else:
-        customer_sk = F.lit(None).cast("bigint")
+    # The customer's key first: the joins on order_id then do without the longer customer_id.
+    keyed = _with_key(orders, customers, "customer_id", "customer_sk")
+    joined = keyed.join(pay, "order_id", "left").join(itm, "order_id", "left").join(rev, "order_id", "left")
     has_pay, has_items = F.col("_has_pay").isNotNull(), F.col("_has_items").isNotNull()
     price = F.when(has_items, F.col("total_items_price")).otherwise(F.lit(0.0))
     freight = F.when(has_items, F.col("total_freight_value")).otherwise(F.lit(0.0))
     return joined.select(
-        F.col("order_id"),
-        customer_sk.cast("bigint").alias("customer_sk"),
-        status_key(F.col("order_status")).alias("order_status_sk"),
+        "order_id", "customer_sk", "order_status_sk",
         payment_type_key(F.col("primary_payment_type")).alias("primary_payment_type_sk"),
-        date_key("order_purchase_timestamp").alias("purchase_date_sk"),
-        date_key("order_approved_at").alias("approved_date_sk"),
-        date_key("order_delivered_carrier_date").alias("delivered_carrier_date_sk"),
-        date_key("order_delivered_customer_date").alias("delivered_customer_date_sk"),
-        date_key("order_estimated_delivery_date").alias("estimated_delivery_date_sk"),
+        "purchase_date_sk", "approved_date_sk", "delivered_carrier_date_sk", "delivered_customer_date_sk",
+        "estimated_delivery_date_sk",
         F.when(has_pay, F.col("total_payment_value")).otherwise(F.lit(0.0)).cast("double").alias("total_payment_value"),
         F.when(has_pay, F.col("num_payment_methods")).otherwise(F.lit(0)).cast("bigint").alias("num_payment_methods"),
         F.when(has_pay, F.col("max_installments")).otherwise(F.lit(0)).cast("int").alias("max_installments"),
@@ -273,8 +292,7 @@ def fact_orders(orders: DataFrame, payments: DataFrame, items: DataFrame, review
         (F.coalesce(price, F.lit(0.0)) + F.coalesce(freight, F.lit(0.0))).cast("double").alias("total_order_value"),
         F.when(has_items, F.col("num_items")).otherwise(F.lit(0)).cast("bigint").alias("num_items"),
         F.when(has_items, F.col("num_distinct_sellers")).otherwise(F.lit(0)).cast("bigint").alias("num_distinct_sellers"),
-        days_between("order_purchase_timestamp", "order_delivered_customer_date").cast("int").alias("shipping_days"),
-        is_late("order_delivered_customer_date", "order_estimated_delivery_date").alias("is_late_delivery"),
+        "shipping_days", "is_late_delivery",
         F.col("review_score").cast("int").alias("review_score"),
         F.when(F.col("_has_review").isNotNull(), 1).otherwise(0).cast("int").alias("has_review"),
         F.lit(1).cast("int").alias("order_count"),
@@ -282,35 +300,36 @@ def fact_orders(orders: DataFrame, payments: DataFrame, items: DataFrame, review
     )
 
 
+def _with_key(rows: DataFrame, dimension: DataFrame | None, natural: str, key: str) -> DataFrame:
+    """``rows`` with the surrogate key of their ``natural`` id; NULL without a dimension."""
+    if dimension is None:
+        return rows.withColumn(key, F.lit(None).cast("bigint"))
+    return rows.join(dimension.select(natural, F.col(key).cast("bigint")), natural, "left")
+
+
 def fact_order_items(items: DataFrame, orders: DataFrame, customers: DataFrame | None,
                      products: DataFrame | None, sellers: DataFrame | None, natural_keys: bool = False) -> DataFrame:
     """Item-grain fact; orphan items (no order) are kept with processing's status.
 
     With ``natural_keys`` it also carries ``product_id`` and ``seller_id``.
     """
-    o = orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp",
-                      F.lit(True).alias("_has_order"))
-    joined = items.join(o, "order_id", "left")
-    keys = {}
-    if customers is not None:
-        joined = joined.join(customers.select("customer_id", "customer_sk"), "customer_id", "left")
-        keys["customer_sk"] = F.col("customer_sk")
-    if products is not None:
-        joined = joined.join(products.select("product_id", "product_sk"), "product_id", "left")
-        keys["product_sk"] = F.col("product_sk")
-    if sellers is not None:
-        joined = joined.join(sellers.select("seller_id", "seller_sk"), "seller_id", "left")
-        keys["seller_sk"] = F.col("seller_sk")
-    null_key = F.lit(None).cast("bigint")
+    keyed = _with_key(order_columns(orders), customers, "customer_id", "customer_sk")
+    return join_item_facts(item_columns(items), keyed, products, sellers, natural_keys)
+
+
+def join_item_facts(items: DataFrame, orders: DataFrame, products: DataFrame | None, sellers: DataFrame | None,
+                    natural_keys: bool = False) -> DataFrame:
+    """``fact_order_items`` from the ``item_columns`` of the items and the facts of their orders.
+
+    Each join replaces an id with its key, so every next one moves shorter rows.
+    """
+    keyed = _with_key(_with_key(items, products, "product_id", "product_sk"), sellers, "seller_id", "seller_sk")
+    joined = keyed.join(orders.select("order_id", "customer_sk", "order_status_sk", "purchase_date_sk"), "order_id", "left")
     return joined.select(
-        F.col("order_id"), F.col("order_item_id").cast("int"),
-        keys.get("customer_sk", null_key).cast("bigint").alias("customer_sk"),
-        keys.get("product_sk", null_key).cast("bigint").alias("product_sk"),
-        keys.get("seller_sk", null_key).cast("bigint").alias("seller_sk"),
-        status_key(F.col("order_status")).alias("order_status_sk"),
-        date_key("order_purchase_timestamp").alias("purchase_date_sk"),
-        date_key("shipping_limit_date").alias("shipping_limit_date_sk"),
-        F.col("price"), F.col("freight_value"),
+        "order_id", "order_item_id", "customer_sk", "product_sk", "seller_sk",
+        F.coalesce("order_status_sk", F.lit(PROCESSING_SK)).alias("order_status_sk"),
+        F.coalesce("purchase_date_sk", F.lit(-1)).alias("purchase_date_sk"),
+        "shipping_limit_date_sk", "price", "freight_value",
         (F.coalesce(F.col("price"), F.lit(0.0)) + F.coalesce(F.col("freight_value"), F.lit(0.0)))
         .alias("total_item_value"),
         F.lit(1).cast("int").alias("item_count"),
@@ -355,8 +374,8 @@ def build_warehouse(spark: SparkSession, sources: dict[str, DataFrame], target_r
         fact_orders(s["shop_orders"], s["order_payments"], s["order_items"], s["order_reviews"],
                     written["dim_customer"]), "fact_orders")
     written["fact_order_items"] = write(
-        fact_order_items(s["order_items"], s["shop_orders"], written["dim_customer"],
-                         written["dim_product"], written["dim_seller"]), "fact_order_items")
+        join_item_facts(item_columns(s["order_items"]), written["fact_orders"],
+                        written["dim_product"], written["dim_seller"]), "fact_order_items")
     counts = table_row_counts({name: written[name] for name in WAREHOUSE_TABLES})
     # Count the written files, then publish the version by appending a pointer record.
     rows = counts.collect()

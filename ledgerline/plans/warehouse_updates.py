@@ -1,7 +1,7 @@
 """Keep an order warehouse up to date without rebuilding it.
 
 The warehouse is a folder of table parts and a list of versions.  A version names the parts of every table;
-facts have one part for each month of purchase.  An update finds the orders whose source rows differ from
+facts have parts for each month of purchase.  An update finds the orders whose source rows differ from
 those last loaded, computes the facts of these orders alone, and rewrites only the months they fall in.  All
 other months, and all surrogate keys already given, stay as they are.  The version is added to the list when
 every table is complete, so readers never see a half-finished update.
@@ -12,7 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.keys import assign_keys
@@ -22,6 +22,7 @@ from ledgerline.streaming.batch_output import exists
 VERSIONS = "version string, published_ms bigint, parts array<struct<table:string,month:int,path:string>>"
 ORDER_TABLES = ["shop_orders", "order_items", "order_payments", "order_reviews"]
 FACTS = ["fact_orders", "fact_order_items"]
+MARKS = "order_key_marks"
 
 
 def _versions(root: str) -> str:
@@ -47,26 +48,56 @@ def stored_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: _table(spark, parts, name) for name in W.WAREHOUSE_TABLES}
 
 
+def _checksums(*columns: str) -> list[Column]:
+    """Two sums over the hashes of rows, equal for equal rows in any sequence.
+
+    Sums, unlike exclusive or, also tell a row from three copies of it.  The hash skips NULLs, so it also takes
+    where they are.  Its halves are summed apart, as whole hashes would overflow.
+    """
+    row = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+    return [F.sum(F.shiftright(row, 32)).alias("high"), F.sum(row.bitwiseAND(F.lit(0xFFFFFFFF))).alias("low")]
+
+
 def order_marks(sources: dict[str, DataFrame]) -> DataFrame:
-    """``(order_id, mark)``: a checksum of all source rows of each order, whatever their sequence."""
+    """``(order_key, mark)``: a checksum of all source rows of each order, whatever their sequence.
+
+    The key is a hash of the order's id, a quarter of its size.  Orders that share a key also share a mark, so
+    they are computed anew together.
+    """
     marks = None
     for name in ORDER_TABLES:
         columns = sorted(sources[name].columns)
-        row = sources[name].select("order_id", F.xxhash64(F.lit(name), *columns).cast("decimal(20,0)").alias("h"))
+        row = sources[name].select(_order_key(), F.xxhash64(
+            F.lit(name), *columns, *[F.col(c).isNull() for c in columns]).alias("row"))
         marks = row if marks is None else marks.unionByName(row)
-    # Sums, unlike exclusive or, also tell a row from three copies of it
-    return marks.groupBy("order_id").agg(F.sum("h").alias("mark"))
+    return marks.groupBy("order_key").agg(F.xxhash64(*_checksums("row")).alias("mark"))
+
+
+def _order_key() -> Column:
+    return F.xxhash64("order_id").alias("order_key")
+
+
+def _of_orders(rows: DataFrame, orders: DataFrame, how: str) -> DataFrame:
+    """The ``rows`` whose order is (``left_semi``) or is not (``left_anti``) among the keys in ``orders``."""
+    return rows.join(orders, F.xxhash64(rows["order_id"]) == orders["order_key"], how)
+
+
+def same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two tables hold the same rows, by their number and checksums; no row is moved."""
+    first, second = (df.agg(F.count(F.lit(1)), *_checksums(*one.columns)).first() for df in (one, other))
+    return first == second
 
 
 def extended_dimension(old: DataFrame | None, rows: DataFrame, key: str, natural: str) -> DataFrame:
     """Today's rows with the keys they already had; new ones get the next keys, and rows that left stay."""
     if old is None:
         return assign_keys(rows, key, [natural])
-    known = rows.join(old.select(natural, key), natural, "left_outer")
-    new = assign_keys(known.filter(F.col(key).isNull()).drop(key), key, [natural])
+    new = assign_keys(rows.join(old.select(natural), natural, "left_anti").select(rows.columns), key, [natural])
     top = old.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
-    return (known.filter(F.col(key).isNotNull()).unionByName(new.withColumn(key, F.col(key) + top))
-            .unionByName(old.join(rows, natural, "left_anti")).select(key, *rows.columns))
+    was, now = (df.select(natural, *extra, F.struct(*rows.columns).alias(name))
+                for df, extra, name in ((old, [key], "was"), (rows, [], "now")))
+    known = was.join(now, natural, "left").select(key, F.coalesce("now", "was").alias("row")).select(key, "row.*")
+    return known.unionByName(new.withColumn(key, F.col(key) + top))
 
 
 def _month(fact: DataFrame) -> DataFrame:
@@ -81,52 +112,67 @@ def update_warehouse(spark: SparkSession, sources: dict[str, DataFrame], root: s
     The first call loads everything.  An order is computed anew if any of its rows in the order, item,
     payment or review table was added, changed or removed since the last update, or if it lacked a customer,
     product or seller that may have arrived.  The result equals a full load, but for surrogate keys: these
-    stay with their rows forever.
+    stay with their rows forever.  A dimension whose rows are all as before keeps its stored part.
     """
     s, old, version = sources, _latest(spark, root), uuid.uuid4().hex
     folder, parts = f"{root.rstrip('/')}/parts/{version}", []
 
-    def write(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        parts.append((name, None, f"{folder}/{name}"))
+    def store(df: DataFrame, name: str) -> DataFrame:
+        df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    customers, products, sellers = (
-        write(extended_dimension(_table(spark, old, name), rows, key, natural), name) for name, rows, key, natural in (
-            ("dim_customer", W.customer_rows(s["shoppers"]), "customer_sk", "customer_id"),
-            ("dim_product", W.product_rows(s["products"], s["category_names"]), "product_sk", "product_id"),
-            ("dim_seller", W.seller_rows(s["sellers"]), "seller_sk", "seller_id")))
+    def write(df: DataFrame, name: str) -> DataFrame:
+        parts.append((name, None, f"{folder}/{name}"))
+        return store(df, name)
+
+    def dimension(name: str, rows: DataFrame, key: str, natural: str) -> DataFrame:
+        stored = _table(spark, old, name)
+        if stored is None or not same_rows(rows, stored):
+            return write(extended_dimension(stored, rows, key, natural), name)
+        parts.extend((name, None, p["path"]) for p in old if p["table"] == name)
+        return stored
+
+    def write_months(fact: DataFrame, name: str, path: str) -> tuple[DataFrame, set]:
+        """Write a part for each month, straight from the tasks that compute the rows."""
+        fact = _month(fact)
+        fact.write.option("compression", "zstd").partitionBy("month").parquet(path)
+        stored = spark.read.schema(fact.schema).parquet(path)
+        months = {row["month"] for row in stored.select("month").distinct().collect()}
+        parts.extend((name, month, f"{path}/month={month}") for month in sorted(months))
+        return stored, months
+
+    customers = dimension("dim_customer", W.customer_rows(s["shoppers"]), "customer_sk", "customer_id")
+    products = dimension("dim_product", W.product_rows(s["products"], s["category_names"]), "product_sk", "product_id")
+    sellers = dimension("dim_seller", W.seller_rows(s["sellers"]), "seller_sk", "seller_id")
     write(W.dim_date(s["shop_orders"], s["order_reviews"], s["order_items"]), "dim_date")
     write(W.dim_payment_type(spark), "dim_payment_type")
     write(W.dim_order_status(spark), "dim_order_status")
 
-    marks, changed = write(order_marks(s), "order_marks"), None
-    if old:
-        before = _table(spark, old, "order_marks").withColumnRenamed("mark", "old_mark")
-        differ = marks.join(before, "order_id", "full").filter(~F.col("mark").eqNullSafe(F.col("old_mark")))
+    marks, before, changed = write(order_marks(s), MARKS), _table(spark, old, MARKS), None
+    orders, items, payments, reviews = (
+        W.order_columns(s["shop_orders"]), W.item_columns(s["order_items"]), s["order_payments"], s["order_reviews"])
+    if before is not None:
+        differ = marks.join(before.withColumnRenamed("mark", "old_mark"), "order_key", "full").filter(
+            ~F.col("mark").eqNullSafe(F.col("old_mark")))
         waiting = _table(spark, old, "fact_order_items").filter(
-            "product_sk is null or seller_sk is null or customer_sk is null").select("order_id").unionByName(
-            _table(spark, old, "fact_orders").filter("customer_sk is null").select("order_id"))
-        differ.select("order_id").unionByName(waiting).distinct().write.parquet(f"{folder}/changed_orders")
-        changed = spark.read.parquet(f"{folder}/changed_orders")
-        s = s | {name: s[name].join(changed, "order_id", "left_semi") for name in ORDER_TABLES}
-    fresh = {"fact_orders": W.fact_orders(s["shop_orders"], s["order_payments"], s["order_items"], s["order_reviews"], customers),
-             "fact_order_items": W.fact_order_items(s["order_items"], s["shop_orders"], customers, products, sellers)}
-    rewritten = set()
+            "product_sk is null or seller_sk is null or customer_sk is null").select(_order_key()).unionByName(
+            _table(spark, old, "fact_orders").filter("customer_sk is null").select(_order_key()))
+        changed = store(differ.select("order_key").unionByName(waiting).distinct(), "changed_orders")
+        orders, payments, reviews = (_of_orders(rows, changed, "left_semi") for rows in (orders, payments, reviews))
+        items = store(_of_orders(items, changed, "left_semi"), "changed_items")  # both facts read them
+    rewritten, order_facts = set(), None
     for name in FACTS:
-        _month(fresh[name]).write.parquet(f"{folder}/new_{name}")
-        new = spark.read.parquet(f"{folder}/new_{name}")
-        months = {row["month"] for row in new.select("month").distinct().collect()}
-        if old:  # also the months that changed orders leave
-            left = _month(_table(spark, old, name)).join(changed, "order_id", "left_semi").select("month").distinct()
-            months |= {row["month"] for row in left.collect()}
+        fresh = (W.join_order_facts(orders, payments, items, reviews, customers) if name == "fact_orders"
+                 else W.join_item_facts(items, order_facts, products, sellers))
+        stored, months = write_months(fresh, name, f"{folder}/{name}")
+        order_facts = stored if name == "fact_orders" else order_facts
+        if changed is not None:  # also the months that changed orders leave
+            left = _month(_table(spark, old, name)).select(_order_key(), "month").join(changed, "order_key", "left_semi")
+            months |= {row["month"] for row in left.select("month").distinct().collect()}
             kept = _table(spark, old, name, months)
             if kept is not None:
-                new = new.unionByName(_month(kept).join(changed, "order_id", "left_anti"))
-        new.repartition("month", F.pmod(F.xxhash64("order_id"), F.lit(8))).write.partitionBy("month").parquet(f"{folder}/{name}")
-        filled = {row["month"] for row in new.select("month").distinct().collect()}
-        parts += [(name, month, f"{folder}/{name}/month={month}") for month in sorted(filled)]
-        parts += [(name, p["month"], p["path"]) for p in old if p["table"] == name and p["month"] not in months]
+                write_months(_of_orders(kept, changed, "left_anti"), name, f"{folder}/kept_{name}")
+            parts += [(name, p["month"], p["path"]) for p in old if p["table"] == name and p["month"] not in months]
         rewritten |= months
     spark.createDataFrame([(version, int(time.time() * 1000), parts)], VERSIONS).coalesce(1).write.mode("append").json(
         _versions(root))
